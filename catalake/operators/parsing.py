@@ -1,0 +1,40 @@
+"""Strict JSON parsing of a text column."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "end of document"
+
+
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``document``: the parsed ``text``, or null unless it is one complete, valid JSON object.
+
+    Spark's parsers stop at the end of the first value and ignore what follows. So the text is parsed
+    as the head of a list, and counts only if an end mark comes out as the one other element.
+
+    A key that occurs twice in an object is valid JSON and its last value counts. Spark has no
+    per-call option for that, so this switches it on in the session.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<variant>", _STRICT)
+    is_one_object = (
+        (F.array_size("_values") == 2)
+        & (F.get("_values", 1).try_cast("string") == _END_MARK)
+        & F.btrim(text, F.lit(" \t\r\n")).startswith("{")
+    )
+    # Filters are not pushed through a generator, which keeps each of them from parsing anew.
+    return (
+        rows.withColumn("_values", parsed)
+        .withColumn("document", F.explode(F.array(F.when(is_one_object, F.get("_values", 0)))))
+        .drop("_values")
+    )
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits; a large scan is left alone.
+
+    JSON text compresses so well that a single split can hold minutes of parsing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

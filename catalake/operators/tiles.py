@@ -1,0 +1,85 @@
+"""Exact ``ntile`` and ``row_number`` over a whole table without sorting the table in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from catalake.functions.numbers import truncated_ratio
+from catalake.operators.dedupe import Order
+from catalake.operators.ranking import rows_below, sum_before
+from catalake.sources.scratch import materialize
+
+# Up to this many rows are numbered by a plain window.
+MAX_WINDOW_ROWS = 100_000
+
+
+def with_row_number(rows: DataFrame, order: Order, row_count: int, number: str) -> DataFrame:
+    """Number ``rows``, of which there are ``row_count``, from 1 along a total order.
+
+    Many rows are sorted in ranges and stored, which pins the ranges down. A row's number is then its
+    place in its range plus the sizes of the ranges before it.
+    """
+    if row_count <= MAX_WINDOW_ROWS:
+        return rows.withColumn(number, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+    ranged = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    # One row per shuffle partition, whatever the size of the data.
+    ranges = ranged.groupBy("_range").agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
+    shift = sum_before(F.col("_size"), Window.orderBy("_range")) - F.col("_first") + 1
+    return (
+        ranged.join(F.broadcast(ranges.select("_range", shift.alias("_shift"))), "_range")
+        .withColumn(number, F.col("_serial") + F.col("_shift"))
+        .drop("_range", "_serial", "_shift")
+    )
+
+
+def ntile(rows: DataFrame, ladder: DataFrame, value: str, tie_break: Sequence[str], tiles: int) -> Column:
+    """The tile of a row among ``rows``, ordered by ``value`` and then ``tie_break``, all ascending.
+
+    The column is meant for rows that were joined to ``ladder``, the value ladder of ``rows`` or the
+    part of it that matters. The ladder alone places every value except the few, at most ``tiles - 1``,
+    that a tile boundary cuts through. Only their rows are sorted, to find where each cut falls.
+    The ordering columns must not be null, and must identify a row.
+    """
+    first_tile = _tile_at(rows_below(), tiles)
+    last_tile = _tile_at(rows_below() + F.col("ties") - 1, tiles)
+    split_steps = (
+        ladder.where(first_tile != last_tile)
+        .select(F.col(value).alias("value"), "ties", "total_rows", rows_below().alias("below"))
+        .distinct()
+        .collect()
+    )
+    if not split_steps:
+        return first_tile
+
+    cut_numbers, tied_count = [], 0
+    for step in sorted(split_steps):
+        places = (start - step.below for start in _tile_starts(step.total_rows, tiles))
+        cut_numbers += [tied_count + place + 1 for place in places if 0 < place < step.ties]
+        tied_count += step.ties
+
+    tied = rows.where(F.col(value).isin([step.value for step in split_steps])).select(value, *tie_break)
+    numbered = with_row_number(tied, [value, *tie_break], tied_count, "_number")
+    tile = first_tile
+    for cut in numbered.where(F.col("_number").isin(cut_numbers)).collect():
+        cut_key = F.struct(*(F.lit(cut[name]).alias(name) for name in tie_break))
+        tile += ((F.col(value) == cut[value]) & (F.struct(*tie_break) >= cut_key)).cast("int")
+    return tile
+
+
+def _tile_starts(total_rows: int, tiles: int) -> list[int]:
+    """The places, counted from 0, at which the second and later tiles begin."""
+    size, larger_tiles = divmod(total_rows, tiles)
+    return [tile * size + min(tile, larger_tiles) for tile in range(1, tiles)]
+
+
+def _tile_at(place: Column, tiles: int) -> Column:
+    """The tile that holds a place, counted from 0, among ``total_rows``. Larger tiles come first."""
+    size, larger_tiles = truncated_ratio(F.col("total_rows"), F.lit(tiles)), F.col("total_rows") % tiles
+    starts = (size * tile + F.least(F.lit(tile), larger_tiles) for tile in range(1, tiles))
+    return sum(((place >= start).cast("int") for start in starts), F.lit(1))
