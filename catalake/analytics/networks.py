@@ -27,7 +27,7 @@ def coauthor_groups(papers: DataFrame) -> DataFrame:
         )
     )
     edges = lookup(credits, authors, ["author"]).select(F.col("paper_no").alias("a"), F.col("node").alias("b"))
-    members = materialize(lookup(authors, connected_components(materialize(edges.distinct())), ["node"]))
+    members = materialize(lookup(authors, connected_components(edges), ["node"]))
     groups = members.groupBy("component").agg(
         F.min("author").alias("group_id"), F.count("*").alias("group_size"), F.sum("papers_led").alias("group_papers")
     )

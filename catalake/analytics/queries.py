@@ -74,7 +74,7 @@ def model_download_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's use and rank day by day, with the change since the batch before."""
-    return trends.daily_topic_trends(REPOS.from_inputs(spark, data_dir))
+    return trends.daily_topic_trends(REPOS.shared_from_inputs(spark, data_dir, "stars", "topics"))
 
 
 def trending_repos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from catalake.gold.repos import topic_uses
 from catalake.operators.dedupe import first_rows
+from catalake.operators.ordering import whole
 from catalake.operators.ranking import with_dense_rank
 from catalake.silver.listings import high_quality
 
@@ -103,7 +104,6 @@ def attribute_history(repos: DataFrame) -> DataFrame:
     All steps use the same window, so the history costs one shuffle and one sort.
     """
     history = Window.partitionBy("repo_id").orderBy("batch_date")
-    whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     attributes = F.struct(*TRACKED_ATTRIBUTES)
     first_listings = (
         repos.withColumnRenamed("owner_login", "owner")
@@ -111,7 +111,7 @@ def attribute_history(repos: DataFrame) -> DataFrame:
             {
                 "changed": ~attributes.eqNullSafe(F.lag(attributes).over(history)),
                 "listing_no": F.row_number().over(history),
-                "listings": F.count("*").over(whole_history),
+                "listings": F.count("*").over(whole(history)),
             }
         )
         .where("changed")

@@ -1,7 +1,6 @@
-"""Fields of parsed JSON documents.
+"""Strict checks and lenient reading of JSON text.
 
-Documents are held as Spark variants, which keep what a typed struct loses: the JSON type of each
-value, and the difference between an absent key and a null one.
+Where the JSON type of a value matters, the value is held as a Spark variant.
 """
 
 from pyspark.sql import Column
@@ -9,39 +8,38 @@ from pyspark.sql import functions as F
 
 from catalake.functions.text import by_name
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "end_of_checked_text"
+
 _JSON_TYPES = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
 _BLANK_VALUES = ("null", "0", "0.0", "-0.0", "false", '""', "[]", "{}")
 
 
-def field(document: Column, path: str, data_type: str = "string") -> Column:
-    """The value at a dotted ``path``; null if it is absent, null or does not fit ``data_type``."""
-    return F.try_variant_get(document, f"$.{path}", carrier_type(data_type)).try_cast(data_type)
-
-
-def carrier_type(data_type: str) -> str:
-    """The type in which a value leaves a document, before it is cast to ``data_type``.
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one complete, valid JSON object. No value is built on the way.
 
-    Whole numbers leave as text: that accepts ``"12"`` and rejects ``1.5`` instead of cutting it.
+    Spark's parser stops at the end of the first value and ignores what follows. So the text is read as
+    the head of a list, and counts only if an end mark comes out as the one other element.
     """
-    return "string" if data_type == "bigint" else data_type
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    elements = F.from_json(marked, f"array<struct<{_END_MARK}: boolean>>", _STRICT)
+    expected = F.array(*(F.struct(F.lit(mark).cast("boolean").alias(_END_MARK)) for mark in (None, True)))
+    return elements.eqNullSafe(expected)
 
 
-def has_field(document: Column, path: str) -> Column:
-    """Whether the key exists, even with a null value."""
-    return field(document, path, "variant").isNotNull()
-
+def carrier_type(data_type: str) -> str:
+    """The type in which a value is parsed before it is cast to ``data_type``.
 
-def integer_field(document: Column, path: str) -> Column:
-    """The value at ``path`` if it is a JSON integer; a quoted number is none."""
-    is_integer = F.schema_of_variant(field(document, path, "variant")) == "BIGINT"
-    return F.when(is_integer, field(document, path, "bigint"))
+    Scalars are parsed as text, which accepts a quoted ``"12"`` and leaves ``"n/a"`` to the cast.
+    """
+    return "string" if data_type in ("bigint", "boolean") else data_type
 
 
 def json_type(value: Column) -> Column:
-    """One of 'null', 'boolean', 'number', 'string', 'array' and 'object'."""
+    """A variant's type: 'null', 'boolean', 'number', 'string', 'array' or 'object'."""
     return by_name(F.substring_index(F.schema_of_variant(value), "<", 1), _JSON_TYPES, "number")
 
 
 def is_blank(value: Column) -> Column:
-    """Whether a JSON value is null, zero, false, or an empty text, list or object."""
-    return F.to_json(value).isin(*_BLANK_VALUES)
+    """Whether a variant is null, zero, false, or an empty text, list or object."""
+    return F.coalesce(F.to_json(value).isin(*_BLANK_VALUES), F.lit(True))

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from catalake.gold import kpis, models, papers, repos
+from catalake.operators.combine import stack
+from catalake.operators.dedupe import keep_best
 from catalake.outcomes import JobResult, report_frame, run_each
 from catalake.silver.listings import MODELS, PAPERS, REPOS, Batch, Listing
-from catalake.sources.tables import DailyTable
+from catalake.sources.tables import SnapshotTable
 
 CREATED_AT = "gold_created_at"
 
@@ -65,11 +67,14 @@ def run_gold(spark: SparkSession, silver_dir: str, gold_dir: str, batch: Batch =
     return JobResult(report, outcomes)
 
 
-def kpi_history(spark: SparkSession, gold_dir: str) -> DailyTable:
+def kpi_history(spark: SparkSession, gold_dir: str) -> SnapshotTable:
     """The stored headline figures, one row per day."""
-    return DailyTable(spark, f"{gold_dir}/daily_kpis", {"batch_date": "date", **kpis.FIGURE_TYPES})
+    return SnapshotTable(spark, f"{gold_dir}/daily_kpis", {"batch_date": "date", **kpis.FIGURE_TYPES})
 
 
-def update_kpi_history(repos: DataFrame, models: DataFrame, papers: DataFrame, gold_dir: str) -> int:
-    """Replace the figures of the days found in the given silver rows; return the number of days."""
-    return kpi_history(repos.sparkSession, gold_dir).replace_days(kpis.daily_kpis(repos, models, papers)).rows
+def update_kpi_history(daily: DataFrame, gold_dir: str) -> int:
+    """Replace or add the rows of the days in ``daily``, keep the others, and return the number of days."""
+    history = kpi_history(daily.sparkSession, gold_dir)
+    history.create()
+    versions = stack([daily.withColumn("is_stored", F.lit(False)), history.read().withColumn("is_stored", F.lit(True))])
+    return history.overwrite(keep_best(versions, ["batch_date"], ["is_stored"]))

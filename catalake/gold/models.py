@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from catalake.functions.numbers import percentage, rounded_ratio, truncated_ratio
 from catalake.operators.combine import lookup
-from catalake.operators.ranking import histogram, leaders, top_of_ladder, value_ladder
-from catalake.operators.tiles import ntile
+from catalake.operators.ordering import with_standings
+from catalake.operators.ranking import histogram, leaders, ntile, top_of_ladder, value_ladder
 from catalake.silver.listings import high_quality
 from catalake.sources.scratch import materialize
 
-_LADDER_COLUMNS = ("downloads", "ties", "dense_rank", "rows_above", "total_rows")
-
 
 def top_models(models: DataFrame, ranks_per_task: int = 5) -> DataFrame:
     """The listings on each task's highest download ranks, ties included.
@@ -23,7 +21,7 @@ def top_models(models: DataFrame, ranks_per_task: int = 5) -> DataFrame:
     task_leaders = top_of_ladder(counts, "downloads", ranks_per_task, by=["pipeline_tag"]).select(
         "pipeline_tag", "downloads", F.col("dense_rank").alias("rank_in_category")
     )
-    ladder = value_ladder(counts, "downloads").select(*_LADDER_COLUMNS)
+    ladder = value_ladder(counts, "downloads")
     leading_steps = materialize(lookup(task_leaders, ladder, ["downloads"]))
     return lookup(listings, leading_steps, ["pipeline_tag", "downloads"]).select(
         "model_id",
@@ -42,9 +40,9 @@ def top_models(models: DataFrame, ranks_per_task: int = 5) -> DataFrame:
 
 def download_quartiles(models: DataFrame) -> DataFrame:
     """The download quartile, global rank and rank within its task of every high-quality listing."""
-    listings = materialize(high_quality(models).select("model_id", "batch_date", "pipeline_tag", "downloads"))
+    listings = high_quality(models).select("model_id", "batch_date", "pipeline_tag", "downloads")
     counts = histogram(listings, "pipeline_tag", "downloads")
-    ladder = materialize(value_ladder(counts, "downloads").select(*_LADDER_COLUMNS))
+    ladder = materialize(value_ladder(counts, "downloads"))
     task_ranks = value_ladder(counts, "downloads", by=["pipeline_tag"]).select(
         "pipeline_tag", "downloads", F.col("dense_rank").alias("rank_in_category")
     )
@@ -78,22 +76,17 @@ def author_leaderboard(models: DataFrame, limit: int = 25) -> DataFrame:
 
 def task_summary(models: DataFrame) -> DataFrame:
     """Downloads per task, with its rank, its share and the total of the task just above it."""
-    tasks = materialize(download_totals(models, "pipeline_tag"))
     downloads = F.col("total_downloads")
-    ladder = value_ladder(histogram(tasks, "total_downloads"), "total_downloads")
-    first_of_tie = tasks.groupBy("total_downloads").agg(F.min("pipeline_tag").alias("first_task"))
-    ranked = lookup(tasks, lookup(ladder, first_of_tie, ["total_downloads"]), ["total_downloads"])
-    above = F.when(F.col("pipeline_tag") == F.col("first_task"), F.col("next_higher")).otherwise(downloads)
-    return ranked.select(
+    return with_standings(download_totals(models, "pipeline_tag"), "total_downloads", "pipeline_tag").select(
         "pipeline_tag",
         "model_count",
         "total_downloads",
         "total_likes",
         truncated_ratio(downloads, F.col("model_count")).alias("avg_downloads"),
         "max_downloads",
-        F.col("dense_rank").cast("int").alias("category_rank"),
-        above.alias("prev_category_downloads"),
-        percentage(downloads, F.col("total_sum"), 2).alias("download_share_pct"),
+        F.col("dense_rank").alias("category_rank"),
+        F.col("previous_value").alias("prev_category_downloads"),
+        percentage(downloads, F.col("grand_total"), 2).alias("download_share_pct"),
     )
 
 

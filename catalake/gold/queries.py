@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalake.gold import jobs, kpis, models, papers, repos
+from catalake.outcomes import side_by_side
 from catalake.silver.jobs import load_days, run_silver
 from catalake.silver.listings import LISTINGS, MODELS, PAPERS, REPOS
 from catalake.sources.inputs import read_records
@@ -16,57 +17,59 @@ from catalake.sources.scratch import scratch_dir
 
 def top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 repository listings with the highest engagement, with rank and percentile."""
-    return _stored(spark, data_dir, "top_repos")
+    shown = ("full_name", "owner_login", "language", "stars", "forks", "topics_count", "license")
+    return _stored(repos.top_repos(REPOS.shared_from_inputs(spark, data_dir, *shown)), "top_repos")
 
 
 def language_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings, stars, share and cumulative share of each programming language."""
-    return _stored(spark, data_dir, "language_stats")
+    return _stored(repos.language_stats(REPOS.from_inputs(spark, data_dir)), "language_stats")
 
 
 def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repository topics, ranked by how often they are used."""
-    return _stored(spark, data_dir, "topic_trends")
+    return _stored(repos.topic_trends(REPOS.from_inputs(spark, data_dir)), "topic_trends")
 
 
 def org_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 organizations with the most stars."""
-    return _stored(spark, data_dir, "org_leaderboard")
+    return _stored(repos.org_leaderboard(REPOS.from_inputs(spark, data_dir)), "org_leaderboard")
 
 
 def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest download ranks of each task, with global rank and download quartile."""
-    return _stored(spark, data_dir, "top_models")
+    shown = ("author", "pipeline_tag", "downloads", "likes", "library_name", "tags_count")
+    return _stored(models.top_models(MODELS.shared_from_inputs(spark, data_dir, *shown)), "top_models")
 
 
 def author_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 model authors with the most downloads, with an influence score."""
-    return _stored(spark, data_dir, "author_leaderboard")
+    return _stored(models.author_leaderboard(MODELS.from_inputs(spark, data_dir)), "author_leaderboard")
 
 
 def task_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloads, rank and share of each model task."""
-    return _stored(spark, data_dir, "task_summary")
+    return _stored(models.task_summary(MODELS.from_inputs(spark, data_dir)), "task_summary")
 
 
 def category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Papers and author figures per research category and day."""
-    return _stored(spark, data_dir, "category_trends")
+    return _stored(papers.category_trends(PAPERS.from_inputs(spark, data_dir)), "category_trends")
 
 
 def prolific_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most published authors and the categories that they publish in."""
-    return _stored(spark, data_dir, "prolific_authors")
+    return _stored(papers.prolific_authors(PAPERS.from_inputs(spark, data_dir)), "prolific_authors")
 
 
 def cross_disciplinary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category combinations of papers that span several research areas."""
-    return _stored(spark, data_dir, "cross_disciplinary")
+    return _stored(papers.cross_disciplinary(PAPERS.from_inputs(spark, data_dir)), "cross_disciplinary")
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of headline figures across repositories, models and papers."""
-    return _stored(spark, data_dir, "executive_kpis")
+    return _stored(kpis.executive_kpis(*_kpi_inputs(spark, data_dir)), "executive_kpis")
 
 
 def run_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +81,12 @@ def run_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_engagement_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global engagement rank and percentile of every high-quality repository listing."""
-    return repos.engagement_ranks(REPOS.from_inputs(spark, data_dir))
+    return repos.engagement_ranks(REPOS.shared_from_inputs(spark, data_dir, "stars", "forks"))
 
 
 def download_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download quartile, global rank and task rank of every high-quality model listing."""
-    return models.download_quartiles(MODELS.from_inputs(spark, data_dir))
+    return models.download_quartiles(MODELS.shared_from_inputs(spark, data_dir, "pipeline_tag", "downloads"))
 
 
 def author_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,21 +118,25 @@ def latest_batch_top_repos(
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the history of the headline figures, one row per day."""
     gold_dir = scratch_dir(spark, "gold")
-    jobs.update_kpi_history(*_all_silver(spark, data_dir), gold_dir)
+    jobs.update_kpi_history(kpis.daily_kpis(*_kpi_inputs(spark, data_dir)), gold_dir)
     return jobs.kpi_history(spark, gold_dir).read()
 
 
 def kpis_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures as one metric per row."""
-    return kpis.one_metric_per_row(kpis.executive_kpis(*_all_silver(spark, data_dir)))
+    return kpis.one_metric_per_row(kpis.executive_kpis(*_kpi_inputs(spark, data_dir)))
 
 
-def _all_silver(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [listing.from_inputs(spark, data_dir) for listing in LISTINGS.values()]
+def _kpi_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return side_by_side(
+        spark,
+        lambda: REPOS.shared_from_inputs(spark, data_dir, "full_name", "owner_login", "language", "stars", "forks"),
+        lambda: MODELS.shared_from_inputs(spark, data_dir, "author", "pipeline_tag", "downloads", "likes"),
+        lambda: PAPERS.from_inputs(spark, data_dir),
+    )
 
 
-def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    table = jobs.GOLD_TABLES[name]
-    gold_dir = scratch_dir(spark, "gold")
-    jobs.write_gold(table.build(*(listing.from_inputs(spark, data_dir) for listing in table.inputs)), gold_dir, name)
-    return jobs.read_gold(spark, gold_dir, name)
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    gold_dir = scratch_dir(rows.sparkSession, "gold")
+    jobs.write_gold(rows, gold_dir, name)
+    return jobs.read_gold(rows.sparkSession, gold_dir, name)

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalake.functions.numbers import rounded_ratio, truncated_ratio
 from catalake.operators.combine import lookup
+from catalake.operators.ordering import with_standings
 from catalake.operators.ranking import histogram, leaders, percent_rank, top_of_ladder, value_ladder, with_dense_rank
 from catalake.silver.listings import high_quality
-from catalake.sources.scratch import materialize
 
 # A fork takes more commitment than a star, and topics of one or two letters are mostly noise.
 FORK_WEIGHT = 2
@@ -73,7 +73,7 @@ def engagement_ranks(repos: DataFrame) -> DataFrame:
 
 def language_stats(repos: DataFrame) -> DataFrame:
     """Listings and stars per language. ``share_pct`` and its running total are fractions of 1."""
-    languages = materialize(
+    languages = (
         high_quality(repos)
         .groupBy("language")
         .agg(
@@ -83,19 +83,17 @@ def language_stats(repos: DataFrame) -> DataFrame:
             F.sum("stars").alias("total_stars"),
         )
     )
-    count = F.col("repo_count")
-    ladder = value_ladder(histogram(languages, "repo_count"), "repo_count")
-    place_in_tie = F.row_number().over(Window.partitionBy("repo_count").orderBy("language"))
-    return lookup(languages, ladder, ["repo_count"]).select(
+    count, all_listings = F.col("repo_count"), F.col("grand_total")
+    return with_standings(languages, "repo_count", "language").select(
         "language",
         "repo_count",
         (F.col("total_stars") / count).alias("avg_stars"),
         "max_stars",
         "total_forks",
         "total_stars",
-        F.col("dense_rank").cast("int").alias("language_rank"),
-        (count / F.col("total_sum")).alias("share_pct"),
-        rounded_ratio(F.col("sum_above") + count * place_in_tie, F.col("total_sum"), 4).alias("cumulative_share"),
+        F.col("dense_rank").alias("language_rank"),
+        (count / all_listings).alias("share_pct"),
+        rounded_ratio(F.col("running_total"), all_listings, 4).alias("cumulative_share"),
     )
 
 

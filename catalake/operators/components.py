@@ -1,52 +1,84 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node takes the lowest hash among itself and its neighbours as its new name, and nodes
-with the same new name merge. The graph shrinks by a constant factor per step whatever its shape, so
-long chains need only logarithmically many steps, and a hub is just a minimum taken before the shuffle.
+In each step every node takes as its new name the lowest hash that it can reach, and nodes with the same
+new name merge. A node reaches at least its neighbours, so the graph shrinks by a constant factor per
+step whatever its shape, and a hub is just a minimum taken before the shuffle. It also reaches whatever
+is connected to it within a task's share of the edges, which spares the many last steps on a tiny graph.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalake.operators.combine import lookup
 from catalake.sources.scratch import materialize, materialize_measured
 
+# A task holds about this many edges in memory at a time.
+EDGES_PER_CHUNK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for both ends, the bigints ``a`` and ``b``, of every edge.
 
     A component's number has no meaning beyond being the same for all its nodes and for no others.
     """
-    renamings = []
-    while True:
-        names = materialize(_new_names(edges))
-        renamings.append(names)
-        edges, figures = materialize_measured(_contract(edges, names), edges=F.count("*"))
-        if figures["edges"] == 0:
-            break
+    renamings: list[DataFrame] = []
+    edges, figures = materialize_measured(edges, edges=F.count("*"))
+    while figures["edges"] or not renamings:
+        renamings.append(materialize(_new_names(edges, figures["edges"])))
+        edges, figures = materialize_measured(_contract(edges, renamings[-1]), edges=F.count("*"))
 
     # Undo the steps from the smallest graph backwards. A node that ran out of edges is renamed as if it
     # had stayed in the graph alone, so that it cannot clash with a later name.
-    components, later_steps = renamings.pop(), 1
-    while renamings:
-        later = components.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        alone = F.col("component")
-        for _ in range(later_steps):
-            alone = _shuffled(alone)
-        joined = lookup(renamings.pop(), later, ["component"], "left")
-        components, later_steps = joined.select("node", F.coalesce("final", alone).alias("component")), later_steps + 1
+    components, alone = renamings.pop(), F.col("component")
+    for names in reversed(renamings):
+        alone = _hashed(alone)
+        renamed = lookup(names, components.toDF("component", "final"), ["component"], "left")
+        components = renamed.select("node", F.coalesce("final", alone).alias("component"))
     return components
 
 
-def _shuffled(node: Column) -> Column:
+def _hashed(node: Column | str) -> Column:
     # On a single 64-bit word every step of XXH64 is invertible, so two nodes never get the same hash.
     return F.xxhash64(node)
 
 
-def _new_names(edges: DataFrame) -> DataFrame:
-    lower_end = F.least(_shuffled(F.col("a")), _shuffled(F.col("b")))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("name"))
-    return ends.groupBy("node").agg(F.min("name").alias("component"))
+def _new_names(edges: DataFrame, edge_count: int) -> DataFrame:
+    # The helpers are local so that they travel with the job: executors need not have this package.
+    def name_chunk(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        hashes, first_seen, ends = np.unique(np.concatenate([hash_a, hash_b]), return_index=True, return_inverse=True)
+        lowest = np.arange(len(hashes))
+        left, right = ends.reshape(2, -1)
+        while len(left):
+            np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(jumped := lowest[lowest], lowest):
+                lowest = jumped
+            apart = lowest[left] != lowest[right]
+            left, right = lowest[left[apart]], lowest[right[apart]]
+        return pa.record_batch({"node": np.concatenate([a, b])[first_seen], "name": hashes[lowest]})
+
+    def name_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk: list[pa.RecordBatch] = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= EDGES_PER_CHUNK:
+                yield name_chunk(chunk)
+                chunk = []
+        if chunk:
+            yield name_chunk(chunk)
+
+    return (
+        edges.coalesce(max(math.ceil(edge_count / EDGES_PER_CHUNK), 1))
+        .select("a", "b", _hashed("a").alias("hash_a"), _hashed("b").alias("hash_b"))
+        .mapInArrow(name_partition, "node bigint, name bigint")
+        .groupBy("node")
+        .agg(F.min("name").alias("component"))
+    )
 
 
 def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:

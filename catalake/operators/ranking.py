@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from catalake.operators.combine import lookup
 from catalake.operators.dedupe import Order, first_rows
-from catalake.sources.scratch import materialize
+from catalake.operators.ordering import fits_one_window, sum_before, whole, with_row_number
+from catalake.sources.scratch import materialize_measured
 
 # A band spans a thousandth of its values' magnitude, which gives all of bigint under 90,000 bands.
 _BANDS_PER_LOG_UNIT = 1000
@@ -25,8 +26,7 @@ def histogram(rows: DataFrame, *columns: str) -> DataFrame:
 def value_ladder(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Where each distinct whole number of a histogram stands within its group, highest first.
 
-    Gives ``ties``, ``dense_rank``, ``rows_above``, ``sum_above``, ``next_higher`` and the group's
-    ``total_rows`` and ``total_sum``. Null ranks last.
+    Gives ``ties``, ``dense_rank``, ``rows_above`` and the group's ``total_rows``. Null ranks last.
 
     There can be billions of distinct values, so they are cut into narrow bands of magnitude. Running
     totals are taken inside each band in parallel, and only one summary row per band passes through the
@@ -35,27 +35,17 @@ def value_ladder(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataF
     number = F.col(value).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
     steps = counts.groupBy(*by, value).agg(F.sum("ties").alias("ties")).withColumn("_band", band)
-    step_sum = F.col(value) * F.col("ties")
 
     bands = Window.partitionBy(*by).orderBy(F.desc("_band"))
-    whole_group = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         steps.groupBy(*by, "_band")
-        .agg(
-            F.count("*").alias("_steps"),
-            F.sum("ties").alias("_rows"),
-            F.sum(step_sum).alias("_sum"),
-            F.min(value).alias("_lowest"),
-        )
+        .agg(F.count("*").alias("_steps"), F.sum("ties").alias("_rows"))
         .select(
             *by,
             "_band",
-            sum_before(F.col("_steps"), bands).alias("_steps_above"),
-            sum_before(F.col("_rows"), bands).alias("_rows_above"),
-            sum_before(F.col("_sum"), bands).alias("_sum_above"),
-            F.lag("_lowest").over(bands).alias("_lowest_above"),
-            F.sum("_rows").over(whole_group).alias("total_rows"),
-            F.sum("_sum").over(whole_group).alias("total_sum"),
+            sum_before("_steps", bands).alias("_steps_above"),
+            sum_before("_rows", bands).alias("_rows_above"),
+            F.sum("_rows").over(whole(bands)).alias("total_rows"),
         )
     )
 
@@ -65,11 +55,8 @@ def value_ladder(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataF
         value,
         "ties",
         (F.col("_steps_above") + F.row_number().over(in_band)).alias("dense_rank"),
-        (F.col("_rows_above") + sum_before(F.col("ties"), in_band)).alias("rows_above"),
-        (F.col("_sum_above") + sum_before(step_sum, in_band)).alias("sum_above"),
-        F.coalesce(F.lag(value).over(in_band), "_lowest_above").alias("next_higher"),
+        (F.col("_rows_above") + sum_before("ties", in_band)).alias("rows_above"),
         "total_rows",
-        "total_sum",
     )
 
 
@@ -79,19 +66,12 @@ def top_of_ladder(counts: DataFrame, value: str, steps: int, by: Sequence[str] =
     ``counts`` is the histogram of ``by`` and ``value``. Far cheaper than the whole ladder.
     """
     highest = first_rows(counts, by, [F.desc(value)], steps, "dense_rank")
-    downwards = Window.partitionBy(*by).orderBy(F.desc(value))
-    return highest.withColumn("rows_above", sum_before(F.col("ties"), downwards))
-
-
-def sum_before(amount: Column, ordered: Window) -> Column:
-    """The sum of ``amount`` over the earlier rows of an ordered window; 0 for the first row."""
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+    return highest.withColumn("rows_above", sum_before("ties", Window.partitionBy(*by).orderBy(F.desc(value))))
 
 
 def rows_below() -> Column:
     """For a step of a ladder, the number of rows with a lower value."""
-    return F.col("total_rows") - F.col("rows_above") - F.col("ties")
+    return F.expr("total_rows - rows_above - ties")
 
 
 def percent_rank() -> Column:
@@ -100,11 +80,12 @@ def percent_rank() -> Column:
 
 
 def with_dense_rank(totals: DataFrame, value: str, rank: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add the dense rank by ``value``, highest 1, to an aggregate, which is computed only once."""
-    totals = materialize(totals)
+    """Add the dense rank by ``value``, highest 1, to an aggregate, which is computed and counted first."""
+    totals, figures = materialize_measured(totals, rows=F.count("*"))
+    if fits_one_window(figures["rows"]):
+        return totals.withColumn(rank, F.dense_rank().over(Window.partitionBy(*by).orderBy(F.desc(value))))
     ladder = value_ladder(histogram(totals, *by, value), value, by)
-    ranks = ladder.select(*by, value, F.col("dense_rank").cast("int").alias(rank))
-    return lookup(totals, ranks, [*by, value])
+    return lookup(totals, ladder.select(*by, value, F.col("dense_rank").cast("int").alias(rank)), [*by, value])
 
 
 def leaders(rows: DataFrame, value: str, tie_break: Order, limit: int, rank: str) -> DataFrame:
@@ -114,3 +95,35 @@ def leaders(rows: DataFrame, value: str, tie_break: Order, limit: int, rank: str
     """
     best = rows.orderBy(F.desc(value), *tie_break).limit(limit)
     return best.withColumn(rank, F.dense_rank().over(Window.orderBy(F.desc(value))))
+
+
+def ntile(rows: DataFrame, ladder: DataFrame, value: str, tie_break: Sequence[str], tiles: int) -> Column:
+    """The tile of a row among ``rows``, ordered by ``value`` and then ``tie_break``, all ascending.
+
+    The column is meant for rows that were joined to ``ladder``, the value ladder of ``rows`` or the
+    part of it that matters. The ladder alone places every value except the few, at most ``tiles - 1``,
+    that a tile boundary cuts through. Only their rows are sorted, to fetch the one row at each cut.
+    The ordering columns must not be null, and must identify a row.
+    """
+    # For each later tile, the place among a step's ties at which it begins. Larger tiles come first.
+    begins = [
+        F.expr(f"total_rows div {tiles} * {tile} + least({tile}, total_rows % {tiles})") - rows_below()
+        for tile in range(1, tiles)
+    ]
+    tile_number = sum(((place <= 0).cast("int") for place in begins), F.lit(1))
+
+    cuts = F.filter(F.array(*begins), lambda place: (place > 0) & (place < F.col("ties")))
+    split_steps = ladder.select(value, "ties", cuts.alias("cuts")).where("size(cuts) > 0").distinct().collect()
+    if not split_steps:
+        return tile_number
+
+    cut_numbers, tied_count = [], 0
+    for _, ties, places in sorted(split_steps):
+        cut_numbers += [tied_count + place + 1 for place in places]
+        tied_count += ties
+    tied = rows.where(F.col(value).isin([step[value] for step in split_steps])).select(value, *tie_break)
+    numbered = with_row_number(tied, [value, *tie_break], tied_count, "_number")
+    for cut in numbered.where(F.col("_number").isin(cut_numbers)).collect():
+        cut_key = F.struct(*(F.lit(cut[name]).alias(name) for name in tie_break))
+        tile_number += ((F.col(value) == cut[value]) & (F.struct(*tie_break) >= cut_key)).cast("int")
+    return tile_number

@@ -4,6 +4,8 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass
+from functools import partial
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -58,11 +60,15 @@ class JobResult:
             raise JobFailed("; ".join(f"{failure.name}: {failure.reason}" for failure in self.failures))
 
 
-def run_each(spark: SparkSession, names: Iterable[str], step: Callable[[str], int | None]) -> list[Outcome]:
-    """Run ``step`` for all names at once, so that their Spark jobs share the cluster.
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that their Spark jobs share the cluster; return their results."""
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
 
-    A step that raises becomes a failed outcome and does not stop the others.
-    """
+
+def run_each(spark: SparkSession, names: Iterable[str], step: Callable[[str], int | None]) -> list[Outcome]:
+    """Run ``step`` for all names side by side. One that raises fails alone and stops no other."""
 
     def attempt(name: str) -> Outcome:
         try:
@@ -77,10 +83,7 @@ def run_each(spark: SparkSession, names: Iterable[str], step: Callable[[str], in
             log.exception("%s failed", name)
             return Outcome(name, FAILED, reason=f"{type(error).__name__}: {error}".splitlines()[0])
 
-    names = list(names)
-    with ThreadPoolExecutor(max_workers=max(len(names), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(attempt), name) for name in names]
-        return [future.result() for future in running]
+    return side_by_side(spark, *(partial(attempt, name) for name in names))
 
 
 def outcome_report(spark: SparkSession, outcomes: Sequence[Outcome]) -> JobResult:

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalake.functions.documents import field, is_blank
+from catalake.functions.documents import is_blank
 from catalake.functions.lists import list_length, or_empty, text_list
 from catalake.functions.text import by_name
 from catalake.operators.calendar import every_day
 from catalake.operators.combine import stack
-from catalake.operators.parsing import with_document
+from catalake.raw.envelopes import ANY_RECORD, with_envelope
 from catalake.sources.schemas import SOURCES
 
 
@@ -61,8 +61,7 @@ def with_verdict(landed: DataFrame, rules: GateRules = GATE_RULES) -> DataFrame:
     def is_empty(record: Column) -> Column:
         return F.coalesce(F.forall(F.map_values(record), is_blank), F.lit(True))
 
-    valid = F.col("document").isNotNull()
-    records = F.col("_records")
+    valid, records = F.isnotnull("envelope"), F.col("envelope.records")
     required = setting(lambda rule: text_list(rule.required_keys))
     lacking = F.array_except(required, or_empty(F.map_keys(F.get(records, 0))))
     findings = {
@@ -77,11 +76,10 @@ def with_verdict(landed: DataFrame, rules: GateRules = GATE_RULES) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        with_document(landed, "body")
-        .withColumn("_records", field(F.col("document"), "records", "array<map<string, variant>>"))
+        with_envelope(landed, ANY_RECORD)
         .withColumns({name: F.when(valid, finding) for name, finding in findings.items()})
         .withColumn("verdict", verdict)
-        .drop("document", "_records")
+        .drop("envelope")
     )
 
 

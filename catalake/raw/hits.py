@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalake.functions.documents import field, has_field, integer_field
+from catalake.functions.documents import carrier_type, is_json_object
 from catalake.functions.text import by_name, empty_to_null
 from catalake.operators.dedupe import keep_best
-from catalake.operators.parsing import spread, with_document
-from catalake.sources.schemas import RECORD_FIELDS
+from catalake.operators.partitioning import spread
+from catalake.sources.schemas import RECORD_FIELDS, Columns, ddl
 
 # A raw paper record stores this many characters of the abstract.
 SUMMARY_LENGTH = 500
@@ -23,24 +23,34 @@ SUMMARY_LENGTH = 500
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a catalogue's payload maps to record fields. A field comes from the key of its own name,
-    unless it is ``renamed`` or ``computed``; ``defaults`` stand in for absent keys, not null ones.
+    """How a catalogue's payload maps to the record fields of its source.
+
+    ``id_field`` comes from ``id_keys`` by way of ``item_id``. Any other field comes from the key of its
+    own name, unless it is ``renamed`` or ``computed``. ``defaults`` stand in for absent keys, not for
+    null ones, and ``nested`` gives the types of keys that hold objects.
     """
 
     id_field: str
+    id_keys: Columns
+    item_id: Callable[[Column], Column]
+    computed: Callable[[Column], Mapping[str, Column]]
     renamed: Mapping[str, str]
     defaults: Mapping[str, object]
-    computed: Callable[[Column], Mapping[str, Column]]
+    nested: Columns
 
 
 def _repo_fields(item: Column) -> Mapping[str, Column]:
-    return {"repo_id": integer_field(item, "id")}
+    owner = item["owner"]
+    return {"owner_login": owner["login"], "owner_type": owner["type"], "license": item["license"]["spdx_id"]}
+
+
+def _model_id(item: Column) -> Column:
+    return F.coalesce(empty_to_null(item["modelId"]), item["id"], F.lit(""))
 
 
 def _model_fields(item: Column) -> Mapping[str, Column]:
-    model_id = F.coalesce(empty_to_null(field(item, "modelId")), field(item, "id"), F.lit(""))
+    model_id = _model_id(item)
     return {
-        "model_id": model_id,
         "author": F.substring_index(model_id, "/", 1),
         "model_name": F.substring_index(model_id, "/", -1),
         "pipeline_tag": F.col("search_term"),
@@ -49,9 +59,8 @@ def _model_fields(item: Column) -> Mapping[str, Column]:
 
 def _paper_fields(item: Column) -> Mapping[str, Column]:
     return {
-        "paper_id": field(item, "entry_id"),
-        "summary": F.substring(empty_to_null(field(item, "summary")), 1, SUMMARY_LENGTH),
-        "authors": field(item, "authors", "array<struct<name: string>>").getField("name"),
+        "summary": F.substring(empty_to_null(item["summary"]), 1, SUMMARY_LENGTH),
+        "authors": item["authors"]["name"],
         "primary_category": F.col("search_term"),
     }
 
@@ -60,16 +69,16 @@ def _paper_fields(item: Column) -> Mapping[str, Column]:
 DIALECTS = {
     "repos": Dialect(
         id_field="repo_id",
+        id_keys={"id": "bigint"},
+        item_id=lambda item: item["id"],
+        computed=_repo_fields,
         renamed={
             "stars": "stargazers_count",
             "forks": "forks_count",
             "watchers": "watchers_count",
             "open_issues": "open_issues_count",
-            "owner_login": "owner.login",
-            "owner_type": "owner.type",
             "size_kb": "size",
             "is_fork": "fork",
-            "license": "license.spdx_id",
         },
         defaults={
             "stars": 0,
@@ -80,15 +89,26 @@ DIALECTS = {
             "size_kb": 0,
             "is_fork": False,
         },
-        computed=_repo_fields,
+        nested={"owner": "struct<login: string, type: string>", "license": "struct<spdx_id: string>"},
     ),
     "models": Dialect(
         id_field="model_id",
+        id_keys={"modelId": "string", "id": "string"},
+        item_id=_model_id,
+        computed=_model_fields,
         renamed={"created_at": "createdAt", "last_modified": "lastModified"},
         defaults={"downloads": 0, "likes": 0, "tags": [], "private": False, "gated": False},
-        computed=_model_fields,
+        nested={},
+    ),
+    "papers": Dialect(
+        id_field="paper_id",
+        id_keys={"entry_id": "string"},
+        item_id=lambda item: item["entry_id"],
+        computed=_paper_fields,
+        renamed={},
+        defaults={},
+        nested={"authors": "array<struct<name: string>>"},
     ),
-    "papers": Dialect(id_field="paper_id", renamed={}, defaults={}, computed=_paper_fields),
 }
 
 
@@ -97,36 +117,43 @@ def first_records(hits: DataFrame, source: str) -> DataFrame:
 
     The hit's id becomes the ``record_id``, which later breaks ties in favour of the first seen.
     """
-    dialect = DIALECTS[source]
-    item = F.col("document")
-    computed = dialect.computed(item)
-
-    def record_field(name: str, data_type: str) -> Column:
-        if name in computed:
-            return computed[name]
+    dialect, item = DIALECTS[source], F.col("item")
+    fields = {dialect.id_field: dialect.item_id(item), **dialect.computed(item)}
+    payload_keys = {**dialect.id_keys, **dialect.nested}
+    for name, data_type in RECORD_FIELDS[source].items():
         key = dialect.renamed.get(name, name)
-        value = field(item, key, data_type)
+        payload_keys.setdefault(key, carrier_type(data_type))
+        if name not in fields:
+            fields[name] = item[key].try_cast(data_type)
         if name in dialect.defaults:
-            return F.when(has_field(item, key), value).otherwise(F.lit(dialect.defaults[name]).cast(data_type))
-        return value
-
-    records = with_document(spread(hits.where(F.col("source") == source)), "payload").select(
-        F.col("hit_id").alias("record_id"),
-        "batch_date",
-        *(record_field(name, data_type).alias(name) for name, data_type in RECORD_FIELDS[source].items()),
-        item.isNotNull().alias("_valid"),
+            default = F.lit(dialect.defaults[name]).cast(data_type)
+            fields[name] = F.when(F.array_contains("keys", key), fields[name]).otherwise(default)
+
+    values, keys = F.from_json("payload", ddl(payload_keys)), F.json_object_keys("payload")
+    records = (
+        spread(hits.where(F.col("source") == source))
+        .withColumnRenamed("hit_id", "record_id")
+        .select("*", F.inline(_if_valid(F.struct(values.alias("item"), keys.alias("keys")))))
+        .select("record_id", "batch_date", *(fields[name].alias(name) for name in RECORD_FIELDS[source]))
+        .where(F.isnotnull(dialect.id_field))
     )
-    usable = records.where(F.col("_valid") & F.col(dialect.id_field).isNotNull()).drop("_valid")
-    return keep_best(usable, [dialect.id_field, "batch_date"], ["record_id"])
+    return keep_best(records, [dialect.id_field, "batch_date"], ["record_id"])
 
 
 def identify_items(hits: DataFrame) -> DataFrame:
-    """The usable hits of all sources, each with the id of its item as text in ``item_id``."""
-    item = F.col("document")
-    ids = {source: dialect.computed(item)[dialect.id_field].cast("string") for source, dialect in DIALECTS.items()}
-    return (
-        with_document(hits, "payload")
-        .withColumn("item_id", by_name(F.col("source"), ids))
-        .where(item.isNotNull() & F.col("item_id").isNotNull())
-        .drop("document", "payload")
-    )
+    """All hits without their payload, but with the id of their item as text; null if a hit is unusable."""
+
+    def item_id(dialect: Dialect) -> Column:
+        parsed_once = F.array(F.from_json("payload", ddl(dialect.id_keys)))
+        return F.transform(parsed_once, lambda item: dialect.item_id(item).cast("string"))[0]
+
+    ids = by_name(F.col("source"), {source: item_id(dialect) for source, dialect in DIALECTS.items()})
+    return hits.withColumn("item_id", F.explode_outer(_if_valid(ids))).drop("payload")
+
+
+def _if_valid(parsed: Column) -> Column:
+    """A list of just ``parsed``, or null for a damaged payload.
+
+    It is meant for a generator: Spark pushes no filter through one, so none makes it parse again.
+    """
+    return F.when(is_json_object(F.col("payload")), F.array(parsed))

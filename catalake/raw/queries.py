@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalake.operators.parsing import spread
+from catalake.operators.partitioning import spread
 from catalake.raw import envelopes, gate, jobs
 from catalake.raw.store import raw_table
 from catalake.sources.inputs import read_input

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from catalake.functions.numbers import percentage
 from catalake.operators.combine import stack
 from catalake.operators.merge import upsert
-from catalake.outcomes import JobResult, report_frame, run_each
+from catalake.outcomes import JobResult, report_frame, run_each, side_by_side
 from catalake.silver.audit import columns_read, null_profile
 from catalake.silver.listings import BY_RECORD_ID, LISTINGS, Listing
 from catalake.sources.inputs import read_records
@@ -46,16 +46,18 @@ def load_days(records: DataFrame, listing: Listing, silver_dir: str, days: Itera
     days, so that no key is stored twice.
     """
     table = listing.table(records.sparkSession, silver_dir)
-    rows = stamped(listing.build(records))
-    table.recover()
-    stored_days = table.days()
-    replaced = distinct_days(records).union(days) if stored_days else set()
-    if listing.source in SNAPSHOT_SOURCES or stored_days <= replaced:
-        silver_count = table.replace_days(rows, replaced).rows
-    else:
+
+    def store() -> int:
+        rows = stamped(listing.build(records))
+        table.recover()
+        stored_days = table.days()
+        replaced = distinct_days(records).union(days) if stored_days else set()
+        if listing.source in SNAPSHOT_SOURCES or stored_days <= replaced:
+            return table.replace_days(rows, replaced).rows
         upsert(table, rows, listing.key, listing.precedence(), replacing=replaced)
-        silver_count = table.read(replaced).count()
-    return _account(records, listing, silver_count)
+        return table.read(replaced).count()
+
+    return _accounted(store, records, listing)
 
 
 def rebuild(
@@ -63,7 +65,7 @@ def rebuild(
 ) -> LoadFigures:
     """Replace the whole table by the silver rows of ``records``, whatever it held before."""
     table = listing.table(records.sparkSession, silver_dir)
-    return _account(records, listing, table.overwrite(stamped(listing.build(records, first_seen))).rows)
+    return _accounted(lambda: table.overwrite(stamped(listing.build(records, first_seen))).rows, records, listing)
 
 
 def backfill(records: DataFrame, listing: Listing, silver_dir: str, start: date, end: date) -> LoadFigures:
@@ -142,9 +144,11 @@ def load_sources(spark: SparkSession, load: Callable[[Listing], LoadFigures]) ->
     return JobResult(counts.withColumns(shares), outcomes)
 
 
-def _account(records: DataFrame, listing: Listing, silver_count: int) -> LoadFigures:
-    # A pass of its own: figures observed ahead of a shuffle count twice when a lost task is rerun.
-    profile = null_profile(records, columns_read(listing.source)).collect()
+def _accounted(store: Callable[[], int], records: DataFrame, listing: Listing) -> LoadFigures:
+    # The profile is a pass of its own: figures observed ahead of a shuffle count twice if a task is rerun.
+    silver_count, profile = side_by_side(
+        records.sparkSession, store, lambda: null_profile(records, columns_read(listing.source)).collect()
+    )
     raw_count = profile[0].total_rows
     null_pct = {line.column_name: line.null_pct for line in profile}
     log.info("%s: percentage of nulls by raw column: %s", listing.source, null_pct)

@@ -14,6 +14,7 @@ from catalake.operators.dedupe import Order, keep_best
 from catalake.silver.cleaning import clean_models, clean_papers, clean_repos
 from catalake.sources.inputs import read_records
 from catalake.sources.schemas import Columns
+from catalake.sources.scratch import materialize
 from catalake.sources.tables import DailyTable
 
 Batch = Literal["all", "latest"] | date
@@ -72,6 +73,10 @@ class Listing:
         """The silver rows of a folder's record table, unstored: only the columns in use are computed."""
         return self.build(read_records(spark, data_dir, self.source))
 
+    def shared_from_inputs(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+        """The key, flag and ``columns`` of those rows in a scratch table, for work that reads them repeatedly."""
+        return materialize(self.from_inputs(spark, data_dir).select(*self.key, "is_high_quality", *columns))
+
     def current_from_inputs(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Each item's newest listing in a folder's record table."""
         return self.current(self.clean(read_records(spark, data_dir, self.source)))

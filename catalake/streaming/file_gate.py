@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from catalake.operators.parsing import spread
+from catalake.operators.partitioning import spread
 from catalake.raw.gate import GATE_RULES, OK, VERDICT_COLUMNS, GateRules, with_verdict
 from catalake.sources import files
 from catalake.sources.schemas import Columns, ddl

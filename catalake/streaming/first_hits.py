@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from catalake.operators.merge import upsert
-from catalake.operators.parsing import spread
+from catalake.operators.partitioning import spread
 from catalake.raw.hits import identify_items
 from catalake.sources.tables import DailyTable
 from catalake.streaming import runner
@@ -40,7 +40,7 @@ class FirstHits:
 
     def apply_batch(self, hits: DataFrame) -> None:
         """Merge a portion of hits into the table. Their payloads are parsed once and not kept."""
-        identified = identify_items(spread(hits)).persist()
+        identified = identify_items(spread(hits)).where("item_id IS NOT NULL").persist()
         try:
             upsert(self.table, identified, ["item_id", "source", "batch_date"], ["hit_id"])
         finally:
