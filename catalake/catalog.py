@@ -5,6 +5,7 @@ from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
 from string import Template
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +15,12 @@ _PACKAGES = ("raw", "silver", "gold", "serving", "plans", "streaming", "analytic
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of every package's ``queries`` module; each takes a session and a data folder."""
-    modules = [import_module(f"catalake.{package}.queries") for package in _PACKAGES]
+    """The queries of all packages; each takes a session and a data folder."""
+    return queries_of(*(import_module(f"catalake.{package}.queries") for package in _PACKAGES))
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that some ``queries`` modules define."""
     return {
         name: member
         for module in modules
