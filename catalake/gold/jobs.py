@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from catalake.gold import kpis, models, papers, repos
 from catalake.operators.combine import stack
 from catalake.operators.dedupe import keep_best
-from catalake.outcomes import JobResult, report_frame, run_each
+from catalake.outcomes import JobResult, outcome_report, report_frame, run_each
 from catalake.silver.listings import MODELS, PAPERS, REPOS, Batch, Listing
 from catalake.sources.tables import SnapshotTable
 
@@ -78,3 +79,17 @@ def update_kpi_history(daily: DataFrame, gold_dir: str) -> int:
     history.create()
     versions = stack([daily.withColumn("is_stored", F.lit(False)), history.read().withColumn("is_stored", F.lit(True))])
     return history.overwrite(keep_best(versions, ["batch_date"], ["is_stored"]))
+
+
+def run_kpi_history(spark: SparkSession, silver_dir: str, gold_dir: str, batch: Batch = "all") -> JobResult:
+    """Bring the history's rows for ``batch`` up to date. 'latest' is the latest day of any source."""
+    listings = (REPOS, MODELS, PAPERS)
+
+    def update(_: str) -> int:
+        day = batch
+        if batch == "latest":
+            day = max(listing.table(spark, silver_dir).latest_day() or date.min for listing in listings)
+        silver = [listing.read(spark, silver_dir, day) for listing in listings]
+        return update_kpi_history(kpis.daily_kpis(*silver), gold_dir)
+
+    return outcome_report(spark, run_each(spark, ["daily_kpis"], update))

@@ -3,17 +3,21 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from catalake.outcomes import FAILED, JobResult, Outcome
+from catalake.outcomes import FAILED, JobResult, Outcome, run_each
 from catalake.plans.stages import Stage, publishing_stages, run_stages
 from catalake.raw.jobs import check_landed_day, land_sources
-from catalake.raw.store import raw_table
-from catalake.silver.jobs import LoadFigures, load_days, load_sources
-from catalake.silver.listings import Listing
+from catalake.raw.store import raw_table, read_manifest
+from catalake.silver.jobs import load_days
+from catalake.silver.listings import LISTINGS, Listing
+from catalake.sources import files
 from catalake.sources.lake import Lake
 from catalake.sources.schemas import SOURCES
 
+# Lies in a silver table's folder, and says which landing of each raw day the table was built from.
+_LANDINGS_NOTE = "_landings.json"
+
 
 def run_daily(hits: DataFrame, run_date: date, lake_dir: str, resume: bool = True) -> JobResult:
     """Land ``hits``, gate the records of ``run_date``, then build silver, gold and the facts.
@@ -28,12 +32,32 @@ def run_daily(hits: DataFrame, run_date: date, lake_dir: str, resume: bool = Tru
         verdicts = {verdict.name: verdict for verdict in check_landed_day(spark, lake_dir, run_date)}
         return [attempt if attempt.status == FAILED else verdicts[attempt.name] for attempt in attempts]
 
-    def refine(listing: Listing) -> LoadFigures:
-        return load_days(raw_table(spark, lake.raw, listing.source).read(), listing, lake.silver)
+    def refine() -> Sequence[Outcome]:
+        return run_each(spark, SOURCES, lambda source: refine_new_landings(spark, lake, LISTINGS[source]))
 
-    stages = [
-        Stage("raw", SOURCES, land_and_gate),
-        Stage("silver", SOURCES, lambda: load_sources(spark, refine).outcomes),
-        *publishing_stages(spark, lake),
-    ]
+    stages = [Stage("raw", SOURCES, land_and_gate), Stage("silver", SOURCES, refine), *publishing_stages(spark, lake)]
     return run_stages(spark, stages, f"{lake.runs}/daily-{run_date}.json", resume)
+
+
+def refine_new_landings(spark: SparkSession, lake: Lake, listing: Listing) -> int:
+    """Bring a silver table up to date with the raw layer, and return its number of rows.
+
+    Only days that have landed since the last load are read, so a run costs what its new days cost,
+    however long the history is. That includes days that an earlier run landed but did not pass on.
+    """
+    raw, silver = raw_table(spark, lake.raw, listing.source), listing.table(spark, lake.silver)
+    note_path = f"{silver.path}/{_LANDINGS_NOTE}"
+    loaded = files.read_note(spark, note_path)
+    landed = {str(day): read_manifest(spark, lake.raw, listing.source, day) for day in raw.days()}
+
+    due = {day for day, manifest in landed.items() if not manifest or loaded.get(day) != manifest}
+    if not listing.is_snapshot and due & loaded.keys():
+        # A day that landed again may have lost a record which had beaten one of any other day.
+        due = set(landed)
+    if due:
+        days = set(map(date.fromisoformat, due))
+        figures = load_days(raw.read(days), listing, lake.silver, days)
+        files.write_note(spark, note_path, landed)
+        if silver.days() <= days:
+            return figures.silver_count
+    return silver.read(silver.days()).count()

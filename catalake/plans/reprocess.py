@@ -15,10 +15,11 @@ from catalake.sources.schemas import SOURCES
 _FILE_ORDER = ("file_id", "file_path", "record_pos")
 
 
-def reprocess(spark: SparkSession, lake_dir: str, resume: bool = False) -> JobResult:
+def run_reprocess(spark: SparkSession, lake_dir: str) -> JobResult:
     """Rewrite silver, gold and the facts from the envelopes in the lake's ``landed`` folder.
 
     The files are only read, and not gated: every valid envelope with a readable batch date counts.
+    A stopped run starts over, since the rules may have changed again in the meantime.
     """
     lake = Lake(lake_dir)
 
@@ -31,4 +32,4 @@ def reprocess(spark: SparkSession, lake_dir: str, resume: bool = False) -> JobRe
         return rebuild(records, listing, lake.silver, first_seen=_FILE_ORDER)
 
     stages = [Stage("silver", SOURCES, lambda: load_sources(spark, refine).outcomes), *publishing_stages(spark, lake)]
-    return run_stages(spark, stages, f"{lake.runs}/reprocess.json", resume)
+    return run_stages(spark, stages, f"{lake.runs}/reprocess.json", resume=False)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from catalake.functions.lists import list_length, or_empty, text_list
 from catalake.functions.text import by_name
 from catalake.operators.calendar import every_day
 from catalake.operators.combine import stack
+from catalake.operators.partitioning import spread
 from catalake.raw.envelopes import ANY_RECORD, with_envelope
 from catalake.sources.schemas import SOURCES
 
@@ -88,10 +90,14 @@ def file_verdicts(landed: DataFrame, rules: GateRules = GATE_RULES) -> DataFrame
     return with_verdict(landed, rules).select(*VERDICT_COLUMNS)
 
 
-def collector_days(landed: DataFrame, rules: GateRules = GATE_RULES) -> DataFrame:
-    """For every collector and calendar day, each source's verdict, or 'missing' if no file landed."""
-    expected = landed.select("collector_id").distinct().select("collector_id", every_day(landed))
-    verdicts = with_verdict(landed, rules).select("collector_id", "batch_date", "source", "verdict")
+def collector_days(landed: DataFrame, rules: GateRules = GATE_RULES, day: date | None = None) -> DataFrame:
+    """For every collector and calendar day, or just ``day``: each source's verdict, 'missing' without a file."""
+    collectors = landed.select("collector_id").distinct()
+    if day is None:
+        expected = collectors.select("collector_id", every_day(landed))
+    else:
+        expected, landed = collectors.withColumn("batch_date", F.lit(day)), landed.where(F.col("batch_date") == day)
+    verdicts = with_verdict(spread(landed), rules).select("collector_id", "batch_date", "source", "verdict")
 
     def status(source: str) -> Column:
         # Every failing verdict sorts before 'ok', so a second, good file cannot hide a bad one.

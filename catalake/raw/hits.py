@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from catalake.functions.documents import carrier_type, is_json_object
 from catalake.functions.text import by_name, empty_to_null
+from catalake.operators.combine import stack
 from catalake.operators.dedupe import keep_best
 from catalake.operators.partitioning import spread
 from catalake.sources.schemas import RECORD_FIELDS, Columns, ddl
+from catalake.sources.scratch import materialize
 
 # A raw paper record stores this many characters of the abstract.
 SUMMARY_LENGTH = 500
@@ -151,6 +153,28 @@ def identify_items(hits: DataFrame) -> DataFrame:
     return hits.withColumn("item_id", F.explode_outer(_if_valid(ids))).drop("payload")
 
 
+def term_yield(hits: DataFrame) -> DataFrame:
+    """What each search of a day was worth: its hits, split into new items, overlap and unusable ones.
+
+    An item is new for the search that fetched it first. A term that brings little but overlap only
+    uses up the catalogue's quota.
+    """
+    search = ["source", "batch_date", "search_term"]
+    fetched = materialize(identify_items(spread(hits)).select(*search, "item_id", "hit_id").distinct())
+    firsts = keep_best(fetched.where(F.isnotnull("item_id")), ["item_id", "source", "batch_date"], ["hit_id"])
+    all_hits, usable, new = F.count("hit_id"), F.count("item_id"), F.count("first_hit")
+    return (
+        stack([fetched, firsts.select(*search, F.col("hit_id").alias("first_hit"))])
+        .groupBy(*search)
+        .agg(
+            all_hits.alias("hit_count"),
+            new.alias("new_items"),
+            (usable - new).alias("overlapping_hits"),
+            (all_hits - usable).alias("unusable_hits"),
+        )
+    )
+
+
 def _if_valid(parsed: Column) -> Column:
     """A list of just ``parsed``, or null for a damaged payload.
 

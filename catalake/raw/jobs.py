@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalake.outcomes import FAILED, SUCCESS, JobResult, Outcome, report_frame, run_each
-from catalake.raw.gate import GATE_RULES, GateRules
+from catalake.outcomes import FAILED, SUCCESS, JobResult, Outcome, report_frame, run_each, side_by_side
+from catalake.raw.gate import GATE_RULES, OK, GateRules, collector_days
 from catalake.raw.hits import first_records
 from catalake.raw.store import land_records, raw_table, read_manifest
 from catalake.sources.lake import Lake
 from catalake.sources.schemas import SOURCES
+from catalake.sources.scratch import materialize_measured
 
 _INGEST_REPORT = (
     "batch_date date, source string, hit_count bigint, record_count bigint, status string, day_passed boolean"
@@ -39,17 +40,19 @@ def ingest_all_sources(hits: DataFrame, lake_dir: str) -> JobResult:
     A source fails on a day for which it lands no record, whether it had no usable hit or could not be
     written. The other sources and days land regardless.
     """
-    attempts, landed = land_sources(hits, lake_dir)
-    errors = {attempt.name: attempt.reason for attempt in attempts}
     hits_by_day = (
         hits.select("batch_date", "source", "hit_id")
         .distinct()
         .groupBy("batch_date")
         .agg(*(F.count_if(F.col("source") == source).alias(source) for source in SOURCES))
     )
+    (attempts, landed), days = side_by_side(
+        hits.sparkSession, lambda: land_sources(hits, lake_dir), hits_by_day.collect
+    )
+    errors = {attempt.name: attempt.reason for attempt in attempts}
 
     lines, outcomes = [], []
-    for hit_counts in sorted(hits_by_day.collect()):
+    for hit_counts in sorted(days):
         day = hit_counts.batch_date
         day_passed = all(day in landed[source] for source in SOURCES)
         for source in SOURCES:
@@ -76,3 +79,20 @@ def check_landed_day(spark: SparkSession, lake_dir: str, day: date, rules: GateR
 
     counts = run_each(spark, rules, lambda source: raw_table(spark, raw_dir, source).read([day]).count())
     return [judge(counted) for counted in counts]
+
+
+def check_deliveries(landed: DataFrame, day: date, rules: GateRules = GATE_RULES) -> JobResult:
+    """Gate one day's delivered files. A source fails unless every known collector delivered a good one.
+
+    The report has a row for each collector that did not.
+    """
+    passed = {source: F.count_if(F.col(f"{source}_status") == OK) for source in SOURCES}
+    statuses, figures = materialize_measured(collector_days(landed, rules, day), collectors=F.count("*"), **passed)
+
+    def judge(source: str) -> Outcome:
+        good, expected = figures[source], figures["collectors"]
+        if 0 < good == expected:
+            return Outcome(source, SUCCESS, good)
+        return Outcome(source, FAILED, good, f"{good} of {expected} collectors delivered a good file for {day}")
+
+    return JobResult(statuses.where(~F.col("all_passed")), [judge(source) for source in SOURCES])

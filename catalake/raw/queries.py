@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from catalake.operators.partitioning import spread
-from catalake.raw import envelopes, gate, jobs
+from catalake.raw import envelopes, gate, hits, jobs
 from catalake.raw.store import raw_table
 from catalake.sources.inputs import read_input
 from catalake.sources.lake import Lake
@@ -30,6 +30,11 @@ def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_all_sources(read_input(spark, data_dir, "search_hits"), scratch_dir(spark, "lake")).report
 
 
+def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new items, overlapping hits and unusable hits of each search on each day."""
+    return hits.term_yield(read_input(spark, data_dir, "search_hits"))
+
+
 def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on each delivered file."""
     return gate.file_verdicts(_landed_files(spark, data_dir))
@@ -37,7 +42,7 @@ def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each collector delivered three good files on each day, missed days included."""
-    return gate.collector_days(_landed_files(spark, data_dir))
+    return gate.collector_days(read_input(spark, data_dir, "landed_files"))
 
 
 def envelope_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,10 @@ def model_lists(top_models: DataFrame, limit: int = 10) -> DataFrame:
     """The lists of :func:`best_models` for every choice of the task filter at once."""
     overall = first_rows(top_models, [], _OVERALL_ORDER, limit, "list_pos")
     by_task = first_rows(top_models, ["pipeline_tag"], _TASK_ORDER, limit, "list_pos")
-    lists = [overall.withColumn("task_filter", F.lit(ALL_TASKS)), by_task.withColumn("task_filter", by_task.pipeline_tag)]
+    lists = [
+        overall.withColumn("task_filter", F.lit(ALL_TASKS)),
+        by_task.withColumn("task_filter", F.col("pipeline_tag")),
+    ]
     return stack(lists).select("task_filter", "list_pos", *_MODEL_COLUMNS)
 
 
@@ -108,3 +111,19 @@ def best_combinations(cross_disciplinary: DataFrame, limit: int = 15) -> DataFra
 
 def _first_ranks(table: DataFrame, rank: str, name: str, limit: int) -> DataFrame:
     return table.orderBy(rank, F.asc_nulls_last(name)).limit(limit)
+
+
+# The dashboard's panels: the fact that each is answered from, and its read.
+PANELS = {
+    "kpis": ("fact_executive_kpis", latest_kpis),
+    "repos": ("fact_repo_trends", best_repos),
+    "languages": ("fact_repo_trends", language_mix),
+    "topics": ("fact_topic_trends", best_topics),
+    "organizations": ("fact_org_leaderboard", best_organizations),
+    "models": ("fact_model_metrics", best_models),
+    "tasks": ("fact_task_summary", task_shares),
+    "model_authors": ("fact_author_leaderboard", best_model_authors),
+    "research": ("fact_research_trends", research_activity),
+    "paper_authors": ("fact_author_metrics", best_paper_authors),
+    "combinations": ("fact_cross_disciplinary", best_combinations),
+}

@@ -27,8 +27,7 @@ class Dimension:
         """
         preferred = self.listing.preferred
         columns = {
-            **self.schema.columns,
-            "inserted_at": "timestamp_ntz",
+            **self.schema.stored_columns,
             "batch_date": "date",
             preferred: self.listing.columns[preferred],
             "record_id": "bigint",

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from catalake.functions.times import utc_now
 from catalake.gold.jobs import read_gold
-from catalake.outcomes import JobResult, Rejected, Skipped, outcome_report, report_frame, run_each
+from catalake.outcomes import JobResult, Skipped, outcome_report, report_frame, run_each
 from catalake.serving.dimensions import DIMENSIONS
-from catalake.serving.rules import conform, count_violations
+from catalake.serving.rules import conform, require_valid
 from catalake.serving.schema import DETAIL_FACTS, FACTS, KPI_FACT, ServingTable
 from catalake.silver.listings import Batch
 from catalake.sources import files
@@ -18,8 +18,7 @@ from catalake.sources.tables import SnapshotTable
 
 def fact_table(spark: SparkSession, serving_dir: str, name: str) -> SnapshotTable:
     """A stored fact."""
-    columns = {"id": "bigint", **FACTS[name].columns, "inserted_at": "timestamp_ntz"}
-    return SnapshotTable(spark, f"{serving_dir}/{name}", columns)
+    return SnapshotTable(spark, f"{serving_dir}/{name}", FACTS[name].stored_columns)
 
 
 def set_up(spark: SparkSession, serving_dir: str) -> None:
@@ -33,9 +32,7 @@ def set_up(spark: SparkSession, serving_dir: str) -> None:
 def load_fact(gold: DataFrame, fact: ServingTable, serving_dir: str) -> int:
     """Replace a fact's rows by those of ``gold``, whole or not at all, and return their number."""
     rows = conform(gold, fact)
-    broken = count_violations(rows, fact).where(F.col("violations") > 0).collect()
-    if broken:
-        raise Rejected(", ".join(f"{line.violations} rows break {line.column_name} {line.rule}" for line in broken))
+    require_valid(rows, fact)
     keyed = rows.withColumns({"id": F.monotonically_increasing_id() + 1, "inserted_at": utc_now()})
     return fact_table(gold.sparkSession, serving_dir, fact.name).overwrite(keyed)
 

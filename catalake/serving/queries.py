@@ -10,7 +10,7 @@ from catalake.gold.jobs import read_gold, run_gold
 from catalake.operators.combine import stack
 from catalake.serving import dashboard, health, jobs
 from catalake.serving.dimensions import DIMENSIONS, MODEL_DIMENSION, REPOSITORY_DIMENSION, Dimension
-from catalake.serving.rules import count_violations
+from catalake.serving.rules import count_violations, refused_values
 from catalake.serving.schema import FACTS, ServingTable
 from catalake.silver.jobs import run_silver
 from catalake.sources.bulk import export_csv, read_csv_export
@@ -31,6 +31,11 @@ def serving_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(count_violations(rows, table) for rows, table in _rows_to_serve(spark, data_dir))
 
 
+def serving_refused_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that are too long or missing for the star schema, and so make a load fail."""
+    return stack(refused_values(rows, table) for rows, table in _rows_to_serve(spark, data_dir))
+
+
 def serving_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every author's categories as CSV for a bulk load, and return the rows as the files hold them."""
     path = f"{scratch_dir(spark, 'export')}/author_categories"

@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalake.functions.text import empty_to_null
+from catalake.outcomes import Rejected
 from catalake.serving.schema import ServingTable
 
+# A column, and one of 'width', 'required' and 'unique'.
+Rule = tuple[str, str]
+
 
 def conform(rows: DataFrame, table: ServingTable) -> DataFrame:
     """The table's columns in its types, matched by trimmed, lowercased name; all others are dropped.
@@ -23,21 +27,44 @@ def conform(rows: DataFrame, table: ServingTable) -> DataFrame:
     return rows.select(*(stored(name, data_type) for name, data_type in table.columns.items()))
 
 
-def row_rules(table: ServingTable) -> dict[tuple[str, str], Column]:
-    """For each column and rule that a single row can break, whether it does."""
+def count_violations(rows: DataFrame, table: ServingTable) -> DataFrame:
+    """One row per column and rule of the table, with the number of rows that break it; a single pass."""
+    findings = (_finding(table, rule, violations=count) for rule, count in _violation_counts(table).items())
+    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def require_valid(rows: DataFrame, table: ServingTable) -> int:
+    """Return the number of rows, or raise :class:`Rejected` if any of them breaks a rule of the table."""
+    counts = _violation_counts(table)
+    row_count, *violations = rows.agg(F.count("*"), *counts.values()).first()
+    broken = [f"{count} rows break {name} {kind}" for (name, kind), count in zip(counts, violations, strict=True) if count]
+    if broken:
+        raise Rejected(", ".join(broken))
+    return row_count
+
+
+def refused_values(rows: DataFrame, table: ServingTable) -> DataFrame:
+    """Each value that is too long or missing, with the number of rows that hold it."""
+    findings = (
+        F.when(broken, _finding(table, rule, value=F.col(rule[0]).cast("string")))
+        for rule, broken in _row_rules(table).items()
+    )
+    refused = rows.select(F.inline(F.array_compact(F.array(*findings))))
+    return refused.groupBy(*refused.columns).agg(F.count("*").alias("row_count"))
+
+
+def _row_rules(table: ServingTable) -> dict[Rule, Column]:
+    """For each rule that a single row can break, whether it does."""
     too_long = {(name, "width"): F.length(name) > width for name, width in table.widths.items()}
     unfilled = {(name, "required"): empty_to_null(F.col(name).cast("string")).isNull() for name in table.required}
     return too_long | unfilled
 
 
-def count_violations(rows: DataFrame, table: ServingTable) -> DataFrame:
-    """One row per column and rule of the table, with the number of rows that break it; a single pass."""
-    counts = {rule: F.count_if(broken) for rule, broken in row_rules(table).items()}
-    counts |= {(name, "unique"): F.count(name) - F.count_distinct(name) for name in table.unique}
-    findings = (
-        F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"), count.alias("violations"))
-        for (name, rule), count in counts.items()
-    )
-    return rows.agg(F.array(*findings).alias("findings")).select(
-        F.lit(table.origin).alias("table_name"), F.inline("findings")
-    )
+def _violation_counts(table: ServingTable) -> dict[Rule, Column]:
+    by_row = {rule: F.count_if(broken) for rule, broken in _row_rules(table).items()}
+    return by_row | {(name, "unique"): F.count(name) - F.count_distinct(name) for name in table.unique}
+
+
+def _finding(table: ServingTable, rule: Rule, **details: Column) -> Column:
+    labels = {"table_name": F.lit(table.origin), "column_name": F.lit(rule[0]), "rule": F.lit(rule[1])}
+    return F.struct(*(value.alias(name) for name, value in (labels | details).items()))

@@ -12,7 +12,7 @@ class ServingTable:
     """A table of the star schema and the dataset, its ``origin``, whose rows it holds.
 
     ``widths`` limits text in characters, ``required`` columns may be neither null nor empty, and
-    ``unique`` columns may not repeat a value.
+    ``unique`` columns may not repeat a value. A fact has no ``key`` of its own and gets a serial ``id``.
     """
 
     name: str
@@ -21,6 +21,12 @@ class ServingTable:
     widths: Mapping[str, int]
     required: tuple[str, ...]
     unique: tuple[str, ...] = ()
+    key: str = "id"
+
+    @property
+    def stored_columns(self) -> Columns:
+        """The columns with the key in front, and the time at which a row was inserted behind."""
+        return {self.key: "bigint", **self.columns, "inserted_at": "timestamp_ntz"}
 
 
 DIM_REPOSITORIES = ServingTable(
@@ -38,6 +44,7 @@ DIM_REPOSITORIES = ServingTable(
     },
     widths={"full_name": 255, "owner": 100, "language": 50, "license": 50},
     required=("full_name",),
+    key="repo_id",
 )
 
 DIM_MODELS = ServingTable(
@@ -54,6 +61,7 @@ DIM_MODELS = ServingTable(
     },
     widths={"model_id": 255, "author": 100, "model_name": 255, "pipeline_tag": 100, "library_name": 100},
     required=("model_id",),
+    key="model_id",
 )
 
 DETAIL_FACTS = (

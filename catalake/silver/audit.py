@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from catalake.functions.lists import list_length, text_list
 from catalake.functions.numbers import percentage
 from catalake.functions.text import by_name
+from catalake.functions.times import utc_date
 from catalake.operators.calendar import every_day
 from catalake.operators.combine import lookup, stack
-from catalake.operators.dedupe import first_rows
+from catalake.operators.dedupe import first_rows, keep_best
 from catalake.raw.gate import GATE_RULES, OK, GateRules
 from catalake.silver.listings import LISTINGS, Listing
 from catalake.sources.schemas import RAW_ONLY_FIELDS, RECORD_FIELDS
@@ -103,6 +104,34 @@ def dropped_records(records: Records) -> DataFrame:
     )
 
 
+def quality_funnel(records: Records) -> DataFrame:
+    """Per source and day, how many raw records are usable, are kept in silver, and count in gold.
+
+    ``kept_late`` counts kept records that landed after their day: the days on which it is not 0 are
+    the ones that a backfill would change.
+    """
+    return (
+        stack(_funnel_steps(rows, LISTINGS[source]) for source, rows in records.items())
+        .groupBy("source", "batch_date")
+        .agg(
+            F.count("usable").alias("raw_records"),
+            F.count_if("usable").alias("usable_records"),
+            F.count("is_high_quality").alias("kept_records"),
+            F.count_if("is_high_quality").alias("high_quality_records"),
+            F.count_if("late").alias("kept_late"),
+        )
+    )
+
+
+def _funnel_steps(records: DataFrame, listing: Listing) -> DataFrame:
+    """A row for each raw record, and another for each kept one."""
+    late = utc_date(F.col("ingested_at")) > F.col("batch_date")
+    raw = records.select("batch_date", listing.has_required().alias("usable"))
+    kept = keep_best(listing.clean(records), listing.key, listing.precedence())
+    steps = stack([raw, kept.select("batch_date", "is_high_quality", late.alias("late"))])
+    return steps.withColumn("source", F.lit(listing.source))
+
+
 def _losses(records: DataFrame, listing: Listing) -> DataFrame:
     """The raw rows that lack a key, and those that share one, with the record that wins it."""
     usable = listing.clean(records)

@@ -21,8 +21,7 @@ from catalake.sources.tables import distinct_days
 
 log = logging.getLogger(__name__)
 
-# The sources whose silver table holds a snapshot of each item for every day.
-SNAPSHOT_SOURCES = tuple(source for source, listing in LISTINGS.items() if "batch_date" in listing.key)
+SNAPSHOT_SOURCES = tuple(source for source, listing in LISTINGS.items() if listing.is_snapshot)
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,7 @@ def load_days(records: DataFrame, listing: Listing, silver_dir: str, days: Itera
         table.recover()
         stored_days = table.days()
         replaced = distinct_days(records).union(days) if stored_days else set()
-        if listing.source in SNAPSHOT_SOURCES or stored_days <= replaced:
+        if listing.is_snapshot or stored_days <= replaced:
             return table.replace_days(rows, replaced).rows
         upsert(table, rows, listing.key, listing.precedence(), replacing=replaced)
         return table.read(replaced).count()

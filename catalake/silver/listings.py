@@ -44,6 +44,11 @@ class Listing:
         """The column that identifies an item across days."""
         return self.key[0]
 
+    @property
+    def is_snapshot(self) -> bool:
+        """Whether an item has a row on every day on which it is listed, so that days are independent."""
+        return "batch_date" in self.key
+
     def has_required(self) -> Column:
         """Whether a raw record has every required value."""
         return reduce(and_, (F.col(name).isNotNull() for name in self.required))

@@ -70,6 +70,11 @@ def dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.dropped_records(read_all_records(spark, data_dir))
 
 
+def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and day, the raw, usable, kept and high-quality records, and the late ones kept."""
+    return audit.quality_funnel(read_all_records(spark, data_dir))
+
+
 def _loaded(spark: SparkSession, data_dir: str, listing: Listing) -> DataFrame:
     silver_dir = scratch_dir(spark, "silver")
     jobs.load_days(read_records(spark, data_dir, listing.source), listing, silver_dir)

@@ -36,3 +36,8 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{{table}.parquet}}")
     )
+
+
+def stream_records(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Read the raw records of a source as a stream."""
+    return stream_input(spark, data_dir, RECORD_TABLES[source])

@@ -34,6 +34,11 @@ class Lake:
         """The dimensions and facts that dashboards read."""
         return f"{self.root}/serving"
 
+    @property
+    def streams(self) -> str:
+        """The checkpoint of each stream, and the tables that only streams keep."""
+        return f"{self.root}/streams"
+
     @property
     def runs(self) -> str:
         """How far each multi-stage run has come."""

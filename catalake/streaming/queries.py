@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from catalake.silver.listings import REPOS
-from catalake.sources.inputs import RECORD_TABLES, stream_input
+from catalake.sources.inputs import stream_input, stream_records
+from catalake.sources.schemas import SOURCES
 from catalake.sources.scratch import scratch_dir
 from catalake.streaming.file_gate import FileGate
 from catalake.streaming.first_hits import FirstHits
@@ -29,7 +30,7 @@ def stream_first_seen_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver repositories, after merging their records as a stream."""
     silver_dir = scratch_dir(spark, "silver")
-    records = stream_input(spark, data_dir, "repo_records")
+    records = stream_records(spark, data_dir, "repos")
     follow_records(records, REPOS, silver_dir, scratch_dir(spark, "stream")).awaitTermination()
     return REPOS.read(spark, silver_dir).select(
         "repo_id",
@@ -48,13 +49,12 @@ def stream_silver_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_task_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current downloads per task, after following the model records as a stream."""
     totals = TaskTotals(spark, scratch_dir(spark, "stream"))
-    totals.start(stream_input(spark, data_dir, "model_records")).awaitTermination()
+    totals.start(stream_records(spark, data_dir, "models")).awaitTermination()
     return totals.table.read()
 
 
 def stream_landing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and late records per source and hour, after following all records as streams."""
     volume = LandingVolume(spark, scratch_dir(spark, "stream"))
-    streams = {source: stream_input(spark, data_dir, table) for source, table in RECORD_TABLES.items()}
-    volume.start(streams).awaitTermination()
+    volume.start({source: stream_records(spark, data_dir, source) for source in SOURCES}).awaitTermination()
     return volume.table.read().select(*HOURLY_COLUMNS)

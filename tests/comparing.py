@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from catalake.catalog import sql_definitions
 from catalake.sources.inputs import INPUT_TABLES
 
 
@@ -14,13 +15,19 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """The statement's result over a folder's input tables."""
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+            path = Path(data_dir, f"{table}.parquet")
+            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(statement))
 
 
-def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
+def defined_rows(name: str, data_dir: Path | str) -> list[dict]:
+    """The rows of the result that the SQL file of this name states."""
+    return run_sql(sql_definitions()[name], data_dir).to_pylist()
+
+
+def assert_same_result(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any order; doubles may differ in their last digits."""
-    found = _without_zones(actual.toArrow())
+    found = _without_zones(actual)
     assert _signature(found) == _signature(expected)
     found_rows, expected_rows = _sorted_rows(found), _sorted_rows(expected)
     assert len(found_rows) == len(expected_rows)

@@ -4,18 +4,25 @@ from pathlib import Path
 import pytest
 
 from catalake.session import get_session
+from catalake.sources.inputs import INPUT_TABLES
+from tests.odd_inputs import write_odd_inputs
+from tests.samples import add_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
     session = get_session("catalake-tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -25,6 +32,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def data_dirs(data_root, tmp_path_factory) -> dict[str, str]:
+    """Three folders of input tables: realistic ones, awkward ones and empty ones."""
+    return {
+        "sample": str(data_root / "sf0.01"),
+        "odd": write_odd_inputs(tmp_path_factory.mktemp("odd")),
+        "empty": add_inputs(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, ())),
+    }
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data_dir(request, data_dirs) -> str:
+    """Each of those folders in turn."""
+    return data_dirs[request.param]
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
