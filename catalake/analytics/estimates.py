@@ -67,21 +67,19 @@ def frequent_tags(records: DataFrame, min_share: float = 0.005, tolerance: float
     threshold = min_share - tolerance / 2
     most_tags = math.ceil(1 / (min_share - tolerance))
 
-    occurrences = records.select(F.explode(F.array_compact("tags")).alias("tag"))
+    occurrences = records.select(F.explode("tags").alias("tag")).where(F.isnotnull("tag"))
     partial = occurrences.groupBy((F.spark_partition_id() % _MERGE_FAN_IN).alias("share")).agg(
         F.call_function("approx_top_k_accumulate", F.col("tag"), F.lit(counters)).alias("sketch"),
         F.count("*").alias("occurrences"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where a plain aggregate would merge nothing and fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
         F.sum("occurrences").alias("total_occurrences"),
     )
     heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_tags))
-    return (
-        merged.where(F.col("total_occurrences") > 0)
-        .select(F.inline(heaviest).alias("tag", "estimated_count"), "total_occurrences")
-        .where(F.col("estimated_count") >= threshold * F.col("total_occurrences"))
-    )
+    counted = merged.select(F.inline(heaviest).alias("tag", "estimated_count"), "total_occurrences")
+    return counted.where(F.col("estimated_count") >= threshold * F.col("total_occurrences"))
 
 
 def _daily_sketches(listings: DataFrame, metrics: Mapping[str, str]) -> DataFrame:

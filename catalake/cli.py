@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from inspect import getdoc, signature
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from catalake import commands
@@ -30,7 +31,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = commands.COMMANDS[name]
     if "spark" in signature(command).parameters:
         options["spark"] = get_session(f"catalake-{name}", master)
-    result = command(**options)
+    try:
+        result = command(**options)
+    except AnalysisException as error:
+        log.error("%s could not start: %s", name, error)
+        return 1
 
     if isinstance(result, JobResult):
         result.report.show(shown_rows, truncate=False)
@@ -44,13 +49,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _day(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"'{text}' is not a date such as 2025-03-16") from None
+
+
 def _batch(text: str) -> Batch:
-    return text if text in ("all", "latest") else date.fromisoformat(text)
+    return text if text in ("all", "latest") else _day(text)
 
 
 def _parser() -> argparse.ArgumentParser:
     """A command takes the options that its function has parameters for."""
-    day = {"type": date.fromisoformat, "metavar": "DATE"}
+    day = {"type": _day, "metavar": "DATE"}
     today = datetime.now(UTC).date()
     options = {
         "input_dir": ("--input", {"required": True, "help": "folder of the input tables"}),

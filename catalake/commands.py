@@ -36,7 +36,9 @@ STREAMS = ("file_gate", "first_hits", "task_totals", "landing_volume", *SOURCES)
 LOGIN_VARIABLES = {"user": "CATALAKE_DB_USER", "password": "CATALAKE_DB_PASSWORD"}
 
 
-def daily(spark: SparkSession, input_dir: str, lake_dir: str, day: date, since: date | None, restart: bool) -> JobResult:
+def daily(
+    spark: SparkSession, input_dir: str, lake_dir: str, day: date, since: date | None, restart: bool
+) -> JobResult:
     """Land the search hits, gate one day's records, then build silver, gold and the facts."""
     return run_daily(_hits(spark, input_dir, since), day, lake_dir, resume=not restart)
 

@@ -12,7 +12,9 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_checked_text"
 
 _JSON_TYPES = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
-_BLANK_VALUES = ("null", "0", "0.0", "-0.0", "false", '""', "[]", "{}")
+
+_KEY = r'"(?:[^"\\]|\\.)*+"'
+_BLANK_VALUE = r'(?:null|false|""|\[\s*\]|\{\s*\}|-?0(?:\.0+)?(?:[eE][+-]?\d+)?)'
 
 
 def is_json_object(text: Column) -> Column:
@@ -40,6 +42,10 @@ def json_type(value: Column) -> Column:
     return by_name(F.substring_index(F.schema_of_variant(value), "<", 1), _JSON_TYPES, "number")
 
 
-def is_blank(value: Column) -> Column:
-    """Whether a variant is null, zero, false, or an empty text, list or object."""
-    return F.coalesce(F.to_json(value).isin(*_BLANK_VALUES), F.lit(True))
+def has_content(text: Column) -> Column:
+    """Whether valid JSON is an object with a value other than null, zero, false, ``""``, ``[]`` and ``{}``.
+
+    The text is only read up to the first such value.
+    """
+    all_blank = text.rlike(rf"\A\{{(?:\s*{_KEY}\s*:\s*{_BLANK_VALUE}\s*,?)*+\s*\}}")
+    return text.isNotNull() & text.startswith("{") & ~all_blank

@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from catalake.gold import kpis, models, papers, repos
 from catalake.operators.combine import stack
 from catalake.operators.dedupe import keep_best
-from catalake.outcomes import JobResult, outcome_report, report_frame, run_each
-from catalake.silver.listings import MODELS, PAPERS, REPOS, Batch, Listing
+from catalake.outcomes import JobResult, Rejected, outcome_report, report_frame, run_each
+from catalake.silver.listings import LISTINGS, Batch
 from catalake.sources.tables import SnapshotTable
 
 CREATED_AT = "gold_created_at"
@@ -23,21 +24,21 @@ class GoldTable:
 
     job: str
     build: Callable[..., DataFrame]
-    inputs: tuple[Listing, ...]
+    sources: tuple[str, ...]
 
 
 GOLD_TABLES = {
-    "top_repos": GoldTable("repo_trends", repos.top_repos, (REPOS,)),
-    "language_stats": GoldTable("repo_trends", repos.language_stats, (REPOS,)),
-    "topic_trends": GoldTable("repo_trends", repos.topic_trends, (REPOS,)),
-    "org_leaderboard": GoldTable("repo_trends", repos.org_leaderboard, (REPOS,)),
-    "top_models": GoldTable("model_metrics", models.top_models, (MODELS,)),
-    "author_leaderboard": GoldTable("model_metrics", models.author_leaderboard, (MODELS,)),
-    "task_summary": GoldTable("model_metrics", models.task_summary, (MODELS,)),
-    "category_trends": GoldTable("research_trends", papers.category_trends, (PAPERS,)),
-    "prolific_authors": GoldTable("research_trends", papers.prolific_authors, (PAPERS,)),
-    "cross_disciplinary": GoldTable("research_trends", papers.cross_disciplinary, (PAPERS,)),
-    "executive_kpis": GoldTable("executive_metrics", kpis.executive_kpis, (REPOS, MODELS, PAPERS)),
+    "top_repos": GoldTable("repo_trends", repos.top_repos, ("repos",)),
+    "language_stats": GoldTable("repo_trends", repos.language_stats, ("repos",)),
+    "topic_trends": GoldTable("repo_trends", repos.topic_trends, ("repos",)),
+    "org_leaderboard": GoldTable("repo_trends", repos.org_leaderboard, ("repos",)),
+    "top_models": GoldTable("model_metrics", models.top_models, ("models",)),
+    "author_leaderboard": GoldTable("model_metrics", models.author_leaderboard, ("models",)),
+    "task_summary": GoldTable("model_metrics", models.task_summary, ("models",)),
+    "category_trends": GoldTable("research_trends", papers.category_trends, ("papers",)),
+    "prolific_authors": GoldTable("research_trends", papers.prolific_authors, ("papers",)),
+    "cross_disciplinary": GoldTable("research_trends", papers.cross_disciplinary, ("papers",)),
+    "executive_kpis": GoldTable("executive_metrics", kpis.executive_kpis, ("repos", "models", "papers")),
 }
 
 
@@ -49,18 +50,30 @@ def write_gold(rows: DataFrame, gold_dir: str, name: str) -> int:
     return observation.get["rows"]
 
 
-def read_gold(spark: SparkSession, gold_dir: str, name: str) -> DataFrame:
-    """The rows of a stored gold table, without their stamp."""
-    return spark.read.parquet(f"{gold_dir}/{name}").drop(CREATED_AT)
+def read_gold(spark: SparkSession, gold_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of a stored gold table, without their stamp. A known ``schema`` spares looking it up."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{gold_dir}/{name}").drop(CREATED_AT)
 
 
 def run_gold(spark: SparkSession, silver_dir: str, gold_dir: str, batch: Batch = "all") -> JobResult:
-    """Recompute all gold tables side by side from the stored silver tables, and report each."""
+    """Recompute all gold tables side by side from the stored silver tables, and report each.
+
+    The files of a silver table are listed once, so that all gold tables count the same rows.
+    """
+    silver: dict[str, DataFrame] = {}
+
+    def open_silver(source: str) -> None:
+        silver[source] = LISTINGS[source].read(spark, silver_dir, batch)
+
+    problems = {attempt.name: attempt.reason for attempt in run_each(spark, LISTINGS, open_silver)}
 
     def refresh(name: str) -> int:
         table = GOLD_TABLES[name]
-        silver = [listing.read(spark, silver_dir, batch) for listing in table.inputs]
-        return write_gold(table.build(*silver), gold_dir, name)
+        for source in table.sources:
+            if problems[source]:
+                raise Rejected(f"the silver {source} cannot be read: {problems[source]}")
+        return write_gold(table.build(*(silver[source] for source in table.sources)), gold_dir, name)
 
     outcomes = run_each(spark, GOLD_TABLES, refresh)
     lines = [(GOLD_TABLES[outcome.name].job, outcome.name, outcome.status, outcome.rows) for outcome in outcomes]
@@ -83,7 +96,7 @@ def update_kpi_history(daily: DataFrame, gold_dir: str) -> int:
 
 def run_kpi_history(spark: SparkSession, silver_dir: str, gold_dir: str, batch: Batch = "all") -> JobResult:
     """Bring the history's rows for ``batch`` up to date. 'latest' is the latest day of any source."""
-    listings = (REPOS, MODELS, PAPERS)
+    listings = LISTINGS.values()
 
     def update(_: str) -> int:
         day = batch

@@ -2,6 +2,9 @@
 
 Each source is reduced on its own, and the partial rows are stacked and folded into one. So nothing is
 joined, and a source without a single good row leaves zeros and nulls instead of taking the row away.
+
+A source is read once. Its listings are first summed up by the columns whose distinct values are
+counted, so that the costly distinct counts run over those sums and not over the listings.
 """
 
 from collections.abc import Sequence
@@ -10,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalake.operators.combine import stack
-from catalake.silver.listings import high_quality
 
 # Every figure in the order of the table, with the source that it describes and its type.
 FIGURES = {
@@ -73,56 +75,85 @@ def _fold(repos: DataFrame, models: DataFrame, papers: DataFrame, by: Sequence[s
 
 
 def _repo_figures(repos: DataFrame, by: Sequence[str]) -> DataFrame:
-    totals = high_quality(repos).groupBy(*by).agg(
-        F.count("*").alias("total_repos"),
+    sums = (
+        _good_values(repos, "owner_login", "language", "full_name", "stars", "forks")
+        .groupBy("owner_login", "language", *by)
+        .agg(
+            F.count("stars").alias("listings"),
+            F.sum("stars").alias("stars"),
+            F.sum("forks").alias("forks"),
+            _leader("full_name", "stars").alias("leader"),
+            F.max("batch_date").alias("latest"),
+        )
+    )
+    leader = F.min("leader")
+    return sums.groupBy(*by).agg(
+        F.sum("listings").alias("total_repos"),
         F.sum("stars").alias("total_stars"),
         F.sum("forks").alias("total_forks"),
-        F.max("stars").alias("max_repo_stars"),
-        F.max("stars").alias("top_repo_stars"),
         F.count_distinct("language").alias("unique_languages"),
         F.count_distinct("owner_login").alias("unique_owners"),
+        leader["amount"].alias("max_repo_stars"),
+        leader["amount"].alias("top_repo_stars"),
+        leader["name"].alias("top_repo_name"),
+        F.max("latest").alias("latest_repo_batch"),
     )
-    leader = repos.groupBy(*by).agg(
-        _name_with_most("full_name", "stars", F.col("is_high_quality")).alias("top_repo_name"),
-        F.max("batch_date").alias("latest_repo_batch"),
-    )
-    return stack([totals, leader])
 
 
 def _model_figures(models: DataFrame, by: Sequence[str]) -> DataFrame:
-    totals = high_quality(models).groupBy(*by).agg(
-        F.count("*").alias("total_models"),
+    sums = (
+        _good_values(models, "author", "pipeline_tag", "model_id", "downloads", "likes")
+        .groupBy("author", "pipeline_tag", *by)
+        .agg(
+            F.count("downloads").alias("listings"),
+            F.sum("downloads").alias("downloads"),
+            F.sum("likes").alias("likes"),
+            _leader("model_id", "downloads").alias("leader"),
+        )
+    )
+    leader = F.min("leader")
+    return sums.groupBy(*by).agg(
+        F.sum("listings").alias("total_models"),
         F.sum("downloads").alias("total_downloads"),
         F.sum("likes").alias("total_likes"),
-        F.max("downloads").alias("max_model_downloads"),
-        F.max("downloads").alias("top_model_downloads_val"),
         F.count_distinct("author").alias("unique_authors"),
         F.count_distinct("pipeline_tag").alias("unique_pipeline_types"),
+        leader["amount"].alias("max_model_downloads"),
+        leader["amount"].alias("top_model_downloads_val"),
+        leader["name"].alias("top_model_id"),
     )
-    leader = models.groupBy(*by).agg(
-        _name_with_most("model_id", "downloads", F.col("is_high_quality")).alias("top_model_id")
-    )
-    return stack([totals, leader])
 
 
 def _paper_figures(papers: DataFrame, by: Sequence[str]) -> DataFrame:
-    good = F.col("is_high_quality")
-    categories = papers.groupBy(*by, "primary_category").agg(
-        F.count_if(good).alias("papers"),
-        F.sum(F.when(good, F.col("author_count"))).alias("authors"),
-        F.sum(F.when(good, F.col("is_cross_disciplinary").cast("int"))).alias("crossing"),
+    sums = (
+        _good_values(papers, "primary_category", "author_count", "is_cross_disciplinary")
+        .groupBy("primary_category", *by)
+        .agg(
+            F.nullifzero(F.count("author_count")).alias("papers"),
+            F.sum("author_count").alias("authors"),
+            F.sum(F.col("is_cross_disciplinary").cast("int")).alias("crossing"),
+        )
     )
-    has_papers = F.col("papers") > 0
-    return categories.groupBy(*by).agg(
+    return sums.groupBy(*by).agg(
         F.sum("papers").alias("total_papers"),
-        F.try_divide(F.sum("authors"), F.sum("papers")).alias("avg_authors_per_paper"),
-        F.count(F.when(has_papers, F.col("primary_category"))).alias("unique_categories"),
+        (F.sum("authors") / F.sum("papers")).alias("avg_authors_per_paper"),
+        F.count("primary_category").alias("unique_categories"),
         F.sum("crossing").alias("cross_disciplinary_papers"),
-        _name_with_most("primary_category", "papers", has_papers).alias("top_research_category"),
+        _leader("primary_category", "papers")["name"].alias("top_research_category"),
     )
 
 
-def _name_with_most(name: str, amount: str, eligible: Column) -> Column:
-    """Aggregate: the ``name`` with the highest ``amount``; ties go to the smallest name, null last."""
-    standing = F.struct((-F.col(amount)).alias("lack"), F.isnull(name).alias("unnamed"), F.col(name).alias("name"))
-    return F.min(F.when(eligible, standing)).getField("name")
+def _good_values(listings: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of high-quality listings. Of a weak one, only its day remains."""
+    good = F.col("is_high_quality")
+    return listings.select("batch_date", *(F.when(good, F.col(name)).alias(name) for name in columns))
+
+
+def _leader(name: str, amount: str) -> Column:
+    """Aggregate: the ``name`` with the highest ``amount``; ties go to the smallest name, null last.
+
+    The least of several groups' leaders is the leader of them all.
+    """
+    value, label = F.col(amount), F.col(name)
+    standing = F.struct(-value, label.isNull(), label.alias("name"), value.alias("amount"))
+    return F.min(F.when(value.isNotNull(), standing))

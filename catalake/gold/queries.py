@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalake.gold import jobs, kpis, models, papers, repos
-from catalake.outcomes import side_by_side
 from catalake.silver.jobs import load_days, run_silver
 from catalake.silver.listings import LISTINGS, MODELS, PAPERS, REPOS
 from catalake.sources.inputs import read_records
@@ -69,7 +68,7 @@ def cross_disciplinary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of headline figures across repositories, models and papers."""
-    return _stored(kpis.executive_kpis(*_kpi_inputs(spark, data_dir)), "executive_kpis")
+    return _stored(kpis.executive_kpis(*_all_listings(spark, data_dir)), "executive_kpis")
 
 
 def run_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +101,7 @@ def latest_batch_top_repos(
     if day == "latest":
         day = records.where(REPOS.has_required()).agg(F.max("batch_date")).first()[0]
     silver_dir = scratch_dir(spark, "silver")
-    load_days(records.where(F.col("batch_date") == day), REPOS, silver_dir)
+    load_days(records.where(F.col("batch_date") == day), REPOS, silver_dir, [day])
     return repos.most_engaging(REPOS.read(spark, silver_dir, day)).select(
         "repo_id",
         "batch_date",
@@ -118,25 +117,20 @@ def latest_batch_top_repos(
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the history of the headline figures, one row per day."""
     gold_dir = scratch_dir(spark, "gold")
-    jobs.update_kpi_history(kpis.daily_kpis(*_kpi_inputs(spark, data_dir)), gold_dir)
+    jobs.update_kpi_history(kpis.daily_kpis(*_all_listings(spark, data_dir)), gold_dir)
     return jobs.kpi_history(spark, gold_dir).read()
 
 
 def kpis_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures as one metric per row."""
-    return kpis.one_metric_per_row(kpis.executive_kpis(*_kpi_inputs(spark, data_dir)))
+    return kpis.one_metric_per_row(kpis.executive_kpis(*_all_listings(spark, data_dir)))
 
 
-def _kpi_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return side_by_side(
-        spark,
-        lambda: REPOS.shared_from_inputs(spark, data_dir, "full_name", "owner_login", "language", "stars", "forks"),
-        lambda: MODELS.shared_from_inputs(spark, data_dir, "author", "pipeline_tag", "downloads", "likes"),
-        lambda: PAPERS.from_inputs(spark, data_dir),
-    )
+def _all_listings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [listing.from_inputs(spark, data_dir) for listing in LISTINGS.values()]
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     gold_dir = scratch_dir(rows.sparkSession, "gold")
     jobs.write_gold(rows, gold_dir, name)
-    return jobs.read_gold(rows.sparkSession, gold_dir, name)
+    return jobs.read_gold(rows.sparkSession, gold_dir, name, rows.schema)

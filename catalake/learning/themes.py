@@ -25,6 +25,7 @@ def cluster_repos(current_repos: DataFrame, clusters: int = 12, seed: int = 0) -
     else:
         hashed = HashingTF(inputCol="topics", outputCol="present", numFeatures=_HASH_BUCKETS).transform(sets)
         vectors = Normalizer(inputCol="present", outputCol="features").transform(hashed)
-        kmeans = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, seed=seed, predictionCol="cluster_id")
+        # The block solver fails when there are fewer distinct sets than clusters.
+        kmeans = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, seed=seed, solver="row", predictionCol="cluster_id")
         assigned = kmeans.fit(vectors).transform(vectors)
     return assigned.select("repo_id", F.array_size("topics").alias("topic_count"), "cluster_id")

@@ -1,9 +1,12 @@
 """PageRank of members who are linked through the groups that they share."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalake.operators.combine import lookup
+from catalake.outcomes import side_by_side
 from catalake.sources.scratch import materialize, materialize_measured
 
 # A member with more groups than this is split into shards, each of which is joined on its own.
@@ -17,37 +20,42 @@ def membership_pagerank(memberships: DataFrame, steps: int, damping: float) -> D
 
     In each step a member splits their score equally among their groups, and a group splits what it
     gets equally among its members. Going through the groups keeps the work linear: the members of a
-    large group are never paired up.
+    large group are never paired up. A member may be in any number of groups, but the members of one
+    group must fit in a row, as they do when the memberships come from a list column.
+
+    Both directions are kept as adjacency lists, so that every join is one to one and only sums that
+    were taken before the shuffle travel in a step.
     """
     per_member = memberships.groupBy("member").agg(F.count("*").alias("groups"))
+    numbers = {"member_no": F.monotonically_increasing_id(), "shards": F.ceil(F.col("groups") / GROUPS_PER_SHARD)}
     members, figures = materialize_measured(
-        per_member.withColumns(
-            {"member_no": F.monotonically_increasing_id(), "shards": F.ceil(F.col("groups") / GROUPS_PER_SHARD)}
-        ),
-        members=F.count("*"),
+        per_member.withColumns(numbers), members=F.count("*"), sharded=F.count_if(F.col("shards") > 1)
     )
-    even_share = 1 / max(figures["members"], 1)
+    agendas, rosters = _adjacency_lists(memberships, members)
+    # Without shards, the scores are already partitioned for the next step's join.
+    agenda_key = ["member_no", "shard"] if figures["sharded"] else ["member_no"]
 
-    shard = F.pmod(F.xxhash64("group"), F.col("shards")).alias("shard")
-    links = materialize(
-        lookup(memberships, members, ["member"]).select("member_no", "groups", "shards", shard, "group")
-    )
-    rosters = materialize(links.groupBy("group").agg(F.collect_list(F.struct("member_no", "shards")).alias("roster")))
+    even_share = 1 / max(figures["members"], 1)
+    to_shards = ["member_no", "score", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")]
+    to_groups = [(F.col("score") / F.col("groups")).alias("amount"), F.explode("agenda").alias("group")]
+    to_members = [(F.col("amount") / F.array_size("roster")).alias("amount"), F.inline("roster")]
+    received = F.sum("amount")
+    new_scores = [F.max("shards").alias("shards"), ((1 - damping) * even_share + damping * received).alias("score")]
 
     scores = members.select("member_no", "shards", F.lit(even_share).alias("score"))
     for step in range(steps):
         if step and step % _STEPS_PER_CUT == 0:
             scores = materialize(scores)
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-        pooled = (
-            links.join(scores.select("member_no", "score", every_shard), ["member_no", "shard"])
-            .groupBy("group")
-            .agg(F.sum(F.col("score") / F.col("groups")).alias("pool"))
-        )
-        scores = (
-            rosters.join(pooled, "group")
-            .select((F.col("pool") / F.array_size("roster")).alias("share"), F.inline("roster"))
-            .groupBy("member_no", "shards")
-            .agg(((1 - damping) * even_share + damping * F.sum("share")).alias("score"))
-        )
+        sent = scores.select(to_shards).join(agendas, agenda_key).select(to_groups)
+        pools = sent.groupBy("group").agg(received.alias("amount"))
+        scores = pools.join(rosters, "group").select(to_members).groupBy("member_no").agg(*new_scores)
     return members.join(scores.drop("shards"), "member_no").select("member", "groups", "score")
+
+
+def _adjacency_lists(memberships: DataFrame, members: DataFrame) -> list[DataFrame]:
+    """The ``agenda`` of groups of each shard of a member, and the ``roster`` of members of each group."""
+    links = lookup(memberships, members, ["member"])
+    shard = F.pmod(F.xxhash64("group"), F.col("shards")).alias("shard")
+    agendas = links.groupBy("member_no", shard, "groups").agg(F.collect_list("group").alias("agenda"))
+    rosters = links.groupBy("group").agg(F.collect_list(F.struct("member_no", "shards")).alias("roster"))
+    return side_by_side(members.sparkSession, partial(materialize, agendas), partial(materialize, rosters))

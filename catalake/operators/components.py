@@ -28,13 +28,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     renamings: list[DataFrame] = []
     edges, figures = materialize_measured(edges, edges=F.count("*"))
-    while figures["edges"] or not renamings:
+    while figures["edges"] > EDGES_PER_CHUNK:
         renamings.append(materialize(_new_names(edges, figures["edges"])))
         edges, figures = materialize_measured(_contract(edges, renamings[-1]), edges=F.count("*"))
 
-    # Undo the steps from the smallest graph backwards. A node that ran out of edges is renamed as if it
-    # had stayed in the graph alone, so that it cannot clash with a later name.
-    components, alone = renamings.pop(), F.col("component")
+    # What is left fits in one chunk, so its names are final. Undo the steps from there backwards. A node that
+    # ran out of edges is renamed as if it had stayed in the graph alone, so that it cannot clash with a later name.
+    components, alone = _new_names(edges, figures["edges"]), F.col("component")
     for names in reversed(renamings):
         alone = _hashed(alone)
         renamed = lookup(names, components.toDF("component", "final"), ["component"], "left")

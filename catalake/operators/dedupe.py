@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 Order = Sequence[Column | str]
 
@@ -20,7 +21,8 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, p
 
 def keep_best(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """One whole row per key: the first in ``order``, which should leave only copies tied."""
-    # Spark sorts by an eight-byte prefix of the first column and compares whole rows only on a tie. Ids
-    # that begin alike, such as addresses, always tie; their hashes hardly ever do.
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
-    return first_rows(hashed, ["_key_hash", *keys], order, 1, "_position").drop("_key_hash", "_position")
+    if isinstance(rows.schema[keys[0]].dataType, StringType):
+        # Spark sorts by an eight-byte prefix of the first column and compares whole rows only on a tie.
+        # Ids that begin alike, such as addresses, always tie; their hashes hardly ever do.
+        rows, keys = rows.withColumn("_key_hash", F.xxhash64(*keys)), ["_key_hash", *keys]
+    return first_rows(rows, keys, order, 1, "_position").drop("_key_hash", "_position")

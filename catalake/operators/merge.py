@@ -32,21 +32,24 @@ def upsert(
     arrivals = arrivals.select(*table.columns)
     replacing = set(replacing)
     competing_days = table.days() - replacing
-    if not competing_days:
-        table.replace_days(keep_best(arrivals, keys, order), replacing)
+    days = _affected_days(table, arrivals, keys, competing_days) if competing_days else set()
+    if not days & competing_days:
+        table.replace_days(keep_best(arrivals, keys, order), days | replacing)
         return
 
-    affected = arrivals.select(table.day_column)
-    if table.day_column not in keys:
-        rivals = table.read(competing_days).join(arrivals.select(*keys).distinct(), list(keys), "left_semi")
-        affected = affected.union(rivals.select(table.day_column))
-    days = distinct_days(affected, table.day_column)
-
     stored = table.read(days & competing_days)
     if keep_earliest:
         rows = stored.unionByName(keep_best(arrivals, keys, order))
         rows = rows.withColumn(keep_earliest, F.min(keep_earliest).over(Window.partitionBy(*keys)))
     else:
         rows = stored.unionByName(arrivals)
-    if days or replacing:
-        table.rewrite_days(keep_best(rows, keys, order), days | replacing)
+    table.rewrite_days(keep_best(rows, keys, order), days | replacing)
+
+
+def _affected_days(table: DailyTable, arrivals: DataFrame, keys: Sequence[str], stored_days: set[date]) -> set[date]:
+    """The days of the arrivals, and those of ``stored_days`` on which one of their keys is stored."""
+    affected = arrivals.select(table.day_column)
+    if table.day_column not in keys:
+        rivals = table.read(stored_days).join(arrivals.select(*keys).distinct(), list(keys), "left_semi")
+        affected = affected.union(rivals.select(table.day_column))
+    return distinct_days(affected, table.day_column)

@@ -21,7 +21,7 @@ SKIPPED = "skipped"
 
 
 class Rejected(Exception):
-    """Raised by a step whose data breaks a rule, as opposed to one that could not run."""
+    """Raised by a step that refuses its input for a known reason, as opposed to one that crashed."""
 
 
 class Skipped(Exception):

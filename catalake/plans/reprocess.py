@@ -10,6 +10,7 @@ from catalake.silver.jobs import LoadFigures, load_sources, rebuild
 from catalake.silver.listings import Listing
 from catalake.sources.lake import Lake
 from catalake.sources.schemas import SOURCES
+from catalake.sources.scratch import materialize
 
 # Records in files have no number of their own: the earlier file, then the earlier place, is first seen.
 _FILE_ORDER = ("file_id", "file_path", "record_pos")
@@ -24,7 +25,8 @@ def run_reprocess(spark: SparkSession, lake_dir: str) -> JobResult:
     lake = Lake(lake_dir)
 
     def refine(listing: Listing) -> LoadFigures:
-        records = (
+        # The load reads its records twice, and parsing them costs far more than storing them.
+        records = materialize(
             unpack_records(read_envelope_files(spark, lake.landed, listing.source), listing.source)
             .where(F.col("batch_date").isNotNull())
             .withColumn("record_id", F.lit(None).cast("bigint"))

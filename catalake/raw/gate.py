@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalake.functions.documents import is_blank
+from catalake.functions.documents import has_content
 from catalake.functions.lists import list_length, or_empty, text_list
 from catalake.functions.text import by_name
 from catalake.operators.calendar import every_day
 from catalake.operators.combine import stack
 from catalake.operators.partitioning import spread
-from catalake.raw.envelopes import ANY_RECORD, with_envelope
+from catalake.raw.envelopes import with_envelope
 from catalake.sources.schemas import SOURCES
 
 
@@ -53,23 +53,21 @@ def with_verdict(landed: DataFrame, rules: GateRules = GATE_RULES) -> DataFrame:
 
     ``verdict`` is the first that applies of 'invalid_json', 'too_few_records', 'missing_fields' and
     'ok'. Required keys are looked for in the first record, which reveals a changed format; records
-    without any content are counted but fail nothing.
+    without any content are counted but fail nothing. ``records`` holds the JSON text of each.
     """
 
     def setting(of_rule: Callable[[GateRule], object]) -> Column:
         choices = {source: of_rule(rule) for source, rule in rules.items()}
         return by_name(F.col("source"), choices, of_rule(OTHER_SOURCES_RULE))
 
-    def is_empty(record: Column) -> Column:
-        return F.coalesce(F.forall(F.map_values(record), is_blank), F.lit(True))
-
     valid, records = F.isnotnull("envelope"), F.col("envelope.records")
     required = setting(lambda rule: text_list(rule.required_keys))
-    lacking = F.array_except(required, or_empty(F.map_keys(F.get(records, 0))))
+    lacking = F.array_except(required, or_empty(F.json_object_keys(F.get(records, 0))))
     findings = {
         "record_count": list_length(records).cast("bigint"),
         "missing_fields": or_empty(F.when(list_length(records) > 0, lacking)),
-        "empty_records": list_length(F.filter(records, is_empty)).cast("bigint"),
+        "empty_records": list_length(F.filter(records, lambda record: ~has_content(record))).cast("bigint"),
+        "records": records,
     }
     verdict = (
         F.when(~valid, "invalid_json")
@@ -78,7 +76,7 @@ def with_verdict(landed: DataFrame, rules: GateRules = GATE_RULES) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        with_envelope(landed, ANY_RECORD)
+        with_envelope(landed)
         .withColumns({name: F.when(valid, finding) for name, finding in findings.items()})
         .withColumn("verdict", verdict)
         .drop("envelope")

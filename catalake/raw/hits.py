@@ -121,7 +121,7 @@ def first_records(hits: DataFrame, source: str) -> DataFrame:
     """
     dialect, item = DIALECTS[source], F.col("item")
     fields = {dialect.id_field: dialect.item_id(item), **dialect.computed(item)}
-    payload_keys = {**dialect.id_keys, **dialect.nested}
+    payload_keys, in_doubt = {**dialect.id_keys, **dialect.nested}, F.lit(False)
     for name, data_type in RECORD_FIELDS[source].items():
         key = dialect.renamed.get(name, name)
         payload_keys.setdefault(key, carrier_type(data_type))
@@ -129,13 +129,14 @@ def first_records(hits: DataFrame, source: str) -> DataFrame:
             fields[name] = item[key].try_cast(data_type)
         if name in dialect.defaults:
             default = F.lit(dialect.defaults[name]).cast(data_type)
-            fields[name] = F.when(F.array_contains("keys", key), fields[name]).otherwise(default)
+            fields[name] = F.when(~F.array_contains("keys", key), default).otherwise(fields[name])
+            in_doubt |= item[key].isNull()
 
-    values, keys = F.from_json("payload", ddl(payload_keys)), F.json_object_keys("payload")
+    # Telling an absent key from a null one takes another reading, which most payloads do not need.
     records = (
         spread(hits.where(F.col("source") == source))
-        .withColumnRenamed("hit_id", "record_id")
-        .select("*", F.inline(_if_valid(F.struct(values.alias("item"), keys.alias("keys")))))
+        .withColumn("item", F.explode(_if_valid(F.from_json("payload", ddl(payload_keys)))))
+        .withColumns({"keys": F.when(in_doubt, F.json_object_keys("payload")), "record_id": F.col("hit_id")})
         .select("record_id", "batch_date", *(fields[name].alias(name) for name in RECORD_FIELDS[source]))
         .where(F.isnotnull(dialect.id_field))
     )

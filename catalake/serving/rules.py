@@ -37,9 +37,9 @@ def require_valid(rows: DataFrame, table: ServingTable) -> int:
     """Return the number of rows, or raise :class:`Rejected` if any of them breaks a rule of the table."""
     counts = _violation_counts(table)
     row_count, *violations = rows.agg(F.count("*"), *counts.values()).first()
-    broken = [f"{count} rows break {name} {kind}" for (name, kind), count in zip(counts, violations, strict=True) if count]
-    if broken:
-        raise Rejected(", ".join(broken))
+    if any(violations):
+        findings = zip(counts, violations, strict=True)
+        raise Rejected(", ".join(f"{count} rows break {name} {kind}" for (name, kind), count in findings if count))
     return row_count
 
 

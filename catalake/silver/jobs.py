@@ -1,9 +1,9 @@
 """Jobs that write the silver tables: loading days, rebuilding, backfilling and merging."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +38,8 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("silver_ingested_at", F.current_timestamp())
 
 
-def load_days(records: DataFrame, listing: Listing, silver_dir: str, days: Iterable[date] = ()) -> LoadFigures:
-    """Replace the days found in ``records``, and any further ``days``, by the silver rows of ``records``.
+def load_days(records: DataFrame, listing: Listing, silver_dir: str, days: Collection[date] = ()) -> LoadFigures:
+    """Replace days by the silver rows of ``records``: those found in them, or ``days``, which cover them.
 
     Where a key spans days, as a paper's does, the new rows also compete with those stored on other
     days, so that no key is stored twice.
@@ -50,7 +50,7 @@ def load_days(records: DataFrame, listing: Listing, silver_dir: str, days: Itera
         rows = stamped(listing.build(records))
         table.recover()
         stored_days = table.days()
-        replaced = distinct_days(records).union(days) if stored_days else set()
+        replaced = distinct_days(records) if stored_days and not days else set(days)
         if listing.is_snapshot or stored_days <= replaced:
             return table.replace_days(rows, replaced).rows
         upsert(table, rows, listing.key, listing.precedence(), replacing=replaced)
@@ -71,9 +71,8 @@ def backfill(records: DataFrame, listing: Listing, silver_dir: str, start: date,
     """Rebuild the days from ``start`` to ``end``, inclusive, from all their records, late ones too."""
     if start > end:
         raise ValueError(f"The range from {start} to {end} holds no day.")
-    stored_days = listing.table(records.sparkSession, silver_dir).days()
-    in_range = records.where(F.col("batch_date").between(start, end))
-    return load_days(in_range, listing, silver_dir, {day for day in stored_days if start <= day <= end})
+    days = [start + timedelta(days=offset) for offset in range((end - start).days + 1)]
+    return load_days(records.where(F.col("batch_date").between(start, end)), listing, silver_dir, days)
 
 
 def merge_records(records: DataFrame, listing: Listing, silver_dir: str) -> None:

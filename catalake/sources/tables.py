@@ -4,7 +4,7 @@ Both kinds use dynamic partition overwrite, in which Spark writes the new files
 in only when every task has succeeded. A table has one writer at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from catalake.sources import files
 from catalake.sources.schemas import Columns, ddl
 
+# Each task writes a file per day. For more days than this, the rows are first shuffled by day.
+FEW_DAYS = 3
+
 
 class Written(NamedTuple):
     """How many rows a write stored, and on which days."""
@@ -28,6 +31,14 @@ def distinct_days(rows: DataFrame, column: str = "batch_date") -> set[date]:
     return set(rows.agg(F.collect_set(column)).first()[0])
 
 
+def arranged_for_writing(rows: DataFrame, days: Collection[date], *partitions: str) -> DataFrame:
+    """Keep a write from making many small files. ``days`` are those that the rows fall on, if known.
+
+    Rebalancing merges small partitions and splits large ones. The usual load of one day needs none.
+    """
+    return rows if 0 < len(days) <= FEW_DAYS else rows.hint("rebalance", *partitions)
+
+
 @dataclass(frozen=True)
 class DailyTable:
     """A table with one partition folder per day."""
@@ -69,15 +80,10 @@ class DailyTable:
 
     def overwrite(self, rows: DataFrame) -> Written:
         """Replace the whole table, including days that ``rows`` lacks."""
-        return self._write(rows, "overwrite", "static")
-
-    def append(self, rows: DataFrame) -> Written:
-        """Add rows to their days."""
-        self.recover()
-        return self._write(rows, "append", "static")
+        return self._write(rows, "static")
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> Written:
-        """Replace the days found in ``rows``, and empty those of ``days`` that get no row."""
+        """Replace the days found in ``rows``. If the ``days`` are named, those that get no row are emptied."""
         self.recover()
         return self._replace(rows, days)
 
@@ -111,22 +117,21 @@ class DailyTable:
         return f"{self._staging_path}/pending.json"
 
     def _replace(self, rows: DataFrame, days: Iterable[date]) -> Written:
-        written = self._write(rows, "overwrite", "dynamic")
-        for day in set(days) - written.days:
-            if files.exists(self.spark, self.day_path(day)):
-                no_rows = self.read([]).drop(self.day_column)
-                no_rows.write.format(self.file_format).mode("overwrite").save(self.day_path(day))
+        days = set(days)
+        written = self._write(rows, "dynamic", days)
+        unwritten = days - written.days
+        for day in unwritten and unwritten & self.days():
+            no_rows = self.read([]).drop(self.day_column)
+            no_rows.write.format(self.file_format).mode("overwrite").save(self.day_path(day))
         return written
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> Written:
-        # Rebalancing merges small days and splits large ones, so files come out evenly sized.
+    def _write(self, rows: DataFrame, overwrite_mode: str, days: Collection[date] = ()) -> Written:
         observation = Observation()
         (
-            rows.select(*self.columns)
-            .hint("rebalance", self.day_column)
+            arranged_for_writing(rows.select(*self.columns), days, self.day_column)
             .observe(observation, F.count("*").alias("rows"), F.collect_set(self.day_column).alias("days"))
             .write.format(self.file_format)
-            .mode(mode)
+            .mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
             .partitionBy(self.day_column)
             .save(self.path)

@@ -8,69 +8,59 @@ from pyspark.sql.streaming import StreamingQuery
 
 from catalake.operators.partitioning import spread
 from catalake.raw.gate import GATE_RULES, OK, VERDICT_COLUMNS, GateRules, with_verdict
-from catalake.sources import files
-from catalake.sources.schemas import Columns, ddl
 from catalake.sources.tables import distinct_days
 from catalake.streaming import runner
+from catalake.streaming.ledger import Ledger
 
-_LEDGER_COLUMNS = {**VERDICT_COLUMNS, "batch_id": "bigint"}
 _RECORD_COLUMNS = {
     "file_id": "bigint",
     "record_pos": "int",
     "record": "string",
     "source": "string",
     "batch_date": "date",
-    "batch_id": "bigint",
 }
 
 
 @dataclass(frozen=True)
 class FileGate:
-    """A gate with its two tables and its stream's checkpoint, all in ``output_dir``.
-
-    Each micro-batch owns the partitions that carry its id, so a replay overwrites its own output.
-    """
+    """A gate with its two tables and its stream's checkpoint, all in ``output_dir``."""
 
     spark: SparkSession
     output_dir: str
     rules: GateRules = field(default_factory=lambda: GATE_RULES)
 
+    @property
+    def verdicts(self) -> Ledger:
+        """Every file seen so far, accepted or rejected, with its verdict."""
+        return Ledger(self.spark, f"{self.output_dir}/verdicts", VERDICT_COLUMNS)
+
+    @property
+    def records(self) -> Ledger:
+        """The records of all accepted files, each as its JSON text, by day and source."""
+        return Ledger(self.spark, f"{self.output_dir}/records", _RECORD_COLUMNS, ("batch_date", "source"))
+
     def start(self, landed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Gate a stream of delivered files."""
         return runner.start(landed, self.apply_batch, f"{self.output_dir}/checkpoint", every)
 
     def apply_batch(self, landed: DataFrame, batch_id: int) -> None:
         """Judge the files that no earlier micro-batch has seen, and store verdicts and good records."""
-        on_same_days = F.col("batch_date").isin(distinct_days(landed))
-        seen = self.verdicts().where(on_same_days & (F.col("batch_id") < batch_id))
-        unseen = spread(landed).join(seen.select("file_id"), "file_id", "left_anti")
-        texts = F.from_json("body", "records array<string>").getField("records")
-        judged = (
-            with_verdict(unseen, self.rules)
-            .select(*VERDICT_COLUMNS, F.when(F.col("verdict") == OK, texts).alias("records"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .persist()
-        )
+        days = distinct_days(landed)
+        unseen = spread(landed).join(self.verdicts.read(days, before=batch_id), "file_id", "left_anti")
+        judged = with_verdict(unseen, self.rules).select(*VERDICT_COLUMNS, "records").persist()
         try:
-            records = judged.select("*", F.posexplode("records").alias("record_pos", "record"))
-            self._write(records, "records", _RECORD_COLUMNS, "source", "batch_date")
-            self._write(judged, "verdicts", _LEDGER_COLUMNS, "batch_date")
+            accepted = judged.where(F.col("verdict") == OK)
+            records = accepted.select("*", F.posexplode("records").alias("record_pos", "record"))
+            self.records.add(records, days, batch_id)
+            self.verdicts.add(judged, days, batch_id)
         finally:
             judged.unpersist()
 
-    def verdicts(self) -> DataFrame:
-        """Every file seen so far, accepted or rejected, with its verdict."""
-        return self._read("verdicts", _LEDGER_COLUMNS)
-
-    def records(self) -> DataFrame:
-        """The records of all accepted files, each as its JSON text."""
-        return self._read("records", _RECORD_COLUMNS)
-
     def totals(self) -> DataFrame:
         """Accepted and rejected files and accepted records, per source and day."""
         accepted = F.col("verdict") == OK
         return (
-            self.verdicts()
+            self.verdicts.read()
             .groupBy("source", "batch_date")
             .agg(
                 F.count_if(accepted).alias("accepted_files"),
@@ -78,17 +68,3 @@ class FileGate:
                 F.sum(F.when(accepted, F.col("record_count")).otherwise(0)).alias("accepted_records"),
             )
         )
-
-    def _read(self, name: str, columns: Columns) -> DataFrame:
-        path = f"{self.output_dir}/{name}"
-        return self.spark.read.schema(ddl(columns)).parquet(*([path] if files.exists(self.spark, path) else []))
-
-    def _write(self, rows: DataFrame, name: str, columns: Columns, *partitions: str) -> None:
-        (
-            rows.select(*columns)
-            .hint("rebalance", *partitions)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions, "batch_id")
-            .parquet(f"{self.output_dir}/{name}")
-        )

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from catalake.functions.times import utc_date, utc_hour
 from catalake.operators.combine import stack
-from catalake.sources.tables import DailyTable
+from catalake.sources.tables import SnapshotTable, distinct_days
 from catalake.streaming import runner
+from catalake.streaming.ledger import Ledger
 
 _ARRIVAL_COLUMNS = {
     "source": "string",
@@ -19,7 +20,7 @@ _ARRIVAL_COLUMNS = {
     "window_start": "timestamp",
     "landing_date": "date",
 }
-HOURLY_COLUMNS = {
+_HOURLY_COLUMNS = {
     "source": "string",
     "window_start": "timestamp",
     "record_count": "bigint",
@@ -31,7 +32,7 @@ HOURLY_COLUMNS = {
 
 @dataclass(frozen=True)
 class LandingVolume:
-    """The hourly figures, and the log of arrivals that they are counted from.
+    """The hourly figures, and the ledger of arrivals that they are counted from.
 
     All copies of a record share its landing time. So copies need only be looked for within one landing
     day, and a micro-batch recounts just the days that it adds to.
@@ -41,30 +42,33 @@ class LandingVolume:
     output_dir: str
 
     @property
-    def arrivals(self) -> DailyTable:
-        """One narrow row per delivery, by landing day. A replay appends copies, which count once."""
-        return DailyTable(self.spark, f"{self.output_dir}/arrivals", _ARRIVAL_COLUMNS, "landing_date")
+    def arrivals(self) -> Ledger:
+        """One narrow row per record, by landing day."""
+        return Ledger(self.spark, f"{self.output_dir}/arrivals", _ARRIVAL_COLUMNS, ("landing_date",))
 
     @property
-    def table(self) -> DailyTable:
-        """The stored hourly figures, by landing day."""
-        columns = {**HOURLY_COLUMNS, "landing_date": "date"}
-        return DailyTable(self.spark, f"{self.output_dir}/hourly", columns, "landing_date")
+    def table(self) -> SnapshotTable:
+        """The stored hourly figures."""
+        return SnapshotTable(self.spark, f"{self.output_dir}/hourly", _HOURLY_COLUMNS)
 
     def start(self, records: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
         """Follow the record streams of several sources."""
         self.table.create()
-        arrivals = stack(as_arrivals(stream, source) for source, stream in records.items())
-        return runner.start(arrivals, lambda batch, _: self.apply_batch(batch), f"{self.output_dir}/checkpoint", every)
+        arrivals = stack(_as_arrivals(stream, source) for source, stream in records.items())
+        return runner.start(arrivals, self.apply_batch, f"{self.output_dir}/checkpoint", every)
 
-    def apply_batch(self, arrivals: DataFrame) -> None:
-        """Log a portion of arrivals and recount the landing days that it touches."""
-        days = self.arrivals.append(arrivals.distinct()).days
-        delay = F.datediff("landing_date", "batch_date")
-        self.table.replace_days(
-            self.arrivals.read(days)
-            .distinct()
-            .groupBy("landing_date", "source", "window_start")
+    def apply_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Note the records that are new, and recount the landing days that the micro-batch touches."""
+        days = distinct_days(arrivals, "landing_date")
+        known = self.arrivals.read(days, before=batch_id)
+        identity = ["source", "record_id"]
+        self.arrivals.add(arrivals.dropDuplicates(identity).join(known, identity, "left_anti"), days, batch_id)
+
+        # A stop in the very middle of its replacement leaves the table empty; then all days are counted anew.
+        counted, delay = self.table.read(), F.datediff("landing_date", "batch_date")
+        recounted = (
+            self.arrivals.read(days if counted.inputFiles() else None)
+            .groupBy("source", "window_start")
             .agg(
                 F.count("*").alias("record_count"),
                 F.count_if(delay > 0).alias("late_records"),
@@ -72,10 +76,11 @@ class LandingVolume:
                 F.max("batch_date").alias("newest_batch"),
             )
         )
+        other_days = counted.where(~utc_date(F.col("window_start")).isin(days))
+        self.table.overwrite(stack([recounted, other_days]))
 
 
-def as_arrivals(records: DataFrame, source: str) -> DataFrame:
-    """When each record of a source landed, and for which batch."""
+def _as_arrivals(records: DataFrame, source: str) -> DataFrame:
     return records.select(
         F.lit(source).alias("source"),
         "record_id",

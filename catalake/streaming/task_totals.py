@@ -20,7 +20,12 @@ _MODEL_COLUMNS = {
     "likes": "bigint",
     "is_high_quality": "boolean",
 }
-_TOTAL_COLUMNS = {"pipeline_tag": "string", "model_count": "bigint", "total_downloads": "bigint", "total_likes": "bigint"}
+_TOTAL_COLUMNS = {
+    "pipeline_tag": "string",
+    "model_count": "bigint",
+    "total_downloads": "bigint",
+    "total_likes": "bigint",
+}
 
 
 @dataclass(frozen=True)

@@ -49,6 +49,14 @@ def test_exit_status_tells_whether_a_step_failed(inputs, tmp_path, caplog):
     assert "models on 2025-03-01 failed: no usable hits" in caplog.text
 
 
+def test_mistakes_are_named(tmp_path, caplog, capsys):
+    assert run("daily", "--input", tmp_path, "--lake", tmp_path) == 1
+    assert "daily could not start: [PATH_NOT_FOUND]" in caplog.text
+    with pytest.raises(SystemExit):
+        run("gold", "--lake", tmp_path, "--batch", "yesterday")
+    assert "'yesterday' is not a date" in capsys.readouterr().err
+
+
 def test_layers_can_be_built_one_by_one(inputs, tmp_path, capsys):
     assert run("silver", "--input", inputs, "--lake", tmp_path) == 0
     assert run("backfill", "--input", inputs, "--lake", tmp_path, "--start", day(1), "--end", day(1)) == 0

@@ -101,10 +101,14 @@ def test_only_one_complete_object_is_a_json_object(check):
     check(documents.is_json_object, "string", cases)
 
 
-def test_json_types_and_blank_values(check):
+def test_json_types(check):
     types = {"null": "null", "true": "boolean", "1.5": "number", '"12"': "string", "[1]": "array", '{"a":1}': "object"}
     check(lambda value: documents.json_type(F.parse_json(value)), "string", list(types.items()))
-    blank = ["null", "0", "0.00", "0e5", "false", '""', "[ ]", "{ }"]
-    filled = ["1", "true", '"0"', '"false"', '" "', "[null]", '{"a": null}']
-    cases = [(value, value in blank) for value in blank + filled]
-    check(lambda value: documents.is_blank(F.parse_json(value)), "string", cases)
+
+
+def test_object_has_content_only_through_a_value_that_is_not_blank(check):
+    blank = ["null", "0", "0.00", "-0.0", "0e5", "false", '""', "[ ]", "{ }"]
+    filled = ["1", "0.01", "true", '"0"', '"false"', '" "', '"\\"\\""', "[null]", "[[]]", '{"a": null}']
+    cases = [(f'{{"a\\": 1": null,\n "b" : {value} }}', value in filled) for value in blank + filled]
+    many_keys = "{" + ",".join(f'"{number}": 0' for number in range(20_000)) + "}"
+    check(documents.has_content, "string", [*cases, (many_keys, False), ("{}", False), ("[1]", False), (None, False)])

@@ -130,4 +130,5 @@ def test_kpi_history_gains_and_replaces_days(spark, silver_dir, tmp_path):
     assert rows_of(history.read(), "batch_date", "total_stars", "total_models") == [(day(2), 20, 0)]
     for batch in (day(1), "all"):
         jobs.run_kpi_history(spark, silver_dir, str(tmp_path), batch).raise_on_failure()
-        assert rows_of(history.read(), "batch_date", "total_stars", "total_models") == [(day(1), 10, 1), (day(2), 20, 0)]
+        days = rows_of(history.read(), "batch_date", "total_stars", "total_models")
+        assert days == [(day(1), 10, 1), (day(2), 20, 0)]

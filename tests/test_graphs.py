@@ -54,8 +54,8 @@ def test_components_of_a_long_path_a_star_and_strays(spark, settings, monkeypatc
     edges += [(random.randrange(2000, 2100), random.randrange(2000, 2100)) for _ in range(45)]
     random.shuffle(edges)
 
-    found = defaultdict(list)
-    for node, component in components.connected_components(frame(spark, {"a": "bigint", "b": "bigint"}, edges)).collect():
+    graph, found = frame(spark, {"a": "bigint", "b": "bigint"}, edges), defaultdict(list)
+    for node, component in components.connected_components(graph).collect():
         found[component].append(node)
     expected = {tuple(sorted(nodes)) for nodes in merged_sets(edges).values()}
     assert {tuple(sorted(nodes)) for nodes in found.values()} == expected
@@ -96,7 +96,8 @@ def test_roots_of_deep_chains_wide_families_and_loops(spark):
 
 def test_roots_when_no_node_is_without_a_parent(spark):
     links = frame(spark, {"node": "string", "parent": "string"}, [("a", "b"), ("b", "c"), ("c", "gone")])
-    assert rows_of(trace_roots(links), "node", "root", "depth") == [("a", "gone", 3), ("b", "gone", 2), ("c", "gone", 1)]
+    found = rows_of(trace_roots(links), "node", "root", "depth")
+    assert found == [("a", "gone", 3), ("b", "gone", 2), ("c", "gone", 1)]
 
 
 def test_frequent_pairs_include_those_of_very_long_sets(spark):

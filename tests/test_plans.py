@@ -1,7 +1,5 @@
 """Runs through several layers: gating, resuming, repeating and reprocessing."""
 
-import pytest
-
 from catalake.gold.jobs import read_gold
 from catalake.outcomes import FAILED, SUCCESS, Outcome
 from catalake.plans.daily import refine_new_landings, run_daily
@@ -45,7 +43,11 @@ def test_run_resumes_at_the_unfinished_stage_and_then_starts_afresh(spark, tmp_p
         calls.clear()
         return rows_of(run_stages(spark, list(map(stage, statuses)), str(tmp_path / "run.json"), resume).report)
 
-    assert attempt() == [("first", "table", SUCCESS, 1), ("second", "table", FAILED, 2), ("third", "table", "skipped", None)]
+    assert attempt() == [
+        ("first", "table", SUCCESS, 1),
+        ("second", "table", FAILED, 2),
+        ("third", "table", "skipped", None),
+    ]
     attempt(resume=False)
     assert calls == ["first", "second"]
     statuses["second"] = SUCCESS
@@ -107,5 +109,6 @@ def test_reprocessing_forgets_what_the_layers_held_and_leaves_the_files(spark, t
     for _ in range(2):
         run_reprocess(spark, lake.root).raise_on_failure()
         kpis = read_gold(spark, lake.gold, "executive_kpis")
-        assert rows_of(kpis, "batch_date", "top_repo_name", "total_models", "total_papers") == [(day(1), "first/seen", 2, 0)]
+        figures = rows_of(kpis, "batch_date", "top_repo_name", "total_models", "total_papers")
+        assert figures == [(day(1), "first/seen", 2, 0)]
     assert file_states(lake.landed) == landed

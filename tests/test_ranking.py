@@ -38,7 +38,8 @@ def window_limit(request, monkeypatch):
 def test_ladder_gives_dense_and_percent_ranks(scores):
     ladder = ranking.value_ladder(ranking.histogram(scores, "score"), "score")
     found = lookup(scores, ladder, ["score"]).select("name", "dense_rank", ranking.percent_rank())
-    expected = scores.select("name", F.dense_rank().over(highest_first()), F.percent_rank().over(Window.orderBy("score")))
+    lowest_first = Window.orderBy("score")
+    expected = scores.select("name", F.dense_rank().over(highest_first()), F.percent_rank().over(lowest_first))
     assert rows_of(found) == rows_of(expected)
 
 

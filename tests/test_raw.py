@@ -145,7 +145,8 @@ def test_envelopes_are_found_in_all_folders_and_damaged_ones_give_nothing(spark,
         },
     )
     records = envelopes.read_envelope_records(spark, folder, "repos")
-    assert rows_of(records, "file_id", "record_pos", "batch_date") == [(None, 0, day(2)), (7, 0, day(1)), (7, 1, day(1))]
+    origins = rows_of(records, "file_id", "record_pos", "batch_date")
+    assert origins == [(None, 0, day(2)), (7, 0, day(1)), (7, 1, day(1))]
 
 
 def test_bad_value_nulls_only_its_own_field(spark, tmp_path):

@@ -91,9 +91,9 @@ def test_gate_passes_on_good_records_once_and_notes_rejected_files(spark, tmp_pa
     for delivery in ([good], [good, bad]):
         stream_landed_files(spark, add_inputs(tmp_path / "inputs", landed_files=delivery), str(tmp_path))
     gate = FileGate(spark, str(tmp_path))
-    assert rows_of(gate.verdicts(), "file_id", "verdict") == [(1, "ok"), (2, "invalid_json")]
-    assert rows_of(gate.records(), "file_id", "record_pos") == [(1, position) for position in range(50)]
-    assert (tmp_path / "records" / "source=repos" / "batch_date=2025-03-01").is_dir()
+    assert rows_of(gate.verdicts.read(), "file_id", "verdict") == [(1, "ok"), (2, "invalid_json")]
+    assert rows_of(gate.records.read(), "file_id", "record_pos") == [(1, position) for position in range(50)]
+    assert (tmp_path / "records" / "batch_date=2025-03-01" / "source=repos").is_dir()
 
 
 def test_late_record_corrects_its_day_and_touches_no_other(spark, tmp_path):
@@ -107,7 +107,8 @@ def test_late_record_corrects_its_day_and_touches_no_other(spark, tmp_path):
 
 def test_model_takes_its_downloads_along_to_a_new_task_and_away_when_it_fades(spark, tmp_path):
     def after(record):
-        return rows_of(stream_task_totals(spark, add_inputs(tmp_path / "inputs", model_records=[record]), str(tmp_path)))
+        inputs = add_inputs(tmp_path / "inputs", model_records=[record])
+        return rows_of(stream_task_totals(spark, inputs, str(tmp_path)))
 
     assert after(model(1, model_id="m", batch_date=day(2))) == [("translation", 1, 500, 0)]
     assert after(model(2, model_id="m", batch_date=day(3), pipeline_tag="robotics")) == [("robotics", 1, 500, 0)]
