@@ -59,14 +59,15 @@ def download_growth(models: DataFrame) -> DataFrame:
 
 def daily_topic_trends(repos: DataFrame) -> DataFrame:
     """Each topic's uses and rank on each day, and the change in uses since the batch before."""
-    batches = high_quality(repos).select("batch_date").distinct()
-    calendar = batches.withColumn("prev_date", F.lag("batch_date").over(Window.orderBy("batch_date")))
     ranked = with_dense_rank(topic_uses(repos, ["batch_date"]), "repo_count", "topic_rank", by=["batch_date"])
+    batches = ranked.select("batch_date").distinct()
+    calendar = batches.withColumn("prev_date", F.lag("batch_date").over(Window.orderBy("batch_date")))
 
     history = Window.partitionBy("topic").orderBy("batch_date")
     was_used = F.lag("batch_date").over(history) == F.col("prev_date")
     uses_before = F.when(was_used, F.lag("repo_count").over(history)).when(F.col("prev_date").isNotNull(), 0)
-    return ranked.join(F.broadcast(calendar), "batch_date").select(
+    topics = ranked.where(F.isnotnull("topic"))
+    return topics.join(F.broadcast(calendar), "batch_date").select(
         "topic",
         "batch_date",
         "repo_count",

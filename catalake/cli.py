@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from catalake import commands
 from catalake.catalog import named_queries
 from catalake.outcomes import JobResult
+from catalake.serving.dashboard import PANELS
 from catalake.session import get_session
 from catalake.silver.listings import Batch
 
@@ -80,7 +81,13 @@ def _parser() -> argparse.ArgumentParser:
         "limit": ("--limit", {"type": int, "help": "length of a ranked list"}),
         "task": ("--task", {"help": "only models of this task"}),
     }
-    choices = {"stream_name": commands.STREAMS, "panel": commands.PANELS, "query_name": named_queries()}
+    one_of = {"metavar": "NAME", "help": "%(choices)s"}
+    positionals = {
+        "stream_name": {**one_of, "choices": commands.STREAMS},
+        "panel": {**one_of, "choices": PANELS},
+        "query_name": {**one_of, "choices": named_queries()},
+        "statement": {"help": "a Spark SQL statement"},
+    }
 
     parser = argparse.ArgumentParser(prog="catalake", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default, spark-submit decides")
@@ -89,8 +96,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, command in commands.COMMANDS.items():
         subparser = subparsers.add_parser(name, help=getdoc(command).splitlines()[0], description=getdoc(command))
         for parameter in signature(command).parameters:
-            if parameter in choices:
-                subparser.add_argument(parameter, choices=choices[parameter], metavar="NAME", help="%(choices)s")
+            if parameter in positionals:
+                subparser.add_argument(parameter, **positionals[parameter])
             elif parameter != "spark":
                 flag, settings = options[parameter]
                 subparser.add_argument(flag, dest=parameter, **settings)

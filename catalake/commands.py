@@ -1,6 +1,7 @@
 """What each command of the command line does: it points a job at the folders of a lake."""
 
 import os
+import re
 from datetime import date
 from inspect import getdoc, signature
 
@@ -13,6 +14,7 @@ from catalake.gold.jobs import run_gold, run_kpi_history
 from catalake.outcomes import JobResult, outcome_report, run_each
 from catalake.plans.daily import run_daily
 from catalake.plans.reprocess import run_reprocess
+from catalake.raw.envelopes import read_envelope_files
 from catalake.raw.jobs import check_deliveries, ingest_all_sources
 from catalake.serving import database
 from catalake.serving.dashboard import PANELS
@@ -29,6 +31,7 @@ from catalake.streaming.first_hits import FirstHits
 from catalake.streaming.landing_volume import LandingVolume
 from catalake.streaming.silver import follow_records
 from catalake.streaming.task_totals import TaskTotals
+from catalake.views import register_views
 
 STREAMS = ("file_gate", "first_hits", "task_totals", "landing_volume", *SOURCES)
 
@@ -58,6 +61,11 @@ def validate(spark: SparkSession, input_dir: str, day: date) -> JobResult:
     return check_deliveries(read_input(spark, input_dir, "landed_files"), day)
 
 
+def validate_files(spark: SparkSession, lake_dir: str, day: date) -> JobResult:
+    """Make the same check on the files in the lake's 'landed' folder."""
+    return check_deliveries(read_envelope_files(spark, Lake(lake_dir).landed), day)
+
+
 def silver(spark: SparkSession, input_dir: str, lake_dir: str) -> JobResult:
     """Clean and deduplicate the record tables into the silver tables."""
     return run_silver(spark, input_dir, Lake(lake_dir).silver)
@@ -135,6 +143,12 @@ def show(spark: SparkSession, panel: str, lake_dir: str, limit: int | None, task
     return read(fact_table(spark, Lake(lake_dir).serving, fact).read(), **given)
 
 
+def sql(spark: SparkSession, statement: str, lake_dir: str) -> DataFrame:
+    """Run Spark SQL over the lake, whose tables have names such as silver_repos, top_models and dim_models."""
+    register_views(spark, lake_dir, re.findall(r"\w+", statement.lower()))
+    return spark.sql(statement)
+
+
 def query(spark: SparkSession, query_name: str, input_dir: str, output_dir: str | None) -> DataFrame:
     """Run a named query straight on the input tables."""
     result = named_queries()[query_name](spark, input_dir)
@@ -176,6 +190,7 @@ COMMANDS = {
     "reprocess": reprocess,
     "ingest": ingest,
     "validate": validate,
+    "validate-files": validate_files,
     "silver": silver,
     "backfill": backfill,
     "gold": gold,
@@ -188,6 +203,7 @@ COMMANDS = {
     "publish": publish,
     "stream": stream,
     "show": show,
+    "sql": sql,
     "query": query,
     "queries": queries,
 }

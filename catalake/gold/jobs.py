@@ -16,6 +16,7 @@ from catalake.silver.listings import LISTINGS, Batch
 from catalake.sources.tables import SnapshotTable
 
 CREATED_AT = "gold_created_at"
+KPI_HISTORY = "daily_kpis"
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ def run_gold(spark: SparkSession, silver_dir: str, gold_dir: str, batch: Batch =
 
 def kpi_history(spark: SparkSession, gold_dir: str) -> SnapshotTable:
     """The stored headline figures, one row per day."""
-    return SnapshotTable(spark, f"{gold_dir}/daily_kpis", {"batch_date": "date", **kpis.FIGURE_TYPES})
+    return SnapshotTable(spark, f"{gold_dir}/{KPI_HISTORY}", {"batch_date": "date", **kpis.FIGURE_TYPES})
 
 
 def update_kpi_history(daily: DataFrame, gold_dir: str) -> int:
@@ -105,4 +106,4 @@ def run_kpi_history(spark: SparkSession, silver_dir: str, gold_dir: str, batch:
         silver = [listing.read(spark, silver_dir, day) for listing in listings]
         return update_kpi_history(kpis.daily_kpis(*silver), gold_dir)
 
-    return outcome_report(spark, run_each(spark, ["daily_kpis"], update))
+    return outcome_report(spark, run_each(spark, [KPI_HISTORY], update))

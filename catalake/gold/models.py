@@ -1,6 +1,6 @@
 """Gold tables about models. A model's task is its ``pipeline_tag``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalake.functions.numbers import percentage, rounded_ratio, truncated_ratio
@@ -18,12 +18,7 @@ def top_models(models: DataFrame, ranks_per_task: int = 5) -> DataFrame:
     """
     listings = high_quality(models)
     counts = histogram(listings, "pipeline_tag", "downloads")
-    task_leaders = top_of_ladder(counts, "downloads", ranks_per_task, by=["pipeline_tag"]).select(
-        "pipeline_tag", "downloads", F.col("dense_rank").alias("rank_in_category")
-    )
-    ladder = value_ladder(counts, "downloads")
-    leading_steps = materialize(lookup(task_leaders, ladder, ["downloads"]))
-    return lookup(listings, leading_steps, ["pipeline_tag", "downloads"]).select(
+    return _placed(listings, top_of_ladder(counts, "downloads", ranks_per_task, by=["pipeline_tag"])).select(
         "model_id",
         "author",
         "pipeline_tag",
@@ -33,25 +28,17 @@ def top_models(models: DataFrame, ranks_per_task: int = 5) -> DataFrame:
         "tags_count",
         "batch_date",
         "rank_in_category",
-        F.col("dense_rank").cast("int").alias("global_rank"),
-        _download_quartile(listings, leading_steps),
+        F.col("global_rank").cast("int"),
+        "download_quartile",
     )
 
 
 def download_quartiles(models: DataFrame) -> DataFrame:
     """The download quartile, global rank and rank within its task of every high-quality listing."""
-    listings = high_quality(models).select("model_id", "batch_date", "pipeline_tag", "downloads")
+    listings = high_quality(models)
     counts = histogram(listings, "pipeline_tag", "downloads")
-    ladder = materialize(value_ladder(counts, "downloads"))
-    task_ranks = value_ladder(counts, "downloads", by=["pipeline_tag"]).select(
-        "pipeline_tag", "downloads", F.col("dense_rank").alias("rank_in_category")
-    )
-    ranked = lookup(lookup(listings, ladder, ["downloads"]), task_ranks, ["pipeline_tag", "downloads"])
-    return ranked.select(
-        *listings.columns,
-        F.col("dense_rank").alias("global_rank"),
-        "rank_in_category",
-        _download_quartile(listings, ladder),
+    return _placed(listings, value_ladder(counts, "downloads", by=["pipeline_tag"])).select(
+        "model_id", "batch_date", "pipeline_tag", "downloads", "global_rank", "rank_in_category", "download_quartile"
     )
 
 
@@ -104,5 +91,13 @@ def download_totals(models: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _download_quartile(listings: DataFrame, ladder: DataFrame) -> Column:
-    return ntile(listings, ladder, "downloads", ["model_id", "batch_date"], 4).alias("download_quartile")
+def _placed(listings: DataFrame, task_ladder: DataFrame) -> DataFrame:
+    """The listings that stand on a step of ``task_ladder``, with both ranks and their quartile.
+
+    The two ladders are joined with each other first, so that the listings take part in one join only.
+    """
+    task_ranks = task_ladder.select("pipeline_tag", "downloads", F.col("dense_rank").alias("rank_in_category"))
+    steps = materialize(lookup(task_ranks, value_ladder(histogram(listings, "downloads"), "downloads"), ["downloads"]))
+    quartile = ntile(listings, steps, "downloads", ["model_id", "batch_date"], 4)
+    placed = lookup(listings, steps, ["pipeline_tag", "downloads"])
+    return placed.withColumns({"global_rank": F.col("dense_rank"), "download_quartile": quartile})

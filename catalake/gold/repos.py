@@ -98,20 +98,25 @@ def language_stats(repos: DataFrame) -> DataFrame:
 
 
 def topic_uses(repos: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How often each meaningful topic is used on high-quality listings, and the stars of those uses."""
+    """How often each meaningful topic is used on high-quality listings, and the stars of those uses.
+
+    Everything else falls under a null topic without uses, so that every group of ``by`` has a row.
+    """
+    topic = F.col("topic")
     return (
         high_quality(repos)
-        .select(*by, "stars", F.explode("topics").alias("topic"))
-        .where(is_meaningful_topic(F.col("topic")))
+        .select(*by, "stars", F.explode_outer("topics").alias("topic"))
+        .withColumn("topic", F.when(is_meaningful_topic(topic), topic))
         .groupBy("topic", *by)
-        .agg(F.count("*").alias("repo_count"), F.sum("stars").alias("total_stars"))
+        .agg(F.count("topic").alias("repo_count"), F.sum("stars").alias("total_stars"))
     )
 
 
 def topic_trends(repos: DataFrame) -> DataFrame:
     """All topics, ranked by their number of uses."""
     mean_stars = truncated_ratio(F.col("total_stars"), F.col("repo_count"))
-    return with_dense_rank(topic_uses(repos).withColumn("avg_stars_per_repo", mean_stars), "repo_count", "topic_rank")
+    topics = topic_uses(repos).where(F.isnotnull("topic")).withColumn("avg_stars_per_repo", mean_stars)
+    return with_dense_rank(topics, "repo_count", "topic_rank")
 
 
 def org_leaderboard(repos: DataFrame, limit: int = 20) -> DataFrame:

@@ -24,7 +24,7 @@ def histogram(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def value_ladder(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Where each distinct whole number of a histogram stands within its group, highest first.
+    """Where each whole number in the histogram of ``by`` and ``value`` stands in its group, highest first.
 
     Gives ``ties``, ``dense_rank``, ``rows_above`` and the group's ``total_rows``. Null ranks last.
 
@@ -34,7 +34,7 @@ def value_ladder(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataF
     """
     number = F.col(value).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    steps = counts.groupBy(*by, value).agg(F.sum("ties").alias("ties")).withColumn("_band", band)
+    steps = counts.withColumn("_band", band)
 
     bands = Window.partitionBy(*by).orderBy(F.desc("_band"))
     offsets = (

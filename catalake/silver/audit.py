@@ -134,7 +134,7 @@ def _funnel_steps(records: DataFrame, listing: Listing) -> DataFrame:
 
 def _losses(records: DataFrame, listing: Listing) -> DataFrame:
     """The raw rows that lack a key, and those that share one, with the record that wins it."""
-    usable = listing.clean(records)
+    usable = listing.contenders(records)
     contested = (
         first_rows(usable, listing.key, listing.precedence(), 2, "place")
         .groupBy(*listing.key)

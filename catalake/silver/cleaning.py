@@ -1,5 +1,8 @@
 """Row-by-row cleaning of each source. Nothing here shuffles or drops a row.
 
+Cleaning has two halves. ``prepare_*`` does just enough to tell which of several records is the best;
+``finish_*`` does the rest, which costs more, widens the rows, and is needed only for those that are kept.
+
 Weak listings are flagged, not removed: ``is_high_quality`` decides what the gold tables count, while
 dimensions and histories still see everything. The flag is never null.
 """
@@ -35,10 +38,15 @@ FEW_DOWNLOADS = 100
 SHORT_TITLE = 10
 
 
-def clean_repos(records: DataFrame) -> DataFrame:
-    """Fill gaps, unify spellings and parse times. High quality: a known language and a star."""
+def prepare_repos(records: DataFrame) -> DataFrame:
+    """Fill gaps."""
+    return records.fillna(REPO_DEFAULTS)
+
+
+def finish_repos(prepared: DataFrame) -> DataFrame:
+    """Unify spellings and parse times. High quality: a known language and a star."""
     language = normalize_name(F.col("language"))
-    return records.fillna(REPO_DEFAULTS).withColumns(
+    return prepared.withColumns(
         {
             "name": F.trim("name"),
             "full_name": F.trim("full_name"),
@@ -53,10 +61,15 @@ def clean_repos(records: DataFrame) -> DataFrame:
     )
 
 
-def clean_models(records: DataFrame) -> DataFrame:
-    """Fill gaps, unify spellings and tidy the tags. High quality: a task and enough downloads."""
+def prepare_models(records: DataFrame) -> DataFrame:
+    """Fill gaps."""
+    return records.fillna(MODEL_DEFAULTS)
+
+
+def finish_models(prepared: DataFrame) -> DataFrame:
+    """Unify spellings, parse times and tidy the tags. High quality: a task and enough downloads."""
     tags = F.array_distinct(or_empty(F.col("tags")))
-    tidied = records.fillna(MODEL_DEFAULTS).withColumns(
+    tidied = prepared.withColumns(
         {
             "author": normalize_name(F.col("author")),
             "model_name": F.trim("model_name"),
@@ -71,18 +84,22 @@ def clean_models(records: DataFrame) -> DataFrame:
     return tidied.withColumn("tags_count", F.array_size("clean_tags"))
 
 
-def clean_papers(records: DataFrame) -> DataFrame:
+def prepare_papers(records: DataFrame) -> DataFrame:
+    """Fill gaps and parse the time of the version."""
+    return records.fillna(PAPER_DEFAULTS).withColumn("updated_ts", parse_instant(F.col("updated")))
+
+
+def finish_papers(prepared: DataFrame) -> DataFrame:
     """Strip markup from titles and derive dates and author figures.
 
     High quality: a real title, a readable publication time and an author.
     """
-    parsed = records.fillna(PAPER_DEFAULTS).withColumns(
+    parsed = prepared.withColumns(
         {
             "title": strip_latex(F.col("title")),
             "primary_category": F.upper(F.trim("primary_category")),
             "categories": F.array_distinct(or_empty(F.col("categories"))),
             "published_ts": parse_instant(F.col("published")),
-            "updated_ts": parse_instant(F.col("updated")),
             "author_count": list_length(F.col("authors")),
             "authors_str": F.array_join(or_empty(F.col("authors")), ", "),
         }

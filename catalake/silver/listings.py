@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalake.operators.dedupe import Order, keep_best
-from catalake.silver.cleaning import clean_models, clean_papers, clean_repos
+from catalake.silver import cleaning
 from catalake.sources.inputs import read_records
 from catalake.sources.schemas import Columns
 from catalake.sources.scratch import materialize
@@ -36,7 +36,8 @@ class Listing:
     key: tuple[str, ...]
     required: tuple[str, ...]
     preferred: str
-    cleaner: Callable[[DataFrame], DataFrame]
+    prepare: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
     columns: Columns
 
     @property
@@ -61,22 +62,29 @@ class Listing:
         """The order in which all listings of one item compete to be its current one."""
         return [F.desc("batch_date"), *self.precedence()]
 
+    def contenders(self, records: DataFrame) -> DataFrame:
+        """The usable records, cleaned just enough to compete."""
+        return self.prepare(records.where(self.has_required()))
+
     def clean(self, records: DataFrame) -> DataFrame:
-        """The usable records, cleaned but not yet deduplicated."""
-        return self.cleaner(records.where(self.has_required()))
+        """The usable records, fully cleaned but not yet deduplicated."""
+        return self.finish(self.contenders(records))
 
     def build(self, records: DataFrame, first_seen: Sequence[str] = BY_RECORD_ID) -> DataFrame:
         """The silver rows of ``records``; ``first_seen`` names the columns that give their arrival order."""
-        winners = keep_best(self.clean(records), self.key, self.precedence(first_seen))
-        return winners.select(*self.columns, "record_id")
+        winners = keep_best(self.contenders(records), self.key, self.precedence(first_seen))
+        return self.finish(winners).select(*self.columns, "record_id")
 
     def current(self, listings: DataFrame) -> DataFrame:
-        """Each item's newest listing, from silver rows or, in the same single shuffle, cleaned records."""
+        """Each item's newest listing, from silver rows or, in the same single shuffle, from contenders."""
         return keep_best(listings, [self.item_id], self.recency())
 
     def from_inputs(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The silver rows of a folder's record table, unstored: only the columns in use are computed."""
-        return self.build(read_records(spark, data_dir, self.source))
+        """The silver rows of a folder's record table, unstored: only the columns in use are computed.
+
+        Here cleaning comes first, so that a count or a flag is shuffled and not the text that it derives from.
+        """
+        return keep_best(self.clean(read_records(spark, data_dir, self.source)), self.key, self.precedence())
 
     def shared_from_inputs(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
         """The key, flag and ``columns`` of those rows in a scratch table, for work that reads them repeatedly."""
@@ -84,7 +92,7 @@ class Listing:
 
     def current_from_inputs(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Each item's newest listing in a folder's record table."""
-        return self.current(self.clean(read_records(spark, data_dir, self.source)))
+        return self.finish(self.current(self.contenders(read_records(spark, data_dir, self.source))))
 
     def table(self, spark: SparkSession, silver_dir: str) -> DailyTable:
         """The stored silver table."""
@@ -108,7 +116,8 @@ REPOS = Listing(
     key=("repo_id", "batch_date"),
     required=("repo_id", "full_name"),
     preferred="stars",
-    cleaner=clean_repos,
+    prepare=cleaning.prepare_repos,
+    finish=cleaning.finish_repos,
     columns={
         "batch_date": "date",
         "repo_id": "bigint",
@@ -138,7 +147,8 @@ MODELS = Listing(
     key=("model_id", "batch_date"),
     required=("model_id",),
     preferred="downloads",
-    cleaner=clean_models,
+    prepare=cleaning.prepare_models,
+    finish=cleaning.finish_models,
     columns={
         "batch_date": "date",
         "model_id": "string",
@@ -165,7 +175,8 @@ PAPERS = Listing(
     key=("paper_id",),
     required=("paper_id", "title"),
     preferred="updated_ts",
-    cleaner=clean_papers,
+    prepare=cleaning.prepare_papers,
+    finish=cleaning.finish_papers,
     columns={
         "batch_date": "date",
         "paper_id": "string",

@@ -7,7 +7,7 @@ from catalake.cli import main
 from catalake.commands import STREAMS
 from catalake.serving.dashboard import PANELS
 from catalake.sources.schemas import SOURCES
-from tests.samples import add_inputs, day, envelope, good_hits, landed_file, model, paper, repo
+from tests.samples import add_inputs, day, envelope, good_hits, landed_file, model, paper, repo, write_files
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -92,6 +92,23 @@ def test_every_stream_works_off_its_input(inputs, tmp_path, stream):
     assert any(tmp_path.rglob("*.parquet"))
 
 
+def test_sql_sees_every_layer(lake, capsys):
+    tables = ("raw_repos", "SILVER_models", "top_repos", "fact_executive_kpis", "dim_models")
+    statement = f"SELECT array({', '.join(f'(SELECT count(*) FROM {table})' for table in tables)})"
+    assert run("sql", statement, "--lake", lake) == 0
+    assert "[51, 50, 51, 1, 0]" in capsys.readouterr().out
+
+
+def test_files_in_folders_are_gated_by_collector(tmp_path, caplog):
+    texts = {f"c1/raw/{source}/{source}_{day(n)}.json": envelope(source, 50) for source in SOURCES for n in (1, 2)}
+    write_files(tmp_path / "landed", texts)
+    assert run("validate-files", "--lake", tmp_path, "--date", day(2)) == 0
+    write_files(tmp_path / "landed", {f"c2/raw/repos/repos_{day(2)}.json": envelope("repos", 50)})
+    assert run("validate-files", "--lake", tmp_path, "--date", day(2)) == 1
+    assert "models failed: 1 of 2 collectors" in caplog.text
+    assert "repos failed" not in caplog.text
+
+
 def test_query_result_can_be_stored(spark, inputs, tmp_path):
     assert run("query", "fork_counts", "--input", inputs, "--output", tmp_path / "result") == 0
     assert tuple(spark.read.parquet(str(tmp_path / "result")).first()) == (2, 1, 1)
