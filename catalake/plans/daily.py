@@ -14,6 +14,7 @@ from catalake.silver.listings import LISTINGS, Listing
 from catalake.sources import files
 from catalake.sources.lake import Lake
 from catalake.sources.schemas import SOURCES
+from catalake.sources.tables import DailyTable
 
 # Lies in a silver table's folder, and says which landing of each raw day the table was built from.
 _LANDINGS_NOTE = "_landings.json"
@@ -50,14 +51,17 @@ def refine_new_landings(spark: SparkSession, lake: Lake, listing: Listing) -> in
     loaded = files.read_note(spark, note_path)
     landed = {str(day): read_manifest(spark, lake.raw, listing.source, day) for day in raw.days()}
 
-    due = {day for day, manifest in landed.items() if not manifest or loaded.get(day) != manifest}
-    if not listing.is_snapshot and due & loaded.keys():
-        # A day that landed again may have lost a record which had beaten one of any other day.
-        due = set(landed)
+    due = {date.fromisoformat(day) for day, manifest in landed.items() if not manifest or loaded.get(day) != manifest}
     if due:
-        days = set(map(date.fromisoformat, due))
-        figures = load_days(raw.read(days), listing, lake.silver, days)
+        if not listing.is_snapshot and _winner_was_withdrawn(raw, silver, due & silver.days()):
+            due = raw.days()
+        figures = load_days(raw.read(due), listing, lake.silver, due)
         files.write_note(spark, note_path, landed)
-        if silver.days() <= days:
+        if silver.days() <= due:
             return figures.silver_count
     return silver.read(silver.days()).count()
+
+
+def _winner_was_withdrawn(raw: DailyTable, silver: DailyTable, days: set[date]) -> bool:
+    """Whether ``days`` landed again without a record that silver holds. Its rivals may lie on any day."""
+    return bool(days) and not silver.read(days).join(raw.read(days), ["record_id", "batch_date"], "left_anti").isEmpty()

@@ -19,18 +19,15 @@ _FILE_ORDER = ("file_id", "file_path", "record_pos")
 def run_reprocess(spark: SparkSession, lake_dir: str) -> JobResult:
     """Rewrite silver, gold and the facts from the envelopes in the lake's ``landed`` folder.
 
-    The files are only read, and not gated: every valid envelope with a readable batch date counts.
+    The files are only read, and not gated: every valid envelope counts, even one that names no day.
     A stopped run starts over, since the rules may have changed again in the meantime.
     """
     lake = Lake(lake_dir)
 
     def refine(listing: Listing) -> LoadFigures:
+        parsed = unpack_records(read_envelope_files(spark, lake.landed, listing.source), listing.source)
         # The load reads its records twice, and parsing them costs far more than storing them.
-        records = materialize(
-            unpack_records(read_envelope_files(spark, lake.landed, listing.source), listing.source)
-            .where(F.col("batch_date").isNotNull())
-            .withColumn("record_id", F.lit(None).cast("bigint"))
-        )
+        records = materialize(parsed.withColumn("record_id", F.lit(None).cast("bigint")))
         return rebuild(records, listing, lake.silver, first_seen=_FILE_ORDER)
 
     stages = [Stage("silver", SOURCES, lambda: load_sources(spark, refine).outcomes), *publishing_stages(spark, lake)]

@@ -7,6 +7,9 @@ an item on a day is kept.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +43,10 @@ class Dialect:
     defaults: Mapping[str, object]
     nested: Columns
 
+    def key_of(self, field: str) -> str:
+        """The payload key that a record field comes from."""
+        return self.renamed.get(field, field)
+
 
 def _repo_fields(item: Column) -> Mapping[str, Column]:
     owner = item["owner"]
@@ -120,24 +127,25 @@ def first_records(hits: DataFrame, source: str) -> DataFrame:
     The hit's id becomes the ``record_id``, which later breaks ties in favour of the first seen.
     """
     dialect, item = DIALECTS[source], F.col("item")
-    fields = {dialect.id_field: dialect.item_id(item), **dialect.computed(item)}
-    payload_keys, in_doubt = {**dialect.id_keys, **dialect.nested}, F.lit(False)
-    for name, data_type in RECORD_FIELDS[source].items():
-        key = dialect.renamed.get(name, name)
-        payload_keys.setdefault(key, carrier_type(data_type))
-        if name not in fields:
-            fields[name] = item[key].try_cast(data_type)
+    carried = {dialect.key_of(name): carrier_type(data_type) for name, data_type in RECORD_FIELDS[source].items()}
+    parsed = F.from_json("payload", ddl({**carried, **dialect.id_keys, **dialect.nested}))
+    # Telling an absent key from a null one takes another reading, which most payloads do not need.
+    in_doubt = reduce(or_, (item[dialect.key_of(name)].isNull() for name in dialect.defaults), F.lit(False))
+    computed = {dialect.id_field: dialect.item_id(item), **dialect.computed(item)}
+
+    def field(name: str, data_type: str) -> Column:
+        key = dialect.key_of(name)
+        value = computed[name] if name in computed else item[key].try_cast(data_type)
         if name in dialect.defaults:
             default = F.lit(dialect.defaults[name]).cast(data_type)
-            fields[name] = F.when(~F.array_contains("keys", key), default).otherwise(fields[name])
-            in_doubt |= item[key].isNull()
+            value = F.when(~F.array_contains("keys", key), default).otherwise(value)
+        return value.alias(name)
 
-    # Telling an absent key from a null one takes another reading, which most payloads do not need.
     records = (
         spread(hits.where(F.col("source") == source))
-        .withColumn("item", F.explode(_if_valid(F.from_json("payload", ddl(payload_keys)))))
-        .withColumns({"keys": F.when(in_doubt, F.json_object_keys("payload")), "record_id": F.col("hit_id")})
-        .select("record_id", "batch_date", *(fields[name].alias(name) for name in RECORD_FIELDS[source]))
+        .withColumn("item", F.explode(_if_valid(parsed)))
+        .withColumn("keys", F.when(in_doubt, F.json_object_keys("payload")))
+        .select(F.col("hit_id").alias("record_id"), "batch_date", *starmap(field, RECORD_FIELDS[source].items()))
         .where(F.isnotnull(dialect.id_field))
     )
     return keep_best(records, [dialect.id_field, "batch_date"], ["record_id"])

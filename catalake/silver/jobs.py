@@ -39,8 +39,9 @@ def stamped(rows: DataFrame) -> DataFrame:
 
 
 def load_days(records: DataFrame, listing: Listing, silver_dir: str, days: Collection[date] = ()) -> LoadFigures:
-    """Replace days by the silver rows of ``records``: those found in them, or ``days``, which cover them.
+    """Replace the days found in ``records`` by their silver rows.
 
+    A caller that knows these days can name them, and any that are to be emptied, in ``days``.
     Where a key spans days, as a paper's does, the new rows also compete with those stored on other
     days, so that no key is stored twice.
     """

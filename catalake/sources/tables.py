@@ -18,6 +18,9 @@ from catalake.sources.schemas import Columns, ddl
 # Each task writes a file per day. For more days than this, the rows are first shuffled by day.
 FEW_DAYS = 3
 
+# What Spark calls the partition of rows whose day is null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Written(NamedTuple):
     """How many rows a write stored, and on which days."""
@@ -61,7 +64,8 @@ class DailyTable:
         """The days that have a folder, found without opening a data file."""
         prefix = f"{self.day_column}="
         names = files.child_names(self.spark, self.path)
-        return {date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+        values = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return set(map(date.fromisoformat, values - {_NO_DAY}))
 
     def latest_day(self) -> date | None:
         """The latest day that holds a row."""
@@ -119,10 +123,10 @@ class DailyTable:
     def _replace(self, rows: DataFrame, days: Iterable[date]) -> Written:
         days = set(days)
         written = self._write(rows, "dynamic", days)
-        unwritten = days - written.days
-        for day in unwritten and unwritten & self.days():
-            no_rows = self.read([]).drop(self.day_column)
-            no_rows.write.format(self.file_format).mode("overwrite").save(self.day_path(day))
+        for day in days - written.days:
+            if files.exists(self.spark, self.day_path(day)):
+                no_rows = self.read([]).drop(self.day_column)
+                no_rows.write.format(self.file_format).mode("overwrite").save(self.day_path(day))
         return written
 
     def _write(self, rows: DataFrame, overwrite_mode: str, days: Collection[date] = ()) -> Written:

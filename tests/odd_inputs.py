@@ -169,6 +169,7 @@ def _files(random: Random) -> list[dict]:
         records = [_draw(random, fields, 0.1) for _ in range(random.choice([0, 9, 10, 49, 50, 50, 51]))]
         declared = random.choice([len(records), len(records), 3, None, "50", 1.5])
         body = envelope(source, records, on, record_count=declared)
-        bodies = [*[body] * 8, _damaged(random, body), _damaged(random, body), "{}", '{"records": null}']
+        undated = envelope(source, records, batch_date=random.choice([None, "n/a"]))
+        bodies = [*[body] * 8, *[undated] * 2, *[_damaged(random, body)] * 2, "{}", '{"records": null}']
         files.append(landed_file(file_id, source, random.choice(bodies), on, collector))
     return files

@@ -87,6 +87,12 @@ def test_paper_returns_when_the_day_that_outdated_it_lands_again_without_it(spar
 
     land(1, day(1), entry_id="a", title="draft")
     assert land(2, day(2), entry_id="a", title="final", updated="2025-01-01") == (1, [("a", "final")])
+
+    first_day = PAPERS.table(spark, lake.silver).day_path(day(1))
+    untouched = file_states(first_day)
+    assert land(2, day(2), entry_id="a", title="final", updated="2025-01-01") == (1, [("a", "final")])
+    assert file_states(first_day) == untouched
+
     assert land(3, day(2), entry_id="b", title="other") == (2, [("a", "draft"), ("b", "other")])
 
 

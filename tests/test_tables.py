@@ -57,6 +57,12 @@ def test_overwrite_drops_absent_days(spark, table):
     assert table.days() == {day(1)}
 
 
+def test_rows_without_a_day_belong_only_to_the_whole_table(spark, table):
+    table.replace_days(frame(spark, COLUMNS, [("undated", None, 1)]))
+    assert rows_of(table.read()) == [*FIRST_LOAD, ("undated", None, 1)]
+    assert rows_of(table.read(table.days())) == FIRST_LOAD
+
+
 def test_reading_days_lists_only_their_files(table):
     assert all(f"batch_date={day(2)}" in name for name in table.read([day(2), day(9)]).inputFiles())
     assert rows_of(table.read([day(2), day(9)])) == FIRST_LOAD[1:2]
