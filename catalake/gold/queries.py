@@ -101,7 +101,7 @@ def latest_batch_top_repos(
     if day == "latest":
         day = records.where(REPOS.has_required()).agg(F.max("batch_date")).first()[0]
     silver_dir = scratch_dir(spark, "silver")
-    load_days(records.where(F.col("batch_date") == day), REPOS, silver_dir, [day])
+    load_days(records.where(F.col("batch_date") == day), REPOS, silver_dir, [day] if day else [])
     return repos.most_engaging(REPOS.read(spark, silver_dir, day)).select(
         "repo_id",
         "batch_date",

@@ -2,8 +2,9 @@
 
 from datetime import UTC, datetime
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,59 +12,55 @@ from catalake.gold.papers import CATEGORY_LABELS
 from catalake.silver.listings import high_quality
 from catalake.sources.scratch import materialize, materialize_measured
 
-# Tokens are hashed, so the model does not grow with the vocabulary. With very many classes it has
-# fewer buckets per class instead of more weights.
-_HASH_BUCKETS = 2**16
-_MAX_WEIGHTS = 2**22
-# Most buckets are empty for a small class, and full Laplace smoothing would drown the rest.
-_SMOOTHING = 0.05
+# A model has one weight per class and token. It knows the commonest tokens that fit in this many weights.
+_MAX_WEIGHTS = 2**20
 
 
 def predict_paper_categories(papers: DataFrame, test_days: int = 7) -> DataFrame:
     """Learn the searched categories from title and abstract; predict them for the last ``test_days`` days."""
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "summary")), F.lit(r"[\p{L}\p{N}]+"), 0)
     labelled, figures = materialize_measured(
         high_quality(papers)
         .where(F.col("primary_category").isin(*CATEGORY_LABELS))
-        .select("paper_id", "batch_date", F.col("primary_category").alias("actual"), "title", "summary"),
+        .select("paper_id", "batch_date", F.col("primary_category").alias("actual"), words.alias("tokens")),
         latest=F.max("batch_date"),
     )
     age = F.datediff(F.lit(figures["latest"]), "batch_date")
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "summary")), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return _classify(labelled, words, trains=age >= test_days).select(
+    return _classify(labelled, trains=age >= test_days).select(
         "paper_id", F.col("actual").alias("actual_category"), F.col("predicted").alias("predicted_category")
     )
 
 
 def predict_model_tasks(current_models: DataFrame, cutoff: datetime = datetime(2025, 1, 1, tzinfo=UTC)) -> DataFrame:
     """Learn tasks from the tags and library of models created before ``cutoff``; predict all others."""
-    trains = F.col("pipeline_tag").isNotNull() & F.coalesce(F.col("created_at") < cutoff, F.lit(False))
+    tokens = F.array_append("clean_tags", F.concat(F.lit("library="), "library_name"))
     described = materialize(
-        current_models.select(
-            "model_id", F.col("pipeline_tag").alias("actual"), "clean_tags", "library_name", trains.alias("trains")
-        )
+        current_models.select("model_id", "created_at", F.col("pipeline_tag").alias("actual"), tokens.alias("tokens"))
     )
-    tokens = F.array_append("clean_tags", F.concat(F.lit("library="), "library_name"))
-    return _classify(described, tokens, trains=F.col("trains")).select(
+    trains = F.col("actual").isNotNull() & F.coalesce(F.col("created_at") < cutoff, F.lit(False))
+    return _classify(described, trains).select(
         "model_id", F.col("actual").alias("actual_task"), F.col("predicted").alias("predicted_task")
     )
 
 
-def _classify(rows: DataFrame, tokens: Column, trains: Column) -> DataFrame:
-    """Fit naive Bayes for ``actual`` on the training rows, and add ``predicted`` to the others.
+def _classify(rows: DataFrame, trains: Column) -> DataFrame:
+    """Learn ``actual`` from the ``tokens`` of the training rows, and add ``predicted`` to the others.
 
-    Training is one aggregation, and prediction needs no shuffle.
+    The model is complement naive Bayes (Rennie, Shih, Teevan and Karger, ICML 2003). It judges a class by
+    the rows outside it, so small classes are estimated as well as large ones. Training takes a fixed
+    number of aggregations, and prediction needs no shuffle.
     """
-    rows = rows.withColumn("tokens", tokens)
+    # A token that every row has keeps the vocabulary from being empty.
+    rows = rows.withColumn("tokens", F.array_append("tokens", ""))
     training, others = rows.where(trains), rows.where(~trains)
     indexer = StringIndexer(inputCol="actual", outputCol="label").fit(training)
     classes = list(indexer.labels)
     if not classes:
         return others.withColumn("predicted", F.lit(None).cast("string"))
 
-    buckets = max(min(_HASH_BUCKETS, _MAX_WEIGHTS // len(classes)), 1)
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
-    model = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="").fit(
-        hasher.transform(indexer.transform(training))
-    )
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
-    return namer.transform(model.transform(hasher.transform(others)))
+    stages = [
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=max(_MAX_WEIGHTS // len(classes), 1)),
+        NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol=""),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
+    ]
+    return Pipeline(stages=stages).fit(indexer.transform(training)).transform(others)

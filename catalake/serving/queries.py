@@ -1,6 +1,8 @@
 """The serving layer's results, computed from a folder of input tables in a scratch lake."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 from catalake.gold import queries as gold
 from catalake.gold.jobs import read_gold, run_gold
 from catalake.operators.combine import stack
+from catalake.outcomes import side_by_side
 from catalake.serving import dashboard, health, jobs
 from catalake.serving.dimensions import DIMENSIONS, MODEL_DIMENSION, REPOSITORY_DIMENSION, Dimension
 from catalake.serving.rules import count_violations, refused_values
-from catalake.serving.schema import FACTS, ServingTable
+from catalake.serving.schema import SERVING_TABLES, ServingTable
 from catalake.silver.jobs import run_silver
 from catalake.sources.bulk import export_csv, read_csv_export
 from catalake.sources.inputs import read_records
@@ -28,12 +31,12 @@ def load_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows would break each width, required value and uniqueness of the star schema."""
-    return stack(count_violations(rows, table) for rows, table in _rows_to_serve(spark, data_dir))
+    return _inspected(spark, data_dir, count_violations)
 
 
 def serving_refused_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that are too long or missing for the star schema, and so make a load fail."""
-    return stack(refused_values(rows, table) for rows, table in _rows_to_serve(spark, data_dir))
+    return _inspected(spark, data_dir, refused_values)
 
 
 def serving_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +126,16 @@ def _lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def _rows_to_serve(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, ServingTable]]:
+def _inspected(spark: SparkSession, data_dir: str, check: Callable[[DataFrame, ServingTable], DataFrame]) -> DataFrame:
+    """What ``check`` finds in the rows that each of the twelve serving tables would be loaded with."""
     lake = _lake_with_gold(spark, data_dir)
-    facts = [(read_gold(spark, lake.gold, fact.origin), fact) for fact in FACTS.values()]
-    dimensions = [(dim.current(dim.listing.read(spark, lake.silver)), dim.schema) for dim in DIMENSIONS.values()]
-    return facts + dimensions
+
+    def findings(table: ServingTable) -> DataFrame:
+        if dimension := DIMENSIONS.get(table.name):
+            return check(dimension.current(dimension.listing.read(spark, lake.silver)), table)
+        return check(read_gold(spark, lake.gold, table.origin), table)
+
+    return stack(side_by_side(spark, *(partial(findings, table) for table in SERVING_TABLES.values())))
 
 
 def _maintained(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
