@@ -1,7 +1,8 @@
-"""The input tables: ``<name>.parquet`` in a data folder, each a single file or a folder of files."""
+"""The input tables: ``<name>.parquet`` in a data folder, each a file or a folder, partitioned or not."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalake.sources import files
 from catalake.sources.schemas import LANDED_FILE_COLUMNS, SEARCH_HIT_COLUMNS, ddl, record_columns
 
 RECORD_TABLES = {"repos": "repo_records", "models": "model_records", "papers": "paper_records"}
@@ -30,12 +31,11 @@ def read_all_records(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Read an input table as a stream of its files, so that a backlog is worked off in portions."""
-    # The file source wants a folder or a pattern; the braces make one that also fits a single file.
-    return (
-        spark.readStream.schema(ddl(INPUT_TABLES[table]))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{{table}.parquet}}")
-    )
+    path = f"{data_dir}/{table}.parquet"
+    if files.is_file(spark, path):
+        # The file source wants a folder or a pattern; the braces make a pattern of a single file.
+        path = f"{data_dir}/{{{table}.parquet}}"
+    return spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def stream_records(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

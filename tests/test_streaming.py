@@ -17,7 +17,7 @@ from catalake.streaming.landing_volume import LandingVolume
 from catalake.streaming.silver import follow_records
 from catalake.streaming.task_totals import TaskTotals
 from tests.comparing import assert_same_result, rows_of, run_sql
-from tests.samples import add_inputs, day, envelope, file_states, landed_file, model, repo
+from tests.samples import add_inputs, day, envelope, file_states, landed_file, model, records_frame, repo
 
 
 def stream_landed_files(spark, inputs, output):
@@ -105,6 +105,16 @@ def test_late_record_corrects_its_day_and_touches_no_other(spark, tmp_path):
     assert file_states(tmp_path / "repos" / f"batch_date={day(9)}") == untouched
 
 
+def test_input_may_be_partitioned_by_day_and_is_worked_off_in_portions(spark, tmp_path):
+    records = records_frame(spark, "repos", [repo(1), repo(2, batch_date=day(2))])
+    records.write.partitionBy("batch_date").parquet(str(tmp_path / "repo_records.parquet"))
+    stream = stream_input(spark, str(tmp_path), "repo_records", files_per_batch=1)
+    query = follow_records(stream, REPOS, str(tmp_path), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 1
+    assert rows_of(REPOS.read(spark, str(tmp_path)), "repo_id", "batch_date") == [(1, day(1)), (2, day(2))]
+
+
 def test_model_takes_its_downloads_along_to_a_new_task_and_away_when_it_fades(spark, tmp_path):
     def after(record):
         inputs = add_inputs(tmp_path / "inputs", model_records=[record])
