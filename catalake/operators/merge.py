@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalake.operators.combine import stack
 from catalake.operators.dedupe import Order, keep_best
 from catalake.sources.tables import DailyTable, distinct_days
 
@@ -22,8 +23,9 @@ def upsert(
     """Merge ``arrivals`` into ``table`` so that each key keeps the row that is first in ``order``.
 
     Stored and arriving rows compete on equal terms, so the table does not depend on how loads are
-    cut, ordered or repeated. Only days that hold an arriving key are rewritten; if the day is not
-    part of the key, a row leaves its old day when a row of another day beats it.
+    cut, ordered or repeated; an arrival that ties with a stored row is taken as its correction. Only
+    days that hold an arriving key are rewritten. If the day is not part of the key, a row leaves its
+    old day when a row of another day beats it.
 
     ``keep_earliest`` names a column, such as an insertion stamp, that keeps its lowest value through
     updates. The stored rows of the days in ``replacing`` are dropped instead of competing.
@@ -37,13 +39,13 @@ def upsert(
         table.replace_days(keep_best(arrivals, keys, order), days | replacing)
         return
 
-    stored = table.read(days & competing_days)
+    stored = table.read(days & competing_days).withColumn("_stored", F.lit(True))
     if keep_earliest:
-        rows = stored.unionByName(keep_best(arrivals, keys, order))
+        rows = stack([stored, keep_best(arrivals, keys, order)])
         rows = rows.withColumn(keep_earliest, F.min(keep_earliest).over(Window.partitionBy(*keys)))
     else:
-        rows = stored.unionByName(arrivals)
-    table.rewrite_days(keep_best(rows, keys, order), days | replacing)
+        rows = stack([stored, arrivals])
+    table.rewrite_days(keep_best(rows, keys, [*order, F.asc_nulls_first("_stored")]), days | replacing)
 
 
 def _affected_days(table: DailyTable, arrivals: DataFrame, keys: Sequence[str], stored_days: set[date]) -> set[date]:

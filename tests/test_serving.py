@@ -90,6 +90,12 @@ def test_dimension_takes_whole_rows_and_never_goes_back(spark, tmp_path):
     assert merge(*update) == second
 
 
+def test_dimension_takes_up_a_listing_that_was_cleaned_anew(spark, tmp_path):
+    for library in ("before the fix", "after the fix"):
+        MODEL_DIMENSION.merge(silver_frame(spark, "models", [model(1, library_name=library)]), str(tmp_path))
+    assert rows_of(MODEL_DIMENSION.read(spark, str(tmp_path)), "library_name") == [("after the fix",)]
+
+
 @pytest.mark.parametrize(("as_of", "age", "fresh"), [(day(3), 2, True), (day(4), 3, False)])
 def test_health_check_measures_age_and_changes_nothing(spark, tmp_path, as_of, age, fresh):
     jobs.set_up(spark, str(tmp_path))

@@ -105,6 +105,16 @@ def test_late_record_corrects_its_day_and_touches_no_other(spark, tmp_path):
     assert file_states(tmp_path / "repos" / f"batch_date={day(9)}") == untouched
 
 
+def test_hourly_figures_that_a_stop_wiped_out_are_counted_anew(spark, tmp_path):
+    inputs = add_inputs(tmp_path / "inputs", repo_records=[repo(1)], model_records=[], paper_records=[])
+    stream_landing_volume(spark, inputs, str(tmp_path))
+    for path in (tmp_path / "hourly").rglob("*.parquet"):
+        path.unlink()
+    add_inputs(tmp_path / "inputs", model_records=[model(1, batch_date=day(2))])
+    hourly = stream_landing_volume(spark, inputs, str(tmp_path))
+    assert rows_of(hourly, "source", "record_count") == [("models", 1), ("repos", 1)]
+
+
 def test_input_may_be_partitioned_by_day_and_is_worked_off_in_portions(spark, tmp_path):
     records = records_frame(spark, "repos", [repo(1), repo(2, batch_date=day(2))])
     records.write.partitionBy("batch_date").parquet(str(tmp_path / "repo_records.parquet"))
