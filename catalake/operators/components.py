@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalake.operators.combine import lookup
-from catalake.sources.scratch import materialize, materialize_measured
+from catalake.sources.scratch import materialize, materialize_measured, release
 
 # A task holds about this many edges in memory at a time.
 EDGES_PER_CHUNK = 250_000
@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, figures = materialize_measured(edges, edges=F.count("*"))
     while figures["edges"] > EDGES_PER_CHUNK:
         renamings.append(materialize(_new_names(edges, figures["edges"])))
-        edges, figures = materialize_measured(_contract(edges, renamings[-1]), edges=F.count("*"))
+        contracted, figures = materialize_measured(_contract(edges, renamings[-1]), edges=F.count("*"))
+        release(edges)
+        edges = contracted
 
     # What is left fits in one chunk, so its names are final. Undo the steps from there backwards. A node that
     # ran out of edges is renamed as if it had stayed in the graph alone, so that it cannot clash with a later name.

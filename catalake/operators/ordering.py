@@ -33,7 +33,11 @@ def with_row_number(rows: DataFrame, order: Order, row_count: int, number: str)
     """Number ``rows``, of which there are ``row_count``, from 1 along ``order``."""
     if fits_one_window(row_count):
         return rows.withColumn(number, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return number_in_ranges(rows, order, number)
 
+
+def number_in_ranges(rows: DataFrame, order: Order, number: str) -> DataFrame:
+    """Number any amount of ``rows`` from 1 along ``order``; every task numbers one range of them."""
     # Range boundaries are sampled anew by every job, so the sorted rows are stored to pin them down.
     ranged = materialize(
         rows.repartitionByRange(*order)

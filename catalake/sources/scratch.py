@@ -1,17 +1,20 @@
 """Working tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import re
 import tempfile
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from catalake.sources.files import WorkFolder
 
+_FOLDERS: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
-    folder = WorkFolder(spark, _shared_root(spark), label)
-    folder.remove_at_exit()
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -21,9 +24,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     computation, and gives the planner the true size on which to decide about a broadcast.
     """
     spark = rows.sparkSession
-    path = scratch_dir(spark, "table")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "table")
+    rows.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict]:
@@ -33,13 +38,24 @@ def materialize_measured(rows: DataFrame, /, **figures: Column) -> tuple[DataFra
     return stored, observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing reads any more. Frames that :func:`materialize` did not return are ignored."""
+    for table in tables:
+        if table in _FOLDERS:
+            _FOLDERS.pop(table).remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> WorkFolder:
+    folder = WorkFolder(spark, _shared_root(spark), f"catalake-{label}")
+    folder.remove_at_exit()
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="catalake-"))
-    return context.getCheckpointDir()
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+    # A local session is one process, for which every folder is shared.
+    return f"file:{Path(tempfile.gettempdir()).resolve()}"
