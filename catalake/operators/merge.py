@@ -1,6 +1,6 @@
 """Upserts into a table that is partitioned by day."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from catalake.operators.combine import stack
 from catalake.operators.dedupe import Order, keep_best
-from catalake.sources.tables import DailyTable, distinct_days
+from catalake.sources.scratch import materialize_measured, release
+from catalake.sources.tables import FILE, DailyTable
 
 
 def upsert(
@@ -17,41 +18,67 @@ def upsert(
     keys: Sequence[str],
     order: Order,
     *,
+    stamp: str | None = None,
     keep_earliest: str | None = None,
     replacing: Iterable[date] = (),
-) -> None:
+) -> frozenset[date]:
     """Merge ``arrivals`` into ``table`` so that each key keeps the row that is first in ``order``.
 
     Stored and arriving rows compete on equal terms, so the table does not depend on how loads are
-    cut, ordered or repeated; an arrival that ties with a stored row is taken as its correction. Only
-    days that hold an arriving key are rewritten. If the day is not part of the key, a row leaves its
-    old day when a row of another day beats it.
+    cut, ordered or repeated; an arrival that ties with a stored row is taken as its correction. If
+    the day is not part of the key, a row leaves its old day when a row of another day beats it.
+
+    A merge writes what it changes. An arrival that loses, or equals the stored row in all but a ``stamp``
+    column, writes nothing. New keys are added, and only the files that hold a beaten row are rewritten.
 
     ``keep_earliest`` names a column, such as an insertion stamp, that keeps its lowest value through
-    updates. The stored rows of the days in ``replacing`` are dropped instead of competing.
+    updates. The stored rows of the days in ``replacing`` are dropped instead of competing. Returns the
+    days that gained or lost a row.
     """
     table.recover()
-    arrivals = arrivals.select(*table.columns)
-    replacing = set(replacing)
-    competing_days = table.days() - replacing
-    days = _affected_days(table, arrivals, keys, competing_days) if competing_days else set()
-    if not days & competing_days:
-        table.replace_days(keep_best(arrivals, keys, order), days | replacing)
-        return
-
-    stored = table.read(days & competing_days).withColumn("_stored", F.lit(True))
+    stored_days, replacing = table.days(), set(replacing)
+    best = keep_best(arrivals.select(*table.columns), keys, order)
+    if not stored_days or (stored_days <= replacing and not keep_earliest):
+        return table.replace_days(best, replacing).days | stored_days
+
+    best, arrived = materialize_measured(best, days=F.collect_set(table.day_column))
+    candidates = table.read_files(table.data_files(arrived["days"] if table.day_column in keys else stored_days))
+    # Only the key columns are read to find the files whose rows have to be looked at.
+    contested = candidates.join(best.select(*keys), list(keys), "left_semi").agg(F.collect_set(FILE)).first()[0]
+    rivals = table.read_files(contested).join(best.select(*keys), list(keys), "left_semi")
+
+    winners, won = materialize_measured(
+        _winners(table, stack([rivals, best]), keys, order, stamp, keep_earliest, replacing),
+        rows=F.count("*"),
+        beaten_files=F.collect_set(FILE),
+    )
+    dropped_files, beaten_files = set(table.data_files(replacing)), set(won["beaten_files"])
+    changed: frozenset[date] = frozenset()
+    if won["rows"] or dropped_files:
+        unbeaten = table.read_files(beaten_files - dropped_files).join(winners.select(*keys), list(keys), "left_anti")
+        changed = table.replace_files(beaten_files | dropped_files, stack([unbeaten, winners]))
+    release(best, winners)
+    return changed
+
+
+def _winners(
+    table: DailyTable,
+    contenders: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    stamp: str | None,
+    keep_earliest: str | None,
+    replacing: Collection[date],
+) -> DataFrame:
+    """The arrivals that change the table, with the file of the row that each beats. A key has at most two contenders."""
+    is_stored = F.col(FILE).isNotNull()
+    is_dropped = is_stored & F.col(table.day_column).isin(replacing)
+    content = F.struct(is_dropped, *(name for name in table.columns if name not in (stamp, keep_earliest)))
+    ranking = Window.partitionBy(*keys).orderBy(is_dropped, *order, is_stored)
+    facts = {
+        "_wins": ~is_stored & (F.row_number().over(ranking) == 1) & ~content.eqNullSafe(F.lead(content).over(ranking)),
+        FILE: F.lead(FILE).over(ranking),
+    }
     if keep_earliest:
-        rows = stack([stored, keep_best(arrivals, keys, order)])
-        rows = rows.withColumn(keep_earliest, F.min(keep_earliest).over(Window.partitionBy(*keys)))
-    else:
-        rows = stack([stored, arrivals])
-    table.rewrite_days(keep_best(rows, keys, [*order, F.asc_nulls_first("_stored")]), days | replacing)
-
-
-def _affected_days(table: DailyTable, arrivals: DataFrame, keys: Sequence[str], stored_days: set[date]) -> set[date]:
-    """The days of the arrivals, and those of ``stored_days`` on which one of their keys is stored."""
-    affected = arrivals.select(table.day_column)
-    if table.day_column not in keys:
-        rivals = table.read(stored_days).join(arrivals.select(*keys).distinct(), list(keys), "left_semi")
-        affected = affected.union(rivals.select(table.day_column))
-    return distinct_days(affected, table.day_column)
+        facts[keep_earliest] = F.least(keep_earliest, F.lead(keep_earliest).over(ranking))
+    return contenders.withColumns(facts).where("_wins").drop("_wins")

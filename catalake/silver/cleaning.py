@@ -33,7 +33,8 @@ PAPER_DEFAULTS = {"summary": "", "doi": ""}
 # Tags that say where a model is hosted or what it derives from, not what it does.
 TECHNICAL_TAG_PREFIXES = ("region:", "deploy:", "base_model:")
 
-# A high-quality model has more downloads than this, and a high-quality paper a longer title.
+# The usual limits, which the stars, downloads or title length of a high-quality listing exceed.
+NO_STARS = 0
 FEW_DOWNLOADS = 100
 SHORT_TITLE = 10
 
@@ -43,8 +44,8 @@ def prepare_repos(records: DataFrame) -> DataFrame:
     return records.fillna(REPO_DEFAULTS)
 
 
-def finish_repos(prepared: DataFrame) -> DataFrame:
-    """Unify spellings and parse times. High quality: a known language and a star."""
+def finish_repos(prepared: DataFrame, limit: int = NO_STARS) -> DataFrame:
+    """Unify spellings and parse times. High quality: a known language and enough stars."""
     language = normalize_name(F.col("language"))
     return prepared.withColumns(
         {
@@ -56,7 +57,7 @@ def finish_repos(prepared: DataFrame) -> DataFrame:
             "updated_at": parse_instant(F.col("updated_at")),
             "topics": or_empty(F.col("topics")),
             "topics_count": list_length(F.col("topics")),
-            "is_high_quality": (language != UNKNOWN) & (F.col("stars") > 0),
+            "is_high_quality": (language != UNKNOWN) & (F.col("stars") > limit),
         }
     )
 
@@ -66,7 +67,7 @@ def prepare_models(records: DataFrame) -> DataFrame:
     return records.fillna(MODEL_DEFAULTS)
 
 
-def finish_models(prepared: DataFrame) -> DataFrame:
+def finish_models(prepared: DataFrame, limit: int = FEW_DOWNLOADS) -> DataFrame:
     """Unify spellings, parse times and tidy the tags. High quality: a task and enough downloads."""
     tags = F.array_distinct(or_empty(F.col("tags")))
     tidied = prepared.withColumns(
@@ -78,7 +79,7 @@ def finish_models(prepared: DataFrame) -> DataFrame:
             "last_modified": parse_instant(F.col("last_modified")),
             "tags": tags,
             "clean_tags": without_prefixed(tags, TECHNICAL_TAG_PREFIXES),
-            "is_high_quality": F.col("pipeline_tag").isNotNull() & (F.col("downloads") > FEW_DOWNLOADS),
+            "is_high_quality": F.col("pipeline_tag").isNotNull() & (F.col("downloads") > limit),
         }
     )
     return tidied.withColumn("tags_count", F.array_size("clean_tags"))
@@ -89,7 +90,7 @@ def prepare_papers(records: DataFrame) -> DataFrame:
     return records.fillna(PAPER_DEFAULTS).withColumn("updated_ts", parse_instant(F.col("updated")))
 
 
-def finish_papers(prepared: DataFrame) -> DataFrame:
+def finish_papers(prepared: DataFrame, limit: int = SHORT_TITLE) -> DataFrame:
     """Strip markup from titles and derive dates and author figures.
 
     High quality: a real title, a readable publication time and an author.
@@ -113,6 +114,6 @@ def finish_papers(prepared: DataFrame) -> DataFrame:
             "pub_month": F.month(published),
             "pub_quarter": F.quarter(published),
             "is_cross_disciplinary": F.array_size("categories") > 1,
-            "is_high_quality": is_complete & (F.length("title") > SHORT_TITLE),
+            "is_high_quality": is_complete & (F.length("title") > limit),
         }
     )

@@ -13,11 +13,11 @@ from catalake.operators.combine import stack
 from catalake.operators.merge import upsert
 from catalake.outcomes import JobResult, report_frame, run_each, side_by_side
 from catalake.silver.audit import columns_read, null_profile
-from catalake.silver.listings import BY_RECORD_ID, LISTINGS, Listing
+from catalake.silver.listings import BY_RECORD_ID, LISTINGS, STORED_AT, Listing
 from catalake.sources.inputs import read_records
 from catalake.sources.schemas import SOURCES
 from catalake.sources.scratch import materialize
-from catalake.sources.tables import distinct_days
+from catalake.sources.tables import Written, distinct_days
 
 log = logging.getLogger(__name__)
 
@@ -26,16 +26,17 @@ SNAPSHOT_SOURCES = tuple(source for source, listing in LISTINGS.items() if listi
 
 @dataclass(frozen=True)
 class LoadFigures:
-    """What one load read and kept."""
+    """What one load read and kept, and the days that gained or lost a row by it."""
 
     raw_count: int
     silver_count: int
     null_pct: Mapping[str, float | None]
+    days_written: frozenset[date]
 
 
 def stamped(rows: DataFrame) -> DataFrame:
     """Add the time at which the rows are stored."""
-    return rows.withColumn("silver_ingested_at", F.current_timestamp())
+    return rows.withColumn(STORED_AT, F.current_timestamp())
 
 
 def load_days(records: DataFrame, listing: Listing, silver_dir: str, days: Collection[date] = ()) -> LoadFigures:
@@ -47,15 +48,16 @@ def load_days(records: DataFrame, listing: Listing, silver_dir: str, days: Colle
     """
     table = listing.table(records.sparkSession, silver_dir)
 
-    def store() -> int:
+    def store() -> Written:
         rows = stamped(listing.build(records))
         table.recover()
         stored_days = table.days()
         replaced = distinct_days(records) if stored_days and not days else set(days)
         if listing.is_snapshot or stored_days <= replaced:
-            return table.replace_days(rows, replaced).rows
-        upsert(table, rows, listing.key, listing.precedence(), replacing=replaced)
-        return table.read(replaced).count()
+            written = table.replace_days(rows, replaced)
+            return Written(written.rows, written.days | (stored_days & replaced))
+        changed = upsert(table, rows, listing.key, listing.precedence(), stamp=STORED_AT, replacing=replaced)
+        return Written(table.read(replaced).count(), changed)
 
     return _accounted(store, records, listing)
 
@@ -65,7 +67,7 @@ def rebuild(
 ) -> LoadFigures:
     """Replace the whole table by the silver rows of ``records``, whatever it held before."""
     table = listing.table(records.sparkSession, silver_dir)
-    return _accounted(lambda: table.overwrite(stamped(listing.build(records, first_seen))).rows, records, listing)
+    return _accounted(lambda: table.overwrite(stamped(listing.build(records, first_seen))), records, listing)
 
 
 def backfill(records: DataFrame, listing: Listing, silver_dir: str, start: date, end: date) -> LoadFigures:
@@ -79,7 +81,7 @@ def backfill(records: DataFrame, listing: Listing, silver_dir: str, start: date,
 def merge_records(records: DataFrame, listing: Listing, silver_dir: str) -> None:
     """Merge any portion of raw records into the stored table. Repeating a portion changes nothing."""
     table = listing.table(records.sparkSession, silver_dir)
-    upsert(table, stamped(listing.clean(records)), listing.key, [*listing.precedence(), "silver_ingested_at"])
+    upsert(table, stamped(listing.clean(records)), listing.key, listing.precedence(), stamp=STORED_AT)
 
 
 def run_silver(spark: SparkSession, input_dir: str, silver_dir: str) -> JobResult:
@@ -143,13 +145,13 @@ def load_sources(spark: SparkSession, load: Callable[[Listing], LoadFigures]) ->
     return JobResult(counts.withColumns(shares), outcomes)
 
 
-def _accounted(store: Callable[[], int], records: DataFrame, listing: Listing) -> LoadFigures:
+def _accounted(store: Callable[[], Written], records: DataFrame, listing: Listing) -> LoadFigures:
     # The profile is a pass of its own: figures observed ahead of a shuffle count twice if a task is rerun.
-    silver_count, profile = side_by_side(
+    (silver_count, days_written), profile = side_by_side(
         records.sparkSession, store, lambda: null_profile(records, columns_read(listing.source)).collect()
     )
     raw_count = profile[0].total_rows
     null_pct = {line.column_name: line.null_pct for line in profile}
     log.info("%s: percentage of nulls by raw column: %s", listing.source, null_pct)
     log.info("%s: %d raw, %d kept, %d dropped", listing.source, raw_count, silver_count, raw_count - silver_count)
-    return LoadFigures(raw_count, silver_count, null_pct)
+    return LoadFigures(raw_count, silver_count, null_pct, days_written)

@@ -1,9 +1,9 @@
 """The three silver tables: their columns, their keys, and which of several records wins a key."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 from typing import Literal
 
@@ -20,7 +20,8 @@ from catalake.sources.tables import DailyTable
 Batch = Literal["all", "latest"] | date
 
 # Stored with each silver row: the record that it came from, and when it was written.
-BOOKKEEPING_COLUMNS: Columns = {"record_id": "bigint", "silver_ingested_at": "timestamp"}
+STORED_AT = "silver_ingested_at"
+BOOKKEEPING_COLUMNS: Columns = {"record_id": "bigint", STORED_AT: "timestamp"}
 BY_RECORD_ID = ("record_id",)
 
 
@@ -50,6 +51,10 @@ class Listing:
         """Whether an item has a row on every day on which it is listed, so that days are independent."""
         return "batch_date" in self.key
 
+    def with_quality_limit(self, limit: int) -> "Listing":
+        """The same rules, except that high quality takes more stars, downloads or title characters than ``limit``."""
+        return replace(self, finish=partial(self.finish, limit=limit))
+
     def has_required(self) -> Column:
         """Whether a raw record has every required value."""
         return reduce(and_, (F.col(name).isNotNull() for name in self.required))
@@ -87,8 +92,9 @@ class Listing:
         return keep_best(self.clean(read_records(spark, data_dir, self.source)), self.key, self.precedence())
 
     def shared_from_inputs(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-        """The key, flag and ``columns`` of those rows in a scratch table, for work that reads them repeatedly."""
-        return materialize(self.from_inputs(spark, data_dir).select(*self.key, "is_high_quality", *columns))
+        """The key, flag and ``columns`` of the high-quality ones in a scratch table, for work that reads them often."""
+        good = high_quality(self.from_inputs(spark, data_dir))
+        return materialize(good.select(*self.key, "is_high_quality", *columns))
 
     def current_from_inputs(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Each item's newest listing in a folder's record table."""

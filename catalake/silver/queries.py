@@ -1,7 +1,5 @@
 """The silver layer's results, computed from a folder of input tables in a scratch lake."""
 
-from datetime import UTC, datetime, time, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from catalake.silver import audit, jobs
 from catalake.silver.listings import MODELS, PAPERS, REPOS, Listing
 from catalake.sources.inputs import read_all_records, read_records
 from catalake.sources.scratch import scratch_dir
-from catalake.sources.tables import distinct_days
+from catalake.sources.tables import DailyTable
 
 
 def silver_repos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +35,9 @@ def upsert_silver_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the paper records into a stored table, one landing week at a time, and return its rows."""
     records = read_records(spark, data_dir, "papers")
     silver_dir = scratch_dir(spark, "silver")
-    landed = F.col("ingested_at")
-    for monday in sorted(distinct_days(records.select(utc_week(landed).alias("week")), "week")):
-        start = datetime.combine(monday, time(), UTC)
-        week = records.where((landed >= start) & (landed < start + timedelta(weeks=1)))
-        jobs.merge_records(week, PAPERS, silver_dir)
+    weeks = DailyTable(spark, scratch_dir(spark, "weeks"), {**dict(records.dtypes), "week": "date"}, "week")
+    for monday in sorted(weeks.replace_days(records.withColumn("week", utc_week(F.col("ingested_at")))).days):
+        jobs.merge_records(weeks.read([monday]), PAPERS, silver_dir)
     table = PAPERS.table(spark, silver_dir)
     return table.read(table.days()).select(
         "paper_id",

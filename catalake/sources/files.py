@@ -44,6 +44,44 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def data_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The files at any depth below a folder that Spark would read, each with a mark that changes when it does."""
+    file_system, location = _locate(spark, folder)
+    found = {}
+    for status in file_system.listStatus(location) if file_system.exists(location) else ():
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            found |= {f"{name}/{below}": mark for below, mark in data_files(spark, f"{folder}/{name}").items()}
+        else:
+            found[name] = f"{status.getLen()}@{status.getModificationTime()}"
+    return found
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file."""
+    ends = (*_locate(spark, source), *_locate(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
+def put_in_place(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a newly written file to ``target``, of which it may be the next version."""
+    (file_system, origin), (_, location) = _locate(spark, source), _locate(spark, target)
+    if not file_system.exists(location.getParent()):
+        file_system.mkdirs(location.getParent())
+    if not file_system.exists(location):
+        if not file_system.rename(origin, location):
+            raise OSError(f"Could not rename {source} to {target}.")
+        return
+    # Only this interface renames over an existing file.
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(origin, location, options)
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Store a few values as a JSON file."""
     file_system, location = _locate(spark, path)

@@ -1,12 +1,13 @@
-"""Stored tables that can be rewritten safely with nothing but Spark's own file writer.
+"""Stored tables that can be rewritten safely.
 
-Both kinds use dynamic partition overwrite, in which Spark writes the new files aside and swaps them
-in only when every task has succeeded. A table has one writer at a time.
+New files are always written aside and swapped in only when every task has succeeded: whole partitions by
+Spark's dynamic overwrite, and single files by renaming. A table has one writer at a time.
 """
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 
 from catalake.sources import files
 from catalake.sources.schemas import Columns, ddl
+from catalake.sources.swap import FileSwap
 
 # Each task writes a file per day. For more days than this, the rows are first shuffled by day.
 FEW_DAYS = 3
 
+# The column in which :meth:`DailyTable.read_files` names the file of a row.
+FILE = "_file"
+
 # What Spark calls the partition of rows whose day is null.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -56,6 +61,12 @@ class DailyTable:
         """Make sure that the table exists; rows that it holds stay."""
         files.make_folder(self.spark, self.path)
 
+    def clear(self) -> None:
+        """Replace the whole table by one without rows, whose columns any reader can still see."""
+        no_rows = self.read([])
+        self.overwrite(no_rows)
+        no_rows.drop(self.day_column).write.format(self.file_format).save(f"{self.path}/{self.day_column}={_NO_DAY}")
+
     def day_path(self, day: date) -> str:
         """The folder of one day."""
         return f"{self.path}/{self.day_column}={day.isoformat()}"
@@ -82,6 +93,27 @@ class DailyTable:
             reader = reader.option("basePath", self.path)
         return reader.load(folders).select(*self.columns)
 
+    def data_files(self, days: Iterable[date]) -> dict[str, str]:
+        """The files of ``days``, named from the table's folder, each with a mark that changes when it does."""
+        return {
+            f"{self.day_column}={day}/{name}": mark
+            for day in days
+            for name, mark in files.data_files(self.spark, self.day_path(day)).items()
+        }
+
+    def day_marks(self) -> dict[str, str]:
+        """For each day, as text, a mark that changes whenever the day is written."""
+        listings = {str(day): sorted(self.data_files([day]).items()) for day in self.days()}
+        return {day: sha256(repr(listing).encode()).hexdigest() for day, listing in listings.items()}
+
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        """The rows of some of the :meth:`data_files`, with the name of their file in the column ``FILE``."""
+        reader = self.spark.read.format(self.file_format).schema(ddl(self.columns))
+        if names:
+            reader = reader.option("basePath", self.path)
+        file = F.concat(F.lit(f"{self.day_column}="), self.day_column, F.lit("/"), "_metadata.file_name")
+        return reader.load([f"{self.path}/{name}" for name in sorted(names)]).select(*self.columns, file.alias(FILE))
+
     def overwrite(self, rows: DataFrame) -> Written:
         """Replace the whole table, including days that ``rows`` lacks."""
         return self._write(rows, "static")
@@ -89,38 +121,6 @@ class DailyTable:
     def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> Written:
         """Replace the days found in ``rows``. If the ``days`` are named, those that get no row are emptied."""
         self.recover()
-        return self._replace(rows, days)
-
-    def rewrite_days(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Replace ``days`` by rows that were computed from this very table.
-
-        Swapping in several folders is not atomic, and the old rows exist nowhere else. So the new
-        rows are staged first, and a note lets :meth:`recover` finish the swap after a stop.
-        """
-        staged = files.WorkFolder(self.spark, self._staging_path, "rows")
-        rows.select(*self.columns).write.mode("append").parquet(staged.path)
-        files.write_note(self.spark, self._pending_path, {"folder": staged.name, "days": sorted(days)})
-        self.recover()
-        staged.remove()
-
-    def recover(self) -> None:
-        """Finish a staged rewrite, if one is pending. Call it before reading in order to rewrite."""
-        pending = files.read_note(self.spark, self._pending_path)
-        if pending:
-            reader = self.spark.read.schema(ddl(self.columns))
-            staged = reader.parquet(f"{self._staging_path}/{pending['folder']}")
-            self._replace(staged, map(date.fromisoformat, pending["days"]))
-            files.write_note(self.spark, self._pending_path, {})
-
-    @property
-    def _staging_path(self) -> str:
-        return f"{self.path}/_staging"
-
-    @property
-    def _pending_path(self) -> str:
-        return f"{self._staging_path}/pending.json"
-
-    def _replace(self, rows: DataFrame, days: Iterable[date]) -> Written:
         days = set(days)
         written = self._write(rows, "dynamic", days)
         for day in days - written.days:
@@ -129,6 +129,19 @@ class DailyTable:
                 no_rows.write.format(self.file_format).mode("overwrite").save(self.day_path(day))
         return written
 
+    def replace_files(self, names: Collection[str], rows: DataFrame) -> frozenset[date]:
+        """Replace some of the :meth:`data_files` of a Parquet table by ``rows``; return the days of both."""
+        observation = Observation()
+        arranged = arranged_for_writing(rows.select(*self.columns), (), self.day_column)
+        observed = arranged.observe(observation, F.collect_set(self.day_column).alias("days"))
+        FileSwap(self.spark, self.path).replace(names, observed, self.day_column)
+        folders = {name.partition("/")[0].removeprefix(f"{self.day_column}=") for name in names}
+        return frozenset([*observation.get["days"], *map(date.fromisoformat, folders)])
+
+    def recover(self) -> None:
+        """Finish a replacement of files that a stop has cut short. Call it before reading in order to rewrite."""
+        FileSwap(self.spark, self.path).finish()
+
     def _write(self, rows: DataFrame, overwrite_mode: str, days: Collection[date] = ()) -> Written:
         observation = Observation()
         (
@@ -160,6 +173,10 @@ class SnapshotTable:
         """Make sure that the table exists; rows that it holds stay."""
         files.make_folder(self.spark, self._current_path)
 
+    def clear(self) -> None:
+        """Replace the table by one without rows, whose columns any reader can still see."""
+        self.spark.read.schema(ddl(self.columns)).parquet().write.mode("overwrite").parquet(self._current_path)
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self.spark.read.schema(ddl(self.columns)).parquet(self._current_path)
@@ -178,7 +195,7 @@ class SnapshotTable:
         )
         row_count = observation.get["rows"]
         if row_count == 0:
-            rows.limit(0).write.mode("overwrite").parquet(self._current_path)
+            self.clear()
         return row_count
 
     @property

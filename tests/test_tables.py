@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from catalake.operators.merge import upsert
 from catalake.sources import files
-from catalake.sources.scratch import materialize_measured, scratch_dir
+from catalake.sources.scratch import materialize, materialize_measured, release, scratch_dir
 from catalake.sources.tables import DailyTable, SnapshotTable
 from tests.comparing import rows_of
 from tests.samples import day, file_states, frame
@@ -26,7 +26,7 @@ def table(spark, tmp_path):
 
 
 def merge(table, rows, **options):
-    upsert(table, frame(table.spark, COLUMNS, rows), ["item"], [F.desc("version")], **options)
+    return upsert(table, frame(table.spark, COLUMNS, rows), ["item"], [F.desc("version")], **options)
 
 
 def failing(spark):
@@ -105,20 +105,54 @@ def test_upsert_does_not_depend_on_how_loads_are_cut_or_repeated(table):
 
 
 def test_upsert_that_stops_in_the_middle_of_its_swap_loses_nothing(spark, table, monkeypatch):
-    replace = DailyTable._replace
+    put_in_place = files.put_in_place
 
-    def empty_the_days_and_stop(self, rows, days):
-        replace(self, rows.limit(0), days)
+    def rename_one_file_and_stop(*arguments):
+        put_in_place(*arguments)
         raise KeyboardInterrupt
 
     merge(table, [("z", day(1), 1)])
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(DailyTable, "_replace", empty_the_days_and_stop)
+        patch.setattr(files, "put_in_place", rename_one_file_and_stop)
         merge(table, [("a", day(2), 2)])
-    merge(table, [("a", day(2), 2)])
+    merge(table, [])
     assert rows_of(table.read()) == [("a", day(2), 2), *FIRST_LOAD[1:], ("z", day(1), 1)]
 
 
+def test_repeated_and_losing_arrivals_write_nothing_and_new_keys_rewrite_nothing(table):
+    before = file_states(table.path)
+    assert merge(table, [*FIRST_LOAD, ("b", day(2), 0), ("c", day(9), 0)]) == set()
+    assert file_states(table.path) == before
+    assert merge(table, [("new", day(1), 1)]) == {day(1)}
+    assert before.items() < file_states(table.path).items()
+
+
+@pytest.mark.parametrize("keys", [["item"], ["item", "batch_date"]])
+def test_one_winner_rewrites_one_file_of_a_large_day_once(spark, tmp_path, monkeypatch, keys):
+    table = DailyTable(spark, str(tmp_path / "large day"), COLUMNS)
+    rows = frame(spark, COLUMNS, [(str(number), day(1), 1) for number in range(1000)])
+    table.replace_days(rows.repartition(10), [day(1)])
+    before, staged, put_in_place = table.data_files([day(1)]), [], files.put_in_place
+
+    def note_and_rename(spark, source, target):
+        staged.append(Path(source).stat().st_ino)
+        put_in_place(spark, source, target)
+
+    monkeypatch.setattr(files, "put_in_place", note_and_rename)
+    upsert(table, frame(spark, COLUMNS, [("7", day(1), 2), ("8", day(1), 0), ("9", day(1), 1)]), keys, [F.desc("version")])
+    [(rewritten, _)] = table.data_files([day(1)]).items() - before.items()
+    assert staged == [Path(table.path, rewritten).stat().st_ino]
+    assert rows_of(table.read().groupBy("version").count()) == [(1, 999), (2, 1)]
+
+
+def test_a_released_scratch_table_is_gone_and_no_other_table_can_be_released(spark, table):
+    stored = materialize(spark.range(5))
+    path = stored.inputFiles()[0]
+    release(stored, table.read())
+    assert not files.exists(spark, path)
+    assert rows_of(table.read()) == FIRST_LOAD
+
+
 def test_note_that_was_cut_short_counts_as_missing(spark, tmp_path):
     path = tmp_path / "notes" / "progress.json"
     assert files.read_note(spark, str(path)) == {}
