@@ -30,12 +30,16 @@ def read_all_records(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """Read an input table as a stream of its files, so that a backlog is worked off in portions."""
+    """Read an input table as a stream of its files, so that a backlog is worked off in portions.
+
+    A file counts however old it is, as a backlog that was moved in with its times kept may be.
+    """
     path = f"{data_dir}/{table}.parquet"
     if files.is_file(spark, path):
         # The file source wants a folder or a pattern; the braces make a pattern of a single file.
         path = f"{data_dir}/{{{table}.parquet}}"
-    return spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
 
 
 def stream_records(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

@@ -40,8 +40,5 @@ class FirstHits:
 
     def apply_batch(self, hits: DataFrame) -> None:
         """Merge a portion of hits into the table. Their payloads are parsed once and not kept."""
-        identified = identify_items(spread(hits)).where("item_id IS NOT NULL").persist()
-        try:
-            upsert(self.table, identified, ["item_id", "source", "batch_date"], ["hit_id"])
-        finally:
-            identified.unpersist()
+        identified = identify_items(spread(hits)).where("item_id IS NOT NULL")
+        upsert(self.table, identified, ["item_id", "source", "batch_date"], ["hit_id"])

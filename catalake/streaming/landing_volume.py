@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from catalake.functions.times import utc_date, utc_hour
 from catalake.operators.combine import stack
-from catalake.sources.tables import SnapshotTable, distinct_days
+from catalake.sources.tables import SnapshotTable
 from catalake.streaming import runner
 from catalake.streaming.ledger import Ledger
 
@@ -34,8 +34,8 @@ _HOURLY_COLUMNS = {
 class LandingVolume:
     """The hourly figures, and the ledger of arrivals that they are counted from.
 
-    All copies of a record share its landing time. So copies need only be looked for within one landing
-    day, and a micro-batch recounts just the days that it adds to.
+    All copies of a record share its landing time, so they need only be looked for in the hours of a micro-batch.
+    Each micro-batch counts its own new records, and the figures are the sums of those subtotals.
     """
 
     spark: SparkSession
@@ -46,6 +46,12 @@ class LandingVolume:
         """One narrow row per record, by landing day."""
         return Ledger(self.spark, f"{self.output_dir}/arrivals", _ARRIVAL_COLUMNS, ("landing_date",))
 
+    @property
+    def subtotals(self) -> Ledger:
+        """The hourly figures of each micro-batch alone, by landing day."""
+        columns = {**_HOURLY_COLUMNS, "landing_date": "date"}
+        return Ledger(self.spark, f"{self.output_dir}/subtotals", columns, ("landing_date",))
+
     @property
     def table(self) -> SnapshotTable:
         """The stored hourly figures."""
@@ -58,26 +64,35 @@ class LandingVolume:
         return runner.start(arrivals, self.apply_batch, f"{self.output_dir}/checkpoint", every)
 
     def apply_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Note the records that are new, and recount the landing days that the micro-batch touches."""
-        days = distinct_days(arrivals, "landing_date")
-        known = self.arrivals.read(days, before=batch_id)
-        identity = ["source", "record_id"]
+        """Note and count the records that are new, and bring the figures of their landing days up to date."""
+        hour = F.unix_seconds("window_start")
+        days, *span = arrivals.agg(F.collect_set("landing_date"), F.min(hour), F.max(hour)).first()
+        in_span = F.col("window_start").between(*(F.timestamp_seconds(F.lit(end).cast("bigint")) for end in span))
+        known, identity = self.arrivals.read(days, before=batch_id).where(in_span), ["source", "record_id"]
         self.arrivals.add(arrivals.dropDuplicates(identity).join(known, identity, "left_anti"), days, batch_id)
 
-        # A stop in the very middle of its replacement leaves the table empty; then all days are counted anew.
-        counted, delay = self.table.read(), F.datediff("landing_date", "batch_date")
-        recounted = (
-            self.arrivals.read(days if counted.inputFiles() else None)
-            .groupBy("source", "window_start")
-            .agg(
-                F.count("*").alias("record_count"),
-                F.count_if(delay > 0).alias("late_records"),
-                F.max(delay).alias("max_delay_days"),
-                F.max("batch_date").alias("newest_batch"),
-            )
+        delay = F.datediff("landing_date", "batch_date")
+        each_record = self.arrivals.added_by(days, batch_id).withColumns(
+            {
+                "record_count": F.lit(1),
+                "late_records": F.when(delay > 0, 1).otherwise(0),
+                "max_delay_days": delay,
+                "newest_batch": F.col("batch_date"),
+            }
         )
-        other_days = counted.where(~utc_date(F.col("window_start")).isin(days))
-        self.table.overwrite(stack([recounted, other_days]))
+        self.subtotals.add(_by_hour(each_record), days, batch_id)
+
+        # A stop in the very middle of its replacement leaves the table empty; then all days are summed anew.
+        counted = self.table.read()
+        summed = _by_hour(self.subtotals.read(days if counted.inputFiles() else None))
+        self.table.overwrite(stack([summed, counted.where(~utc_date(F.col("window_start")).isin(days))]))
+
+
+def _by_hour(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("source", "window_start", "landing_date").agg(
+        *(F.sum(name).alias(name) for name in ("record_count", "late_records")),
+        *(F.max(name).alias(name) for name in ("max_delay_days", "newest_batch")),
+    )
 
 
 def _as_arrivals(records: DataFrame, source: str) -> DataFrame:

@@ -25,10 +25,13 @@ class Ledger:
 
     def read(self, days: Collection[date] | None = None, before: int | None = None) -> DataFrame:
         """The rows of all days or of ``days``; with ``before``, only those of earlier micro-batches."""
-        table = DailyTable(self.spark, self.path, {**self.columns, "batch_id": "bigint"}, self.partitions[0])
-        rows = table.read(table.days() if days is None else days)
+        rows = self._numbered(days)
         return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
+    def added_by(self, days: Collection[date], batch_id: int) -> DataFrame:
+        """The rows of one micro-batch, which fall on ``days``."""
+        return self._numbered(days).where(F.col("batch_id") == batch_id).drop("batch_id")
+
     def add(self, rows: DataFrame, days: Collection[date], batch_id: int) -> None:
         """Store a micro-batch's rows, which fall on ``days``."""
         (
@@ -39,3 +42,7 @@ class Ledger:
             .partitionBy(*self.partitions, "batch_id")
             .parquet(self.path)
         )
+
+    def _numbered(self, days: Collection[date] | None) -> DataFrame:
+        table = DailyTable(self.spark, self.path, {**self.columns, "batch_id": "bigint"}, self.partitions[0])
+        return table.read(table.days() if days is None else days)

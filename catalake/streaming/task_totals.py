@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from catalake.gold.models import download_totals
+from catalake.operators.combine import stack
 from catalake.operators.merge import upsert
+from catalake.outcomes import report_frame
 from catalake.silver.listings import MODELS
-from catalake.sources.tables import DailyTable, SnapshotTable
+from catalake.sources.tables import FILE, DailyTable, SnapshotTable
 from catalake.streaming import runner
 
 _MODEL_COLUMNS = {
@@ -32,7 +34,8 @@ _TOTAL_COLUMNS = {
 class TaskTotals:
     """The totals, and the narrow table of current listings that they are summed from.
 
-    Summing anew, instead of adding differences, is what makes a replayed micro-batch harmless.
+    Each file of listings has its own subtotals, and a micro-batch sums only the files that are new or changed.
+    Replacing subtotals, instead of adding differences, is what makes a replayed micro-batch harmless.
     """
 
     spark: SparkSession
@@ -48,6 +51,11 @@ class TaskTotals:
         """The stored totals."""
         return SnapshotTable(self.spark, f"{self.output_dir}/task_totals", _TOTAL_COLUMNS)
 
+    @property
+    def subtotals(self) -> SnapshotTable:
+        """The totals of each version of a file of listings; those too weak to count have no task."""
+        return SnapshotTable(self.spark, f"{self.output_dir}/subtotals", {FILE: "string", "mark": "string", **_TOTAL_COLUMNS})
+
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of model records."""
         self.table.create()
@@ -56,4 +64,22 @@ class TaskTotals:
     def apply_batch(self, records: DataFrame) -> None:
         """Merge a portion of model records and bring the totals up to date."""
         upsert(self.current_models, MODELS.clean(records), ["model_id"], MODELS.recency())
-        self.table.overwrite(download_totals(self.current_models.read(), "pipeline_tag"))
+        self._update_subtotals()
+        sums = (F.sum(name).alias(name) for name in _TOTAL_COLUMNS if name != "pipeline_tag")
+        self.table.overwrite(self.subtotals.read().where("pipeline_tag IS NOT NULL").groupBy("pipeline_tag").agg(*sums))
+
+    def _update_subtotals(self) -> None:
+        self.subtotals.create()
+        stored = self.current_models.data_files(self.current_models.days()).items()
+        summed = set(map(tuple, self.subtotals.read().select(FILE, "mark").distinct().collect()))
+        fresh = (
+            self.current_models.read_files([name for name, _ in stored - summed])
+            .groupBy(FILE, F.when(F.col("is_high_quality"), F.col("pipeline_tag")).alias("pipeline_tag"))
+            .agg(
+                F.count("*").alias("model_count"),
+                F.sum("downloads").alias("total_downloads"),
+                F.sum("likes").alias("total_likes"),
+            )
+        )
+        marks = report_frame(self.spark, stored, f"{FILE} string, mark string")
+        self.subtotals.overwrite(stack([fresh.join(marks, FILE), self.subtotals.read().join(marks, [FILE, "mark"])]))

@@ -1,5 +1,7 @@
 """Streams end with the same tables however their input is cut, and across restarts and replays."""
 
+import os
+import time
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ from catalake.catalog import sql_definitions
 from catalake.silver.listings import REPOS
 from catalake.sources.inputs import INPUT_TABLES, stream_input, stream_records
 from catalake.sources.schemas import SOURCES
+from catalake.sources.tables import DailyTable
 from catalake.streaming import runner
 from catalake.streaming.file_gate import FileGate
 from catalake.streaming.first_hits import FirstHits
@@ -66,7 +69,7 @@ def stopping_before_commit(start):
     "follow",
     [stream_landed_files, stream_first_seen_hits, stream_silver_repos, stream_task_totals, stream_landing_volume],
 )
-def test_result_survives_shuffled_portions_and_a_stop(spark, data_dirs, tmp_path, monkeypatch, follow):
+def test_result_survives_shuffled_portions_old_files_and_a_stop(spark, data_dirs, tmp_path, monkeypatch, follow):
     tables = {name: pq.read_table(f"{data_dirs['odd']}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
     for rows in tables.values():
         Random(6).shuffle(rows)
@@ -79,7 +82,12 @@ def test_result_survives_shuffled_portions_and_a_stop(spark, data_dirs, tmp_path
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patch.setattr(runner, "start", stopping_before_commit(runner.start))
         follow(spark, deliver(1), output)
-    result = follow(spark, deliver(2), output)
+
+    # The last portion is a backlog that was moved in with its times kept.
+    earlier, inputs, month_ago = file_states(tmp_path / "inputs"), deliver(2), time.time() - 30 * 86_400
+    for path in file_states(inputs).keys() - earlier.keys():
+        os.utime(path, (month_ago, month_ago))
+    result = follow(spark, inputs, output)
 
     expected = run_sql(sql_definitions()[follow.__name__], data_dirs["odd"])
     assert_same_result(result.select(*expected.column_names).toArrow(), expected)
@@ -134,3 +142,12 @@ def test_model_takes_its_downloads_along_to_a_new_task_and_away_when_it_fades(sp
     assert after(model(2, model_id="m", batch_date=day(3), pipeline_tag="robotics")) == [("robotics", 1, 500, 0)]
     assert after(model(3, model_id="m", batch_date=day(1), downloads=9000)) == [("robotics", 1, 500, 0)]
     assert after(model(4, model_id="m", batch_date=day(4), downloads=None)) == []
+
+
+def test_task_totals_sum_only_the_files_that_changed(spark, tmp_path, monkeypatch):
+    totals, read, read_files = TaskTotals(spark, str(tmp_path)), [], DailyTable.read_files
+    totals.apply_batch(records_frame(spark, "models", [model(number, batch_date=day(number)) for number in (1, 2, 3)]))
+    monkeypatch.setattr(DailyTable, "read_files", lambda table, names: read.append(names) or read_files(table, names))
+    totals.apply_batch(records_frame(spark, "models", [model(4, model_id="acme/net2", batch_date=day(2), downloads=600)]))
+    assert [name.split("/")[0] for name in read[-1]] == [f"batch_date={day(2)}"]
+    assert rows_of(totals.table.read()) == [("translation", 3, 1600, 0)]
