@@ -1 +1 @@
-"""Models learned from the silver tables with Spark MLlib. Each is judged on rows that it never saw."""
+"""Models learned from the silver tables. Each is judged on rows that it never saw."""

@@ -2,19 +2,14 @@
 
 from datetime import UTC, datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalake.gold.papers import CATEGORY_LABELS
+from catalake.operators.combine import lookup
 from catalake.silver.listings import high_quality
 from catalake.sources.scratch import materialize, materialize_measured
 
-# A model has one weight per class and token. It knows the commonest tokens that fit in this many weights.
-_MAX_WEIGHTS = 2**20
-
 
 def predict_paper_categories(papers: DataFrame, test_days: int = 7) -> DataFrame:
     """Learn the searched categories from title and abstract; predict them for the last ``test_days`` days."""
@@ -26,7 +21,7 @@ def predict_paper_categories(papers: DataFrame, test_days: int = 7) -> DataFrame
         latest=F.max("batch_date"),
     )
     age = F.datediff(F.lit(figures["latest"]), "batch_date")
-    return _classify(labelled, trains=age >= test_days).select(
+    return _classify(labelled, "paper_id", trains=age >= test_days).select(
         "paper_id", F.col("actual").alias("actual_category"), F.col("predicted").alias("predicted_category")
     )
 
@@ -38,29 +33,45 @@ def predict_model_tasks(current_models: DataFrame, cutoff: datetime = datetime(2
         current_models.select("model_id", "created_at", F.col("pipeline_tag").alias("actual"), tokens.alias("tokens"))
     )
     trains = F.col("actual").isNotNull() & F.coalesce(F.col("created_at") < cutoff, F.lit(False))
-    return _classify(described, trains).select(
+    return _classify(described, "model_id", trains).select(
         "model_id", F.col("actual").alias("actual_task"), F.col("predicted").alias("predicted_task")
     )
 
 
-def _classify(rows: DataFrame, trains: Column) -> DataFrame:
+def _classify(rows: DataFrame, key: str, trains: Column) -> DataFrame:
     """Learn ``actual`` from the ``tokens`` of the training rows, and add ``predicted`` to the others.
 
     The model is complement naive Bayes (Rennie, Shih, Teevan and Karger, ICML 2003). It judges a class by
-    the rows outside it, so small classes are estimated as well as large ones. Training takes a fixed
-    number of aggregations, and prediction needs no shuffle.
+    the rows outside it, so small classes are estimated as well as large ones. It is a table of the tokens and
+    classes that occur together, which is joined to the rows, so there may be any number of either. Of classes
+    with equal scores, the first by name wins.
     """
-    # A token that every row has keeps the vocabulary from being empty.
-    rows = rows.withColumn("tokens", F.array_append("tokens", ""))
-    training, others = rows.where(trains), rows.where(~trains)
-    indexer = StringIndexer(inputCol="actual", outputCol="label").fit(training)
-    classes = list(indexer.labels)
-    if not classes:
-        return others.withColumn("predicted", F.lit(None).cast("string"))
+    # A token that every row has gives every class a score, also for rows without known tokens.
+    uses = rows.withColumn("token", F.explode(F.array_append("tokens", "")))
+    pairs = materialize(uses.where(trains).groupBy("token", F.col("actual").alias("predicted")).count())
+    tokens, totals = materialize_measured(
+        pairs.groupBy("token").agg(F.sum("count").alias("of_token")), uses=F.sum("of_token"), tokens=F.count("*")
+    )
+    classes = pairs.groupBy("predicted").agg(F.sum("count").alias("of_class"))
 
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=max(_MAX_WEIGHTS // len(classes), 1)),
-        NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(training)).transform(others)
+    # A use scores -log((of_token - count + 1) / (uses - of_class + tokens)). Without what is the same for all
+    # classes, that is a base for each known token, and a gain only where token and class occur together.
+    model = lookup(lookup(pairs, tokens, ["token"]), classes, ["predicted"]).select(
+        "token",
+        "predicted",
+        (F.log1p("of_token") - F.log1p(F.col("of_token") - F.col("count"))).alias("gain"),
+        F.log((totals["uses"] or 0) + totals["tokens"] - F.col("of_class")).alias("base"),
+    )
+    score = F.round(F.sum("gain") + F.max(F.col("known") * F.col("base")), 9)
+    best = (
+        uses.where(~trains)
+        .select(key, "token")
+        .join(tokens, "token", "left_semi")
+        .withColumn("known", F.count("*").over(Window.partitionBy(key)))
+        .join(model, "token")
+        .groupBy(key, "predicted")
+        .agg((-score).alias("loss"))
+        .groupBy(key)
+        .agg(F.min(F.struct("loss", "predicted"))["predicted"].alias("predicted"))
+    )
+    return rows.where(~trains).join(best, key, "left")

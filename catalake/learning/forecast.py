@@ -2,27 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalake.silver.listings import high_quality
 from catalake.sources.scratch import materialize_measured
 
-# With fewer examples than this a regression is less trustworthy than carrying the past pace forward.
-MIN_EXAMPLES = 50
-
 _LOOKBACK_HORIZONS = 3
-_RIDGE_PENALTY = 1e-4
+# The past pace weighs about as much as one example, however many there are.
+_RIDGE_PENALTY = 1.0
 
 
 def forecast_star_gains(repos: DataFrame, horizon: int = 7, holdout: int = 7) -> DataFrame:
     """Predict each repository's gain over ``horizon`` days from an origin ``holdout`` days before the end.
 
-    The model is a regression on the logarithm of the gain, and learns only from gains that were complete
-    by the origin. ``actual_gain`` is what really followed, where that is known; a ``holdout`` of 0 looks
-    into the future.
+    The model carries the past pace forward and corrects its logarithm by a ridge regression, so that without
+    examples it predicts the pace. It learns only from gains that were complete by the origin. ``actual_gain``
+    is what really followed, where that is known; a ``holdout`` of 0 looks into the future.
     """
     listings, figures = materialize_measured(_with_history(high_quality(repos), horizon), latest=F.max("batch_date"))
     origin = figures["latest"] and figures["latest"] - timedelta(days=holdout)
@@ -61,20 +58,19 @@ def _with_history(repos: DataFrame, horizon: int) -> DataFrame:
 
 def _fit_log_gain(examples: DataFrame) -> Column:
     """The fitted model, as an expression over the columns of :func:`_with_history`."""
-    if examples.count() < MIN_EXAMPLES:
-        return F.log1p("longer_pace")
-
-    # The longer a repository has been watched, the more its own pace counts and the less its size.
-    trust = F.col("days_seen") / (F.col("days_seen") + 1)
-    features = {
-        "trust": trust,
-        "trusted_recent_pace": trust * F.log1p("recent_pace"),
-        "trusted_longer_pace": trust * F.log1p("longer_pace"),
-        "size": F.log1p("stars"),
-        "untrusted_size": (1 - trust) * F.log1p("stars"),
-    }
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    training = assembler.transform(examples.withColumns({**features, "label": F.log1p("actual_gain")}))
-    model = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(training)
-    terms = (feature * float(weight) for feature, weight in zip(features.values(), model.coefficients, strict=True))
-    return sum(terms, F.lit(model.intercept))
+    pace, size = F.log1p("longer_pace"), F.log1p("stars")
+    # The longer a repository has been watched, the more its own pace counts and the less its size. Those that
+    # were never watched have weights of their own, since they teach nothing about the pace.
+    trust, is_new = F.col("days_seen") / (F.col("days_seen") + 1), (F.col("days_seen") == 0).cast("double")
+    doubt = 1 - trust - is_new
+    features = [
+        *(trust * feature for feature in (1, size, pace, F.log1p("recent_pace") - pace)),
+        *(doubt * feature for feature in (1, size, pace)),
+        *(is_new * feature for feature in (1, size)),
+    ]
+    count = len(features)
+    values = examples.select(*features, F.log1p("actual_gain") - pace).toDF(*(f"x{i}" for i in range(count + 1)))
+    sums = values.selectExpr(*(f"coalesce(sum(x{i} * x{j}), 0D)" for i in range(count) for j in range(count + 1)))
+    moments = np.reshape(sums.first(), (count, count + 1))
+    weights = np.linalg.solve(moments[:, :-1] + _RIDGE_PENALTY * np.eye(count), moments[:, -1])
+    return sum((feature * weight for feature, weight in zip(features, weights.tolist(), strict=True)), pace)

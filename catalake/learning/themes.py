@@ -8,24 +8,34 @@ from pyspark.sql import functions as F
 from catalake.analytics.links import topic_sets
 from catalake.sources.scratch import materialize_measured
 
-# Topics are hashed, so the size of the cluster centres does not grow with the long tail.
-_HASH_BUCKETS = 2**14
-_MAX_ITERATIONS = 10
 
-
-def cluster_repos(current_repos: DataFrame, clusters: int = 12, seed: int = 0) -> DataFrame:
+def cluster_repos(
+    current_repos: DataFrame,
+    clusters: int = 12,
+    seed: int = 0,
+    hash_buckets: int = 2**14,
+    tolerance: float = 1e-3,
+    max_iterations: int = 1000,
+) -> DataFrame:
     """Assign each repository that has topics to one of ``clusters`` themes, by k-means.
 
     Topic sets are scaled to unit length, so that a long list pulls no harder than a short one. Equal
-    sets always share a theme.
+    sets always share a theme. Topics are hashed to ``hash_buckets`` coordinates, so that the centres do
+    not grow with the long tail; with more of them, fewer topics are taken for one another.
+
+    The fit ends when no centre moves by more than ``tolerance``. If that takes over ``max_iterations``,
+    it raises an error instead of returning unfinished themes.
     """
     sets, figures = materialize_measured(topic_sets(current_repos), repos=F.count("*"))
     if figures["repos"] == 0 or clusters == 1:
         assigned = sets.withColumn("cluster_id", F.lit(0))
     else:
-        hashed = HashingTF(inputCol="topics", outputCol="present", numFeatures=_HASH_BUCKETS).transform(sets)
+        hashed = HashingTF(inputCol="topics", outputCol="present", numFeatures=hash_buckets).transform(sets)
         vectors = Normalizer(inputCol="present", outputCol="features").transform(hashed)
         # The block solver fails when there are fewer distinct sets than clusters.
-        kmeans = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, seed=seed, solver="row", predictionCol="cluster_id")
-        assigned = kmeans.fit(vectors).transform(vectors)
+        kmeans = KMeans(k=clusters, maxIter=max_iterations + 1, tol=tolerance, seed=seed, solver="row")
+        model = kmeans.setPredictionCol("cluster_id").fit(vectors)
+        if model.summary.numIter > max_iterations:
+            raise RuntimeError(f"The themes have not settled after {max_iterations} iterations.")
+        assigned = model.transform(vectors)
     return assigned.select("repo_id", F.array_size("topics").alias("topic_count"), "cluster_id")
