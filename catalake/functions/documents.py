@@ -1,7 +1,4 @@
-"""Strict checks and lenient reading of JSON text.
-
-Where the JSON type of a value matters, the value is held as a Spark variant.
-"""
+"""Strict checks and lenient reading of JSON text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +8,8 @@ from catalake.functions.text import by_name
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_checked_text"
 
-_JSON_TYPES = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
+# The JSON type of a value by its first character, once strings have been emptied.
+_JSON_TYPES = {"": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 _KEY = r'"(?:[^"\\]|\\.)*+"'
 _BLANK_VALUE = r'(?:null|false|""|\[\s*\]|\{\s*\}|-?0(?:\.0+)?(?:[eE][+-]?\d+)?)'
@@ -37,9 +35,26 @@ def carrier_type(data_type: str) -> str:
     return "string" if data_type in ("bigint", "boolean") else data_type
 
 
-def json_type(value: Column) -> Column:
-    """A variant's type: 'null', 'boolean', 'number', 'string', 'array' or 'object'."""
-    return by_name(F.substring_index(F.schema_of_variant(value), "<", 1), _JSON_TYPES, "number")
+def field_types(text: Column) -> Column:
+    """``field`` and ``json_type`` of each top-level key of valid JSON; null unless it is an object.
+
+    The type is 'null', 'boolean', 'number', 'string', 'array' or 'object'. Of a repeated key, the last value counts.
+    """
+    # Values are read as text, in which "12" and 12 look alike. So all strings but the keys are emptied first.
+    emptied = F.regexp_replace(text, rf'({_KEY}\s*+:)|(?=(")){_KEY}', "$1$2$2")
+
+    def typed(entry: Column) -> Column:
+        value = entry["value"]
+        kind = F.when(value.isNull(), "null").otherwise(by_name(F.substring(value, 1, 1), _JSON_TYPES, "number"))
+        return F.struct(entry["key"].alias("field"), kind.alias("json_type"))
+
+    def without_repeats(values: Column) -> Column:
+        keys, entries = F.map_keys(values), F.map_entries(values)
+        last = F.filter(entries, lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - at)
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
+
+    parsed_once = F.array(F.from_json(emptied, "map<string, string>"))
+    return F.transform(F.transform(parsed_once, without_repeats)[0], typed)
 
 
 def has_content(text: Column) -> Column:

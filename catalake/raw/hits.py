@@ -67,9 +67,12 @@ def _model_fields(item: Column) -> Mapping[str, Column]:
 
 
 def _paper_fields(item: Column) -> Mapping[str, Column]:
+    # A single element that is no object makes Spark give up the whole list. Then they are parsed one by one.
+    texts = F.from_json("payload", "authors array<string>")["authors"]
+    authors = F.coalesce(item["authors"], F.transform(texts, lambda text: F.from_json(text, "name string")))
     return {
         "summary": F.substring(empty_to_null(item["summary"]), 1, SUMMARY_LENGTH),
-        "authors": item["authors"]["name"],
+        "authors": authors["name"],
         "primary_category": F.col("search_term"),
     }
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from catalake.outcomes import FAILED, SUCCESS, JobResult, Outcome, report_frame, run_each, side_by_side
 from catalake.raw.gate import GATE_RULES, OK, GateRules, collector_days
 from catalake.raw.hits import first_records
-from catalake.raw.store import land_records, raw_table, read_manifest
+from catalake.raw.store import count_records, land_records, raw_table, read_manifest
 from catalake.sources.lake import Lake
 from catalake.sources.schemas import SOURCES
 from catalake.sources.scratch import materialize_measured
@@ -77,7 +77,7 @@ def check_landed_day(spark: SparkSession, lake_dir: str, day: date, rules: GateR
             return Outcome(source, FAILED, counted.rows, f"the records of {day} do not match their manifest")
         return counted
 
-    counts = run_each(spark, rules, lambda source: raw_table(spark, raw_dir, source).read([day]).count())
+    counts = run_each(spark, rules, lambda source: count_records(raw_table(spark, raw_dir, source), [day]).get(day, 0))
     return [judge(counted) for counted in counts]
 
 

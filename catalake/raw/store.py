@@ -4,6 +4,8 @@ A day of a source is a folder of JSON lines, which many tasks can write and read
 about the whole day lie beside them in a manifest, and vanish with them when the day is replaced.
 """
 
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +23,18 @@ def raw_table(spark: SparkSession, raw_dir: str, source: str) -> DailyTable:
     return DailyTable(spark, f"{raw_dir}/source={source}", columns, file_format="json")
 
 
+def count_records(table: DailyTable, days: Iterable[date]) -> dict[date, int]:
+    """The number of stored records of each of ``days`` that has any. A record is a line, so nothing is parsed."""
+    lines = replace(table, columns={"value": "string", "batch_date": "date"}, file_format="text")
+    return dict(lines.read(days).groupBy("batch_date").count().collect())
+
+
 def land_records(records: DataFrame, raw_dir: str, source: str) -> dict[date, int]:
     """Replace the days found in ``records``, keep all others, and return each new day's record count."""
     spark = records.sparkSession
     table = raw_table(spark, raw_dir, source)
     days = table.replace_days(records).days
-    counts = dict(table.read(days).groupBy("batch_date").count().collect())
+    counts = count_records(table, days)
     ingested_at = datetime.now(UTC).isoformat()
     for day, count in counts.items():
         manifest = {"source": source, "batch_date": day, "record_count": count, "ingested_at": ingested_at}

@@ -1,14 +1,18 @@
 """Handing tables to a database: CSV files for a bulk load, or JDBC."""
 
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from catalake.functions.text import empty_to_null
+from catalake.sources import files
 from catalake.sources.schemas import Columns, ddl
 
+_TIME_FORMATS = {"timestamp": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestamp_ntz": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 # CSV as ``COPY ... (FORMAT csv)`` expects it: no header, doubled quotes, and text taken as it is.
 _CSV_FORMAT = {
     "header": False,
@@ -17,8 +21,8 @@ _CSV_FORMAT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": _TIME_FORMATS["timestamp"],
+    "timestampNTZFormat": _TIME_FORMATS["timestamp_ntz"],
 }
 
 
@@ -34,13 +38,25 @@ def array_literal(items: Column) -> Column:
 def export_csv(rows: DataFrame, path: str) -> Columns:
     """Replace the export at ``path``, one file per task, and return the columns that the files have.
 
-    Lists become array literals; null and empty text both become an empty field.
+    Lists become array literals; null and empty text both become an empty field. All other text is quoted,
+    so that none is taken for a byte order mark or an end-of-data line.
     """
+
+    def field(name: str, data_type: str) -> Column:
+        value = F.col(name)
+        if data_type == "string":
+            text = F.concat(F.lit('"'), F.replace(empty_to_null(value), F.lit('"'), F.lit('""')), F.lit('"'))
+        else:
+            text = F.date_format(value, _TIME_FORMATS[data_type]) if data_type in _TIME_FORMATS else value.cast("string")
+        return F.coalesce(text, F.lit(""))
+
     lists = [column.name for column in rows.schema if isinstance(column.dataType, ArrayType)]
     flat = rows.withColumns({name: array_literal(F.col(name)) for name in lists})
-    texts = [name for name, data_type in flat.dtypes if data_type == "string"]
-    flat = flat.withColumns({name: empty_to_null(F.col(name)) for name in texts})
-    flat.write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
+    # Spark's own quoting is all or nothing, and would turn null into empty text. So it is given finished lines.
+    lines = flat.select(F.concat_ws(",", *starmap(field, flat.dtypes)))
+    lines.write.mode("overwrite").text(path, lineSep="\n")
+    for name in files.data_files(rows.sparkSession, path):
+        files.put_in_place(rows.sparkSession, f"{path}/{name}", f"{path}/{name.replace('.txt', '.csv')}")
     return dict(flat.dtypes)
 
 

@@ -103,7 +103,8 @@ def test_only_one_complete_object_is_a_json_object(check):
 
 def test_json_types(check):
     types = {"null": "null", "true": "boolean", "1.5": "number", '"12"': "string", "[1]": "array", '{"a":1}': "object"}
-    check(lambda value: documents.json_type(F.parse_json(value)), "string", list(types.items()))
+    cases = [(f'{{"a": {value}}}', kind) for value, kind in (types | {r'"\": {"': "string"}).items()]
+    check(lambda record: documents.field_types(record)[0]["json_type"], "string", cases)
 
 
 def test_object_has_content_only_through_a_value_that_is_not_blank(check):

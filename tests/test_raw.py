@@ -166,3 +166,28 @@ def test_bad_value_nulls_only_its_own_field(spark, tmp_path):
         (3, None, None, None, None, None, None),
         (4, "c", None, -3, None, ["x", None, "x"], None),
     ]
+
+
+def test_an_author_that_is_no_object_costs_no_other_name(spark):
+    hits = [hit(1, "papers", {"entry_id": "p", "authors": [{"name": "A"}, "B", {"name": "C"}]})]
+    assert rows_of(first_records(hits_frame(spark, hits), "papers"), "authors") == [(["A", None, "C"],)]
+
+
+def test_paper_files_give_flat_rows_with_parsed_times(spark, tmp_path):
+    first = {"paper_id": "p", "title": " T ", "authors": ["A", None], "published": "1970-01-01T02:01:00+02:00", "x": 1}
+    text = envelope("papers", [first | {"updated": "n/a"}, {}, {"paper_id": "q", "authors": 5, "updated": "1970-01-02"}])
+    folder = write_files(tmp_path, {"c1/papers_2025-03-09.4.json": text, "c1/papers_2025-03-09.5.json": text[:-1]})
+    records = envelopes.read_envelope_records(spark, folder, "papers")
+    columns = ("record_pos", "paper_id", "title", "authors", "unix_seconds(published_ts)", "unix_seconds(updated_ts)")
+    assert rows_of(records.selectExpr(*columns)) == [
+        (0, "p", " T ", ["A", None], 60, None),
+        (1, None, None, None, None, None),
+        (2, "q", None, None, None, 86_400),
+    ]
+    assert set(rows_of(records, "file_id", "batch_date")) == {(4, day(1))}
+
+
+def test_a_file_of_zero_bytes_is_invalid_and_not_missing(spark, tmp_path):
+    texts = {"c1/repos_2025-03-01.json": "", "c1/models_2025-03-01.json": envelope("models", 50)}
+    statuses = gate.collector_days(envelopes.read_deliveries(spark, write_files(tmp_path / "a é", texts)), day=day(1))
+    assert rows_of(statuses, "repos_status", "models_status", "papers_status") == [("invalid_json", "ok", "missing")]
