@@ -1,6 +1,6 @@
 """Jobs that write the gold tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +13,8 @@ from catalake.operators.combine import stack
 from catalake.operators.dedupe import keep_best
 from catalake.outcomes import JobResult, Rejected, outcome_report, report_frame, run_each
 from catalake.silver.listings import LISTINGS, Batch
+from catalake.sources import files
+from catalake.sources.swap import FileSwap
 from catalake.sources.tables import SnapshotTable
 
 CREATED_AT = "gold_created_at"
@@ -44,15 +46,30 @@ GOLD_TABLES = {
 
 
 def write_gold(rows: DataFrame, gold_dir: str, name: str) -> int:
-    """Replace a gold table by ``rows``, stamped with the time of writing, and return their number."""
-    observation = Observation()
-    stamped = rows.withColumn(CREATED_AT, F.current_timestamp())
-    stamped.observe(observation, F.count("*").alias("rows")).write.mode("overwrite").parquet(f"{gold_dir}/{name}")
+    """Replace a gold table by ``rows``, stamped with the time of writing, and return their number.
+
+    If the write fails, the table keeps its old rows.
+    """
+    spark, path, observation = rows.sparkSession, f"{gold_dir}/{name}", Observation()
+    stamped = rows.withColumn(CREATED_AT, F.current_timestamp()).observe(observation, F.count("*").alias("rows"))
+    swap = FileSwap(spark, path)
+    swap.finish()
+    if old_files := files.data_files(spark, path):
+        swap.replace(old_files, stamped)
+    else:
+        stamped.write.mode("append").parquet(path)
     return observation.get["rows"]
 
 
-def read_gold(spark: SparkSession, gold_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+def has_gold(spark: SparkSession, gold_dir: str, name: str) -> bool:
+    """Whether a gold table has ever been written."""
+    return bool(files.data_files(spark, f"{gold_dir}/{name}"))
+
+
+def read_gold(spark: SparkSession, gold_dir: str, name: str, schema: StructType | str | None = None) -> DataFrame:
     """The rows of a stored gold table, without their stamp. A known ``schema`` spares looking it up."""
+    if FileSwap(spark, f"{gold_dir}/{name}").is_pending():
+        raise Rejected(f"the replacement of the gold table {name} is unfinished")
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(f"{gold_dir}/{name}").drop(CREATED_AT)
 
@@ -87,11 +104,15 @@ def kpi_history(spark: SparkSession, gold_dir: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{gold_dir}/{KPI_HISTORY}", {"batch_date": "date", **kpis.FIGURE_TYPES})
 
 
-def update_kpi_history(daily: DataFrame, gold_dir: str) -> int:
-    """Replace or add the rows of the days in ``daily``, keep the others, and return the number of days."""
+def update_kpi_history(daily: DataFrame, gold_dir: str, replacing: Collection[date] = ()) -> int:
+    """Replace or add the rows of the days in ``daily``, and return the number of days.
+
+    Other days keep their rows, except those in ``replacing``.
+    """
     history = kpi_history(daily.sparkSession, gold_dir)
     history.create()
-    versions = stack([daily.withColumn("is_stored", F.lit(False)), history.read().withColumn("is_stored", F.lit(True))])
+    stored = history.read().where(~F.col("batch_date").isin(list(replacing)).eqNullSafe(True))
+    versions = stack([daily.withColumn("is_stored", F.lit(False)), stored.withColumn("is_stored", F.lit(True))])
     return history.overwrite(keep_best(versions, ["batch_date"], ["is_stored"]))
 
 

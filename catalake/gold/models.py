@@ -17,8 +17,8 @@ def top_models(models: DataFrame, ranks_per_task: int = 5) -> DataFrame:
     Global rank and quartile are taken among all high-quality listings.
     """
     listings = high_quality(models)
-    counts = histogram(listings, "pipeline_tag", "downloads")
-    return _placed(listings, top_of_ladder(counts, "downloads", ranks_per_task, by=["pipeline_tag"])).select(
+    counts = materialize(histogram(listings, "pipeline_tag", "downloads"))
+    return _placed(listings, counts, top_of_ladder(counts, "downloads", ranks_per_task, by=["pipeline_tag"])).select(
         "model_id",
         "author",
         "pipeline_tag",
@@ -36,8 +36,8 @@ def top_models(models: DataFrame, ranks_per_task: int = 5) -> DataFrame:
 def download_quartiles(models: DataFrame) -> DataFrame:
     """The download quartile, global rank and rank within its task of every high-quality listing."""
     listings = high_quality(models)
-    counts = histogram(listings, "pipeline_tag", "downloads")
-    return _placed(listings, value_ladder(counts, "downloads", by=["pipeline_tag"])).select(
+    counts = materialize(histogram(listings, "pipeline_tag", "downloads"))
+    return _placed(listings, counts, value_ladder(counts, "downloads", by=["pipeline_tag"])).select(
         "model_id", "batch_date", "pipeline_tag", "downloads", "global_rank", "rank_in_category", "download_quartile"
     )
 
@@ -91,13 +91,14 @@ def download_totals(models: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _placed(listings: DataFrame, task_ladder: DataFrame) -> DataFrame:
+def _placed(listings: DataFrame, task_counts: DataFrame, task_ladder: DataFrame) -> DataFrame:
     """The listings that stand on a step of ``task_ladder``, with both ranks and their quartile.
 
     The two ladders are joined with each other first, so that the listings take part in one join only.
     """
     task_ranks = task_ladder.select("pipeline_tag", "downloads", F.col("dense_rank").alias("rank_in_category"))
-    steps = materialize(lookup(task_ranks, value_ladder(histogram(listings, "downloads"), "downloads"), ["downloads"]))
+    counts = task_counts.groupBy("downloads").agg(F.sum("ties").alias("ties"))
+    steps = materialize(lookup(task_ranks, value_ladder(counts, "downloads"), ["downloads"]))
     quartile = ntile(listings, steps, "downloads", ["model_id", "batch_date"], 4)
     placed = lookup(listings, steps, ["pipeline_tag", "downloads"])
     return placed.withColumns({"global_rank": F.col("dense_rank"), "download_quartile": quartile})

@@ -17,8 +17,8 @@ SHORT_TOPIC = 2
 
 
 def engagement_score() -> Column:
-    """Stars plus weighted forks."""
-    return F.col("stars") + FORK_WEIGHT * F.col("forks")
+    """Stars plus weighted forks. A score beyond the range of bigint is not believed: it is null, and ranks last."""
+    return F.try_add("stars", F.try_multiply("forks", F.lit(FORK_WEIGHT)))
 
 
 def is_meaningful_topic(topic: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catalake.operators.combine import lookup
 from catalake.outcomes import side_by_side
-from catalake.sources.scratch import materialize, materialize_measured
+from catalake.sources.scratch import materialize, materialize_measured, release
 
 # A member with more groups than this is split into shards, each of which is joined on its own.
 GROUPS_PER_SHARD = 100_000
@@ -42,10 +42,12 @@ def membership_pagerank(memberships: DataFrame, steps: int, damping: float) -> D
     received = F.sum("amount")
     new_scores = [F.max("shards").alias("shards"), ((1 - damping) * even_share + damping * received).alias("score")]
 
-    scores = members.select("member_no", "shards", F.lit(even_share).alias("score"))
+    scores = stored = members.select("member_no", "shards", F.lit(even_share).alias("score"))
     for step in range(steps):
         if step and step % _STEPS_PER_CUT == 0:
             scores = materialize(scores)
+            release(stored)
+            stored = scores
         sent = scores.select(to_shards).join(agendas, agenda_key).select(to_groups)
         pools = sent.groupBy("group").agg(received.alias("amount"))
         scores = pools.join(rosters, "group").select(to_members).groupBy("member_no").agg(*new_scores)

@@ -132,3 +132,14 @@ def test_kpi_history_gains_and_replaces_days(spark, silver_dir, tmp_path):
         jobs.run_kpi_history(spark, silver_dir, str(tmp_path), batch).raise_on_failure()
         days = rows_of(history.read(), "batch_date", "total_stars", "total_models")
         assert days == [(day(1), 10, 1), (day(2), 20, 0)]
+
+
+def test_a_write_that_fails_leaves_the_earlier_rows(spark, tmp_path):
+    jobs.write_gold(spark.range(6, numPartitions=3), str(tmp_path), "table")
+    failing = spark.range(9, numPartitions=3).selectExpr("if(id < 8, id, raise_error('made to fail')) AS id")
+    with pytest.raises(Exception, match="made to fail"):
+        jobs.write_gold(failing, str(tmp_path), "table")
+    assert jobs.read_gold(spark, str(tmp_path), "table").count() == 6
+    for rows in (1, 0):
+        assert jobs.write_gold(spark.range(rows), str(tmp_path), "table") == rows
+        assert spark.read.parquet(str(tmp_path / "table")).count() == rows
