@@ -2,7 +2,7 @@
 
 import os
 import re
-from datetime import date
+from datetime import date, timedelta
 from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,11 @@ from catalake.catalog import named_queries
 from catalake.gold.jobs import run_gold, run_kpi_history
 from catalake.outcomes import JobResult, outcome_report, run_each
 from catalake.plans.daily import run_daily
-from catalake.plans.reprocess import run_reprocess
-from catalake.raw.envelopes import read_envelope_files
+from catalake.plans.incremental import run_days
+from catalake.plans.reprocess import run_rebuild, run_reprocess
+from catalake.raw.envelopes import read_deliveries
 from catalake.raw.jobs import check_deliveries, ingest_all_sources
-from catalake.serving import database
+from catalake.serving import audit, database
 from catalake.serving.dashboard import PANELS
 from catalake.serving.health import check_health
 from catalake.serving.jobs import fact_table, load_dimensions, load_facts, set_up
@@ -46,6 +47,17 @@ def daily(
     return run_daily(_hits(spark, input_dir, since), day, lake_dir, resume=not restart)
 
 
+def catch_up(spark: SparkSession, input_dir: str, lake_dir: str, start: date, end: date) -> JobResult:
+    """Run each day of a range in turn, and keep the dimensions and the history of the figures current."""
+    run_dates = [start + timedelta(days=offset) for offset in range((end - start).days + 1)]
+    return run_days(read_input(spark, input_dir, "search_hits"), run_dates, lake_dir)
+
+
+def rebuild(spark: SparkSession, lake_dir: str) -> JobResult:
+    """Rebuild silver, gold and the facts from the lake's own raw layer."""
+    return run_rebuild(spark, lake_dir)
+
+
 def reprocess(spark: SparkSession, lake_dir: str) -> JobResult:
     """Rebuild silver, gold and the facts from the files in the lake's 'landed' folder."""
     return run_reprocess(spark, lake_dir)
@@ -63,7 +75,7 @@ def validate(spark: SparkSession, input_dir: str, day: date) -> JobResult:
 
 def validate_files(spark: SparkSession, lake_dir: str, day: date) -> JobResult:
     """Make the same check on the files in the lake's 'landed' folder."""
-    return check_deliveries(read_envelope_files(spark, Lake(lake_dir).landed), day)
+    return check_deliveries(read_deliveries(spark, Lake(lake_dir).landed), day)
 
 
 def silver(spark: SparkSession, input_dir: str, lake_dir: str) -> JobResult:
@@ -88,10 +100,14 @@ def kpi_history(spark: SparkSession, lake_dir: str, batch: Batch) -> JobResult:
     return run_kpi_history(spark, lake.silver, lake.gold, batch)
 
 
+def setup(spark: SparkSession, lake_dir: str) -> JobResult:
+    """Create the twelve serving tables without rows, emptying any that exist."""
+    return set_up(spark, Lake(lake_dir).serving)
+
+
 def facts(spark: SparkSession, lake_dir: str) -> JobResult:
     """Set up the serving tables where they are missing, and reload the facts from gold."""
     lake = Lake(lake_dir)
-    set_up(spark, lake.serving)
     return load_facts(spark, lake.gold, lake.serving)
 
 
@@ -106,6 +122,12 @@ def health(spark: SparkSession, lake_dir: str, day: date) -> JobResult:
     return check_health(spark, Lake(lake_dir).serving, day)
 
 
+def reconcile(spark: SparkSession, lake_dir: str) -> JobResult:
+    """Compare each fact with its gold table, to find those that show outdated figures."""
+    lake = Lake(lake_dir)
+    return audit.reconcile_facts(spark, lake.gold, lake.serving)
+
+
 def schema() -> str:
     """Print the SQL that creates the serving tables in a database."""
     return "\n\n".join(map(database.create_statement, SERVING_TABLES.values()))
@@ -187,6 +209,8 @@ def _start_stream(spark: SparkSession, name: str, input_dir: str, lake: Lake, ev
 
 COMMANDS = {
     "daily": daily,
+    "catch-up": catch_up,
+    "rebuild": rebuild,
     "reprocess": reprocess,
     "ingest": ingest,
     "validate": validate,
@@ -195,9 +219,11 @@ COMMANDS = {
     "backfill": backfill,
     "gold": gold,
     "kpi-history": kpi_history,
+    "setup": setup,
     "facts": facts,
     "dimensions": dimensions,
     "health": health,
+    "reconcile": reconcile,
     "schema": schema,
     "export": export,
     "publish": publish,

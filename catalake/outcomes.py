@@ -1,9 +1,9 @@
 """Running independent steps side by side, and telling the caller how each of them went."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -40,6 +40,7 @@ class Outcome:
     status: str
     rows: int | None = None
     reason: str | None = None
+    details: Mapping[str, Any] | None = None
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,8 @@ def run_each(spark: SparkSession, names: Iterable[str], step: Callable[[str], in
 def outcome_report(spark: SparkSession, outcomes: Sequence[Outcome]) -> JobResult:
     """The result of a job whose report is just its outcomes."""
     schema = "name string, status string, rows bigint, reason string"
-    return JobResult(report_frame(spark, map(astuple, outcomes), schema), outcomes)
+    lines = [(outcome.name, outcome.status, outcome.rows, outcome.reason) for outcome in outcomes]
+    return JobResult(report_frame(spark, lines, schema), outcomes)
 
 
 def report_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

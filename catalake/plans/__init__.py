@@ -1 +1 @@
-"""Runs that take the lake through several layers: the daily run, and reprocessing from files."""
+"""Runs that take the lake through several layers: one day, a range of days, and rebuilding everything."""

@@ -1,31 +1,54 @@
 """The daily run: from search hits to the serving tables."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalake.outcomes import FAILED, JobResult, Outcome, run_each
 from catalake.plans.stages import Stage, publishing_stages, run_stages
 from catalake.raw.jobs import check_landed_day, land_sources
 from catalake.raw.store import raw_table, read_manifest
-from catalake.silver.jobs import load_days
+from catalake.silver.jobs import LoadFigures, load_days, rebuild
 from catalake.silver.listings import LISTINGS, Listing
 from catalake.sources import files
 from catalake.sources.lake import Lake
 from catalake.sources.schemas import SOURCES
+from catalake.sources.scratch import materialize, release
 from catalake.sources.tables import DailyTable
 
 # Lies in a silver table's folder, and says which landing of each raw day the table was built from.
 _LANDINGS_NOTE = "_landings.json"
 
 
+class Refinement(NamedTuple):
+    """A silver table's rows after an update, the raw days that it read, and the days that gained or lost a row."""
+
+    rows: int
+    days_read: list[date]
+    days_written: list[date]
+
+
 def run_daily(hits: DataFrame, run_date: date, lake_dir: str, resume: bool = True) -> JobResult:
     """Land ``hits``, gate the records of ``run_date``, then build silver, gold and the facts.
 
-    Nothing beyond the raw layer changes unless every source passes the gate. Called again after a
-    stop or a failure, the run resumes at the unfinished stage, unless ``resume`` is off.
+    Nothing beyond the raw layer changes unless every source passes the gate. Called again with the same
+    hits after a stop, the run resumes at the unfinished stage, unless ``resume`` is off.
     """
+    stages, progress_path = daily_stages(hits, run_date, lake_dir), f"{Lake(lake_dir).runs}/daily-{run_date}.json"
+    return run_stages(hits.sparkSession, stages, progress_path, resume, content_mark(hits))
+
+
+def content_mark(rows: DataFrame) -> str:
+    """A checksum of all rows that does not depend on their order."""
+    return str(rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()[0])
+
+
+def daily_stages(hits: DataFrame, run_date: date, lake_dir: str) -> list[Stage]:
+    """The stages of one day's run. The details of a silver outcome are its ``days_read`` and ``days_written``."""
     spark, lake = hits.sparkSession, Lake(lake_dir)
 
     def land_and_gate() -> Sequence[Outcome]:
@@ -34,34 +57,63 @@ def run_daily(hits: DataFrame, run_date: date, lake_dir: str, resume: bool = Tru
         return [attempt if attempt.status == FAILED else verdicts[attempt.name] for attempt in attempts]
 
     def refine() -> Sequence[Outcome]:
-        return run_each(spark, SOURCES, lambda source: refine_new_landings(spark, lake, LISTINGS[source]))
+        days: dict[str, dict] = {}
+
+        def refine_source(source: str) -> int:
+            rows, read, written = refine_new_landings(spark, lake, LISTINGS[source])
+            days[source] = {"days_read": list(map(str, read)), "days_written": list(map(str, written))}
+            return rows
+
+        return [replace(each, details=days.get(each.name)) for each in run_each(spark, SOURCES, refine_source)]
 
-    stages = [Stage("raw", SOURCES, land_and_gate), Stage("silver", SOURCES, refine), *publishing_stages(spark, lake)]
-    return run_stages(spark, stages, f"{lake.runs}/daily-{run_date}.json", resume)
+    return [Stage("raw", SOURCES, land_and_gate), Stage("silver", SOURCES, refine), *publishing_stages(spark, lake)]
 
 
-def refine_new_landings(spark: SparkSession, lake: Lake, listing: Listing) -> int:
-    """Bring a silver table up to date with the raw layer, and return its number of rows.
+def refine_new_landings(spark: SparkSession, lake: Lake, listing: Listing) -> Refinement:
+    """Bring a silver table up to date with the raw layer.
 
     Only days that have landed since the last load are read, so a run costs what its new days cost,
     however long the history is. That includes days that an earlier run landed but did not pass on.
     """
     raw, silver = raw_table(spark, lake.raw, listing.source), listing.table(spark, lake.silver)
     note_path = f"{silver.path}/{_LANDINGS_NOTE}"
-    loaded = files.read_note(spark, note_path)
-    landed = {str(day): read_manifest(spark, lake.raw, listing.source, day) for day in raw.days()}
+    loaded, landed = files.read_note(spark, note_path), _landings(spark, lake, listing.source)
 
     due = {date.fromisoformat(day) for day, manifest in landed.items() if not manifest or loaded.get(day) != manifest}
-    if due:
-        if not listing.is_snapshot and _winner_was_withdrawn(raw, silver, due & silver.days()):
-            due = raw.days()
-        figures = load_days(raw.read(due), listing, lake.silver, due)
-        files.write_note(spark, note_path, landed)
-        if silver.days() <= due:
-            return figures.silver_count
-    return silver.read(silver.days()).count()
-
-
-def _winner_was_withdrawn(raw: DailyTable, silver: DailyTable, days: set[date]) -> bool:
-    """Whether ``days`` landed again without a record that silver holds. Its rivals may lie on any day."""
-    return bool(days) and not silver.read(days).join(raw.read(days), ["record_id", "batch_date"], "left_anti").isEmpty()
+    if not due:
+        return Refinement(silver.read(silver.days()).count(), [], [])
+
+    # A load reads its records several times, and parsing them costs far more than storing them.
+    records = materialize(raw.read(due))
+    silver.recover()
+    if not listing.is_snapshot and _winner_was_withdrawn(listing, records, silver, due & silver.days()):
+        release(records)
+        # From here on all days are due, also for an attempt that follows a stop.
+        files.write_note(spark, note_path, {})
+        due = raw.days()
+        records = materialize(raw.read(due))
+    figures = load_days(records, listing, lake.silver, due)
+    files.write_note(spark, note_path, landed)
+    release(records)
+    rows = figures.silver_count if silver.days() <= due else silver.read(silver.days()).count()
+    return Refinement(rows, sorted(due), sorted(figures.days_written))
+
+
+def refine_all_landings(spark: SparkSession, lake: Lake, listing: Listing) -> LoadFigures:
+    """Rebuild a silver table from every day of the raw layer, so that no day is due afterwards."""
+    raw, landed = raw_table(spark, lake.raw, listing.source), _landings(spark, lake, listing.source)
+    records = materialize(raw.read(raw.days()))
+    figures = rebuild(records, listing, lake.silver)
+    files.write_note(spark, f"{listing.table(spark, lake.silver).path}/{_LANDINGS_NOTE}", landed)
+    release(records)
+    return figures
+
+
+def _landings(spark: SparkSession, lake: Lake, source: str) -> dict[str, dict]:
+    return {str(day): read_manifest(spark, lake.raw, source, day) for day in raw_table(spark, lake.raw, source).days()}
+
+
+def _winner_was_withdrawn(listing: Listing, records: DataFrame, silver: DailyTable, days: set[date]) -> bool:
+    """Whether ``days`` landed again without a record as it won its place in silver. Its rivals may lie on any day."""
+    claim = [*listing.key, "record_id", listing.preferred]
+    return bool(days) and not silver.read(days).select(claim).subtract(listing.contenders(records).select(claim)).isEmpty()

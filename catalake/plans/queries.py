@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalake.plans.daily import run_daily
+from catalake.plans.incremental import run_days
 from catalake.sources.inputs import read_input
 from catalake.sources.scratch import scratch_dir
+from catalake.sources.tables import distinct_days
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,3 +17,9 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = read_input(spark, data_dir, "search_hits")
     run_date = hits.agg(F.max("batch_date")).first()[0] or datetime.now(UTC).date()
     return run_daily(hits, run_date, scratch_dir(spark, "lake")).report
+
+
+def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every day that has hits in turn on one lake, and report what each run read, wrote and left stored."""
+    hits = read_input(spark, data_dir, "search_hits")
+    return run_days(hits, distinct_days(hits), scratch_dir(spark, "lake")).report

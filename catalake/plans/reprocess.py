@@ -1,13 +1,18 @@
-"""Rebuilding every layer from the delivered files, as is needed after a cleaning rule has changed."""
+"""Rebuilding every layer from the raw layer or the delivered files, as is needed after a cleaning rule has changed."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from catalake.outcomes import JobResult
+from catalake.outcomes import JobResult, report_frame
+from catalake.plans.daily import refine_all_landings
+from catalake.plans.inventory import stored_counts
 from catalake.plans.stages import Stage, publishing_stages, run_stages
 from catalake.raw.envelopes import read_envelope_files, unpack_records
 from catalake.silver.jobs import LoadFigures, load_sources, rebuild
-from catalake.silver.listings import Listing
+from catalake.silver.listings import LISTINGS, Listing
+from catalake.sources import files
 from catalake.sources.lake import Lake
 from catalake.sources.schemas import SOURCES
 from catalake.sources.scratch import materialize
@@ -32,3 +37,30 @@ def run_reprocess(spark: SparkSession, lake_dir: str) -> JobResult:
 
     stages = [Stage("silver", SOURCES, lambda: load_sources(spark, refine).outcomes), *publishing_stages(spark, lake)]
     return run_stages(spark, stages, f"{lake.runs}/reprocess.json", resume=False)
+
+
+def run_rebuild(spark: SparkSession, lake_dir: str, listings: Mapping[str, Listing] = LISTINGS) -> JobResult:
+    """Rewrite silver, gold and the facts from all that the lake's own ingestion has landed, by the rules of ``listings``.
+
+    The raw layer is only read, and not gated. The report gives the stored rows of each table before and after, and
+    for silver the high-quality ones. A stopped run starts over.
+    """
+    lake = Lake(lake_dir)
+    if not files.exists(spark, lake.raw):
+        raise FileNotFoundError(f"There is no raw layer at {lake.raw} to rebuild from.")
+
+    def refine(listing: Listing) -> LoadFigures:
+        return refine_all_landings(spark, lake, listings[listing.source])
+
+    before = stored_counts(spark, lake)
+    stages = [Stage("silver", SOURCES, lambda: load_sources(spark, refine).outcomes), *publishing_stages(spark, lake)]
+    outcomes = run_stages(spark, stages, f"{lake.runs}/rebuild.json", resume=False).outcomes
+    after = stored_counts(spark, lake)
+
+    lines = []
+    for outcome in outcomes:
+        old, new = before[outcome.name], after[outcome.name]
+        lines.append((*outcome.name.split("/"), outcome.status, old.rows, new.rows, old.high_quality, new.high_quality))
+    schema = """stage string, table_name string, status string, rows_before bigint, rows_after bigint,
+        high_quality_before bigint, high_quality_after bigint"""
+    return JobResult(report_frame(spark, lines, schema), outcomes)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from catalake.gold.jobs import GOLD_TABLES, run_gold
 from catalake.outcomes import FAILED, SKIPPED, JobResult, Outcome, report_frame
-from catalake.serving.jobs import load_facts, set_up
+from catalake.serving.jobs import load_facts
 from catalake.serving.schema import FACTS
 from catalake.sources import files
 from catalake.sources.lake import Lake
@@ -18,34 +18,39 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Stage:
-    """One layer's part of a run. It reads only what earlier stages have stored."""
+    """One layer's part of a run. It reads only what earlier stages have stored.
+
+    A failure in a stage that is not ``vital`` stops no later one.
+    """
 
     name: str
     tables: Sequence[str]
     run: Callable[[], Sequence[Outcome]]
+    vital: bool = True
 
 
 def publishing_stages(spark: SparkSession, lake: Lake) -> list[Stage]:
     """The stages that follow silver in every run."""
-
-    def serve() -> Sequence[Outcome]:
-        set_up(spark, lake.serving)
-        return load_facts(spark, lake.gold, lake.serving).outcomes
-
     return [
         Stage("gold", list(GOLD_TABLES), lambda: run_gold(spark, lake.silver, lake.gold).outcomes),
-        Stage("serving", list(FACTS), serve),
+        Stage("serving", list(FACTS), lambda: load_facts(spark, lake.gold, lake.serving).outcomes, vital=False),
     ]
 
 
-def run_stages(spark: SparkSession, stages: Sequence[Stage], progress_path: str, resume: bool) -> JobResult:
-    """Run the stages in order; after a failed one, the tables of all later stages are 'skipped'.
+def run_stages(
+    spark: SparkSession, stages: Sequence[Stage], progress_path: str, resume: bool, input_mark: str = ""
+) -> JobResult:
+    """Run the stages in order; after a failed vital one, the tables of all later stages are 'skipped'.
 
-    With ``resume``, stages that an unfinished earlier attempt completed are reported, not repeated. A
-    run that reaches its end leaves no progress behind, so the next one starts from the beginning.
+    With ``resume``, stages that an unfinished earlier attempt with the same ``input_mark`` completed are
+    reported, not repeated. A run that gets through its last stage, even with failures there, leaves no
+    progress behind, so the next one starts from the beginning.
     """
-    progress = files.read_note(spark, progress_path) if resume else {}
-    files.write_note(spark, progress_path, progress)
+    note = files.read_note(spark, progress_path)
+    if not resume or note.get("input") != input_mark:
+        note = {"input": input_mark, "completed": {}}
+    files.write_note(spark, progress_path, note)
+    progress = note["completed"]
     lines, outcomes, halted = [], [], False
     for stage in stages:
         if halted:
@@ -55,14 +60,12 @@ def run_stages(spark: SparkSession, stages: Sequence[Stage], progress_path: str,
             results = [Outcome(**noted) for noted in progress[stage.name]]
         else:
             results = stage.run()
-            halted = any(result.status == FAILED for result in results)
+            halted = stage.vital and any(result.status == FAILED for result in results)
             if not halted:
                 progress[stage.name] = [asdict(result) for result in results]
-                files.write_note(spark, progress_path, progress)
+            files.write_note(spark, progress_path, {} if stage is stages[-1] else note)
         lines += [(stage.name, result.name, result.status, result.rows) for result in results]
         outcomes += [replace(result, name=f"{stage.name}/{result.name}") for result in results]
 
-    if not halted:
-        files.write_note(spark, progress_path, {})
     report = report_frame(spark, lines, "stage string, table_name string, status string, row_count bigint")
     return JobResult(report, outcomes)

@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from catalake.outcomes import JobResult, outcome_report, run_each
-from catalake.serving.dimensions import DIMENSIONS
-from catalake.serving.jobs import fact_table
+from catalake.serving.jobs import stored_table
 from catalake.serving.rules import require_valid
 from catalake.serving.schema import KPI_FACT, SERVING_TABLES, ServingTable
 from catalake.sources.bulk import copy_to_database, export_csv
@@ -27,11 +26,13 @@ _SQL_TYPES = {
 
 def create_statement(table: ServingTable) -> str:
     """The statement that creates a serving table, with its columns in the order of the exported files."""
+    defaults = {**table.defaults, "inserted_at": "now()"}
 
     def definition(name: str, data_type: str) -> str:
         sql_type = f"VARCHAR({table.widths[name]})" if name in table.widths else _SQL_TYPES[data_type]
         constraints = {"PRIMARY KEY": [table.key], "NOT NULL": table.required, "UNIQUE": table.unique}
-        return " ".join([name, sql_type, *(words for words, columns in constraints.items() if name in columns)])
+        default = [f"DEFAULT {defaults[name]}".upper()] if name in defaults else []
+        return " ".join([name, sql_type, *default, *(words for words, names in constraints.items() if name in names)])
 
     columns = ",\n".join(f"    {definition(*column)}" for column in table.stored_columns.items())
     return f"CREATE TABLE IF NOT EXISTS {table.name} (\n{columns}\n);"
@@ -39,8 +40,7 @@ def create_statement(table: ServingTable) -> str:
 
 def read_served(spark: SparkSession, serving_dir: str, name: str) -> DataFrame:
     """A stored dimension or fact with exactly the columns that it has in a database."""
-    stored = DIMENSIONS[name].table(spark, serving_dir) if name in DIMENSIONS else fact_table(spark, serving_dir, name)
-    return stored.read().select(*SERVING_TABLES[name].stored_columns)
+    return stored_table(spark, serving_dir, name).read().select(*SERVING_TABLES[name].stored_columns)
 
 
 def export_tables(spark: SparkSession, serving_dir: str, export_dir: str) -> JobResult:

@@ -1,12 +1,14 @@
 """The dimensions: one current row per repository and per model, kept up to date by upserts."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from catalake.functions.times import utc_now
 from catalake.operators.merge import upsert
+from catalake.serving.rules import with_defaults
 from catalake.serving.schema import DIM_MODELS, DIM_REPOSITORIES, ServingTable
 from catalake.silver.listings import MODELS, REPOS, Listing
 from catalake.sources.tables import DailyTable
@@ -42,11 +44,29 @@ class Dimension:
         """What the dimension would hold if it were loaded from ``silver`` alone."""
         return self.listing.current(silver).withColumnsRenamed(self.renamed).select(*self.schema.columns)
 
-    def merge(self, silver: DataFrame, serving_dir: str) -> None:
-        """Insert new items and update known ones. An older listing never overwrites a newer one."""
-        arrivals = silver.withColumnsRenamed(self.renamed).withColumn("inserted_at", utc_now())
-        table = self.table(silver.sparkSession, serving_dir)
-        upsert(table, arrivals, [self.listing.item_id], self.listing.recency(), keep_earliest="inserted_at")
+    def merge(self, silver: DataFrame, serving_dir: str, replacing: Collection[date] = ()) -> None:
+        """Insert new items and update known ones. An older listing never overwrites a newer one.
+
+        The exception are stored listings of the days in ``replacing``, which are dropped.
+        """
+        arrivals = with_defaults(silver.withColumnsRenamed(self.renamed), self.schema)
+        upsert(
+            self.table(silver.sparkSession, serving_dir),
+            arrivals.withColumn("inserted_at", utc_now()),
+            [self.listing.item_id],
+            self.listing.recency(),
+            keep_earliest="inserted_at",
+            replacing=replacing,
+        )
+
+    def take_days(self, silver: DailyTable, days: Collection[date], serving_dir: str) -> None:
+        """Merge silver days that are new or were corrected. An item that one has lost goes back to its last listing."""
+        stored, listings, item = self.table(silver.spark, serving_dir), silver.read(days), self.listing.item_id
+        stored.recover()
+        if corrected := stored.days().intersection(days):
+            withdrawn = stored.read(corrected).join(listings, [item, "batch_date"], "left_anti")
+            listings = listings.unionByName(silver.read(silver.days()).join(withdrawn, item, "left_semi"))
+        self.merge(listings, serving_dir, replacing=corrected)
 
 
 REPOSITORY_DIMENSION = Dimension(DIM_REPOSITORIES, REPOS, renamed={"owner_login": "owner"})

@@ -10,9 +10,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from catalake.outcomes import FAILED, SUCCESS, JobResult, Outcome, report_frame, run_each
-from catalake.serving.jobs import fact_table
+from catalake.serving.jobs import fact_table, require_columns
 from catalake.serving.schema import KPI_FACT, SERVING_TABLES
-from catalake.sources import files
 
 # A healthy layer is at most this many days old, and its key facts have at least these rows.
 MAX_AGE_DAYS = 2
@@ -33,13 +32,14 @@ def check_health(
     max_age_days: int = MAX_AGE_DAYS,
     min_rows: Mapping[str, int] = MIN_ROWS,
 ) -> JobResult:
-    """Check that all tables exist, the figures are fresh on ``as_of`` and the key facts are filled.
+    """Check that all tables have their columns, the figures are fresh on ``as_of`` and the key facts are filled.
 
     Every check runs; one whose table is missing or unreadable observes null and fails.
     """
 
     def tables_present() -> int:
-        return len(SERVING_TABLES.keys() & files.child_names(spark, serving_dir))
+        inspected = run_each(spark, SERVING_TABLES, partial(require_columns, spark, serving_dir))
+        return sum(table.status == SUCCESS for table in inspected)
 
     def age_in_days() -> int | None:
         kpis = fact_table(spark, serving_dir, KPI_FACT.name).read()

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalake.functions.times import utc_now
-from catalake.gold.jobs import read_gold
-from catalake.outcomes import JobResult, Skipped, outcome_report, report_frame, run_each
+from catalake.gold.jobs import has_gold, read_gold
+from catalake.outcomes import JobResult, Rejected, Skipped, outcome_report, report_frame, run_each, side_by_side
 from catalake.serving.dimensions import DIMENSIONS
 from catalake.serving.rules import conform, require_valid
-from catalake.serving.schema import DETAIL_FACTS, FACTS, KPI_FACT, ServingTable
+from catalake.serving.schema import DETAIL_FACTS, FACTS, KPI_FACT, SERVING_TABLES, ServingTable
 from catalake.silver.listings import Batch
 from catalake.sources import files
-from catalake.sources.tables import SnapshotTable
+from catalake.sources.tables import DailyTable, SnapshotTable
 
 
 def fact_table(spark: SparkSession, serving_dir: str, name: str) -> SnapshotTable:
@@ -21,12 +21,35 @@ def fact_table(spark: SparkSession, serving_dir: str, name: str) -> SnapshotTabl
     return SnapshotTable(spark, f"{serving_dir}/{name}", FACTS[name].stored_columns)
 
 
-def set_up(spark: SparkSession, serving_dir: str) -> None:
-    """Create, without rows, whichever of the twelve tables is missing."""
-    for dimension in DIMENSIONS.values():
-        dimension.table(spark, serving_dir).create()
-    for name in FACTS:
-        fact_table(spark, serving_dir, name).create()
+def stored_table(spark: SparkSession, serving_dir: str, name: str) -> DailyTable | SnapshotTable:
+    """A stored dimension or fact."""
+    return DIMENSIONS[name].table(spark, serving_dir) if name in DIMENSIONS else fact_table(spark, serving_dir, name)
+
+
+def set_up(spark: SparkSession, serving_dir: str) -> JobResult:
+    """Create all twelve tables without rows, replacing any that exist, and check that each has its columns."""
+
+    def create(name: str) -> int:
+        stored_table(spark, serving_dir, name).clear()
+        require_columns(spark, serving_dir, name)
+        return 0
+
+    return outcome_report(spark, run_each(spark, SERVING_TABLES, create))
+
+
+def set_up_missing(spark: SparkSession, serving_dir: str) -> None:
+    """Create, without rows, whichever of the twelve tables has no file yet."""
+    tables = (stored_table(spark, serving_dir, name) for name in SERVING_TABLES)
+    side_by_side(spark, *(table.clear for table in tables if not files.data_files(spark, table.path)))
+
+
+def require_columns(spark: SparkSession, serving_dir: str, name: str) -> None:
+    """Raise :class:`Rejected` unless a reader who knows only the table's folder finds all its columns and types."""
+    path = stored_table(spark, serving_dir, name).path
+    if not files.data_files(spark, path):
+        raise Rejected("the table has no files")
+    if lacking := SERVING_TABLES[name].stored_columns.items() - set(spark.read.parquet(path).dtypes):
+        raise Rejected(f"the table lacks {', '.join(sorted(map(' '.join, lacking)))}")
 
 
 def load_fact(gold: DataFrame, fact: ServingTable, serving_dir: str) -> int:
@@ -40,16 +63,18 @@ def load_fact(gold: DataFrame, fact: ServingTable, serving_dir: str) -> int:
 def load_facts(spark: SparkSession, gold_dir: str, serving_dir: str) -> JobResult:
     """Reload every fact whose gold table exists, and report each.
 
-    The headline figures go last: their date is what tells readers that the layer is fresh.
+    The headline figures go last: their date is what tells readers that the layer is fresh. Tables
+    that have never been loaded are left set up and empty.
     """
 
     def load(name: str) -> int:
         fact = FACTS[name]
-        if not files.exists(spark, f"{gold_dir}/{fact.origin}"):
+        if not has_gold(spark, gold_dir, fact.origin):
             raise Skipped(f"there is no gold table {fact.origin}")
         return load_fact(read_gold(spark, gold_dir, fact.origin), fact, serving_dir)
 
     attempts = run_each(spark, [fact.name for fact in DETAIL_FACTS], load) + run_each(spark, [KPI_FACT.name], load)
+    set_up_missing(spark, serving_dir)
     outcomes = [replace(attempt, rows=attempt.rows or 0) for attempt in attempts]
     lines = [(outcome.name, FACTS[outcome.name].origin, outcome.status, outcome.rows) for outcome in outcomes]
     report = report_frame(spark, lines, "fact_table string, gold_table string, status string, rows_loaded bigint")

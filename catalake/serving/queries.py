@@ -11,7 +11,7 @@ from catalake.gold import queries as gold
 from catalake.gold.jobs import read_gold, run_gold
 from catalake.operators.combine import stack
 from catalake.outcomes import side_by_side
-from catalake.serving import dashboard, health, jobs
+from catalake.serving import audit, dashboard, health, jobs
 from catalake.serving.dimensions import DIMENSIONS, MODEL_DIMENSION, REPOSITORY_DIMENSION, Dimension
 from catalake.serving.rules import count_violations, refused_values
 from catalake.serving.schema import SERVING_TABLES, ServingTable
@@ -25,10 +25,18 @@ from catalake.sources.scratch import scratch_dir
 def load_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold, load the ten facts and report each."""
     lake = _lake_with_gold(spark, data_dir)
-    jobs.set_up(spark, lake.serving)
     return jobs.load_facts(spark, lake.gold, lake.serving).report
 
 
+def setup_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up the star schema, load it for the first time, and describe every stored column."""
+    lake = _lake_with_gold(spark, data_dir)
+    jobs.set_up(spark, lake.serving).raise_on_failure()
+    jobs.load_dimensions(spark, lake.silver, lake.serving).raise_on_failure()
+    jobs.load_facts(spark, lake.gold, lake.serving)
+    return audit.describe_columns(spark, lake.serving)
+
+
 def serving_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows would break each width, required value and uniqueness of the star schema."""
     return _inspected(spark, data_dir, count_violations)

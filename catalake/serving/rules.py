@@ -11,14 +11,18 @@ from catalake.serving.schema import ServingTable
 Rule = tuple[str, str]
 
 
+def with_defaults(rows: DataFrame, table: ServingTable) -> DataFrame:
+    """Add the table's columns that ``rows`` lacks, with their default or else null."""
+    lacking = {name: data_type for name, data_type in table.columns.items() if name not in rows.columns}
+    return rows.withColumns({name: F.lit(table.defaults.get(name)).cast(kind) for name, kind in lacking.items()})
+
+
 def conform(rows: DataFrame, table: ServingTable) -> DataFrame:
     """The table's columns in its types, matched by trimmed, lowercased name; all others are dropped.
 
-    Empty text becomes null, as it would in a bulk load, and rows over all days get a null batch date.
+    Empty text becomes null, as it would in a bulk load, and a column that is lacking gets its default.
     """
-    rows = rows.toDF(*(name.strip().lower() for name in rows.columns))
-    if "batch_date" not in rows.columns:
-        rows = rows.withColumn("batch_date", F.lit(None))
+    rows = with_defaults(rows.toDF(*(name.strip().lower() for name in rows.columns)), table)
 
     def stored(name: str, data_type: str) -> Column:
         value = F.col(name).cast(data_type)

@@ -1,7 +1,7 @@
 """The star schema: two dimensions and ten facts, with the limits that a database would enforce."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from catalake.gold.kpis import FIGURE_TYPES
 from catalake.sources.schemas import Columns
@@ -12,7 +12,9 @@ class ServingTable:
     """A table of the star schema and the dataset, its ``origin``, whose rows it holds.
 
     ``widths`` limits text in characters, ``required`` columns may be neither null nor empty, and
-    ``unique`` columns may not repeat a value. A fact has no ``key`` of its own and gets a serial ``id``.
+    ``unique`` columns may not repeat a value. A fact has no ``key`` of its own and gets a serial ``id``;
+    its ``identity`` tells which rows of two loads describe the same thing. ``defaults`` fill the columns
+    that a load lacks, never the nulls that it brings.
     """
 
     name: str
@@ -22,6 +24,8 @@ class ServingTable:
     required: tuple[str, ...]
     unique: tuple[str, ...] = ()
     key: str = "id"
+    identity: tuple[str, ...] = ()
+    defaults: Mapping[str, int | bool] = field(default_factory=dict)
 
     @property
     def stored_columns(self) -> Columns:
@@ -29,6 +33,10 @@ class ServingTable:
         return {self.key: "bigint", **self.columns, "inserted_at": "timestamp_ntz"}
 
 
+def _zeros(*names: str) -> dict[str, int]:
+    return dict.fromkeys(names, 0)
+
+
 DIM_REPOSITORIES = ServingTable(
     name="dim_repositories",
     origin="dim_repositories",
@@ -45,6 +53,7 @@ DIM_REPOSITORIES = ServingTable(
     widths={"full_name": 255, "owner": 100, "language": 50, "license": 50},
     required=("full_name",),
     key="repo_id",
+    defaults={"topics_count": 0, "is_fork": False},
 )
 
 DIM_MODELS = ServingTable(
@@ -62,6 +71,7 @@ DIM_MODELS = ServingTable(
     widths={"model_id": 255, "author": 100, "model_name": 255, "pipeline_tag": 100, "library_name": 100},
     required=("model_id",),
     key="model_id",
+    defaults=_zeros("tags_count"),
 )
 
 DETAIL_FACTS = (
@@ -80,9 +90,12 @@ DETAIL_FACTS = (
             "engagement_percentile": "double",
             "topics_count": "int",
             "license": "string",
+            "is_high_quality": "boolean",
         },
         widths={"full_name": 255, "owner": 100, "language": 50, "license": 50},
         required=("batch_date", "full_name"),
+        identity=("full_name", "batch_date"),
+        defaults=_zeros("stars", "forks", "engagement_score", "topics_count"),
     ),
     ServingTable(
         name="fact_topic_trends",
@@ -97,6 +110,8 @@ DETAIL_FACTS = (
         },
         widths={"topic": 100},
         required=("topic",),
+        identity=("topic",),
+        defaults=_zeros("repo_count", "total_stars", "avg_stars_per_repo"),
     ),
     ServingTable(
         name="fact_org_leaderboard",
@@ -113,6 +128,8 @@ DETAIL_FACTS = (
         },
         widths={"organization": 100},
         required=("organization",),
+        identity=("organization",),
+        defaults=_zeros("repo_count", "total_stars", "total_forks", "top_repo_stars"),
     ),
     ServingTable(
         name="fact_model_metrics",
@@ -132,6 +149,8 @@ DETAIL_FACTS = (
         },
         widths={"model_id": 255, "author": 100, "pipeline_tag": 100, "library_name": 100},
         required=("model_id",),
+        identity=("model_id", "batch_date"),
+        defaults=_zeros("downloads", "likes"),
     ),
     ServingTable(
         name="fact_author_leaderboard",
@@ -149,6 +168,8 @@ DETAIL_FACTS = (
         },
         widths={"author": 100},
         required=("author",),
+        identity=("author",),
+        defaults=_zeros("model_count", "total_downloads", "total_likes", "top_model_downloads"),
     ),
     ServingTable(
         name="fact_task_summary",
@@ -167,6 +188,8 @@ DETAIL_FACTS = (
         },
         widths={"pipeline_tag": 100},
         required=("pipeline_tag",),
+        identity=("pipeline_tag",),
+        defaults=_zeros("model_count", "total_downloads", "total_likes", "avg_downloads", "max_downloads"),
     ),
     ServingTable(
         name="fact_research_trends",
@@ -184,6 +207,8 @@ DETAIL_FACTS = (
         },
         widths={"primary_category": 20, "category_label": 100},
         required=("primary_category",),
+        identity=("primary_category", "batch_date"),
+        defaults=_zeros("paper_count", "cross_disciplinary_count"),
     ),
     ServingTable(
         name="fact_author_metrics",
@@ -199,6 +224,8 @@ DETAIL_FACTS = (
         },
         widths={"author": 255},
         required=("author",),
+        identity=("author",),
+        defaults=_zeros("paper_count", "category_breadth"),
     ),
     ServingTable(
         name="fact_cross_disciplinary",
@@ -212,6 +239,8 @@ DETAIL_FACTS = (
         },
         widths={"category_combo": 255},
         required=("category_combo",),
+        identity=("category_combo",),
+        defaults=_zeros("paper_count"),
     ),
 )
 
@@ -222,6 +251,7 @@ KPI_FACT = ServingTable(
     widths={"top_repo_name": 255, "top_model_id": 255, "top_research_category": 20},
     required=("batch_date",),
     unique=("batch_date",),
+    identity=("batch_date",),
 )
 
 FACTS = {fact.name: fact for fact in (*DETAIL_FACTS, KPI_FACT)}

@@ -60,9 +60,10 @@ def test_mistakes_are_named(tmp_path, caplog, capsys):
 def test_layers_can_be_built_one_by_one(inputs, tmp_path, capsys):
     assert run("silver", "--input", inputs, "--lake", tmp_path) == 0
     assert run("backfill", "--input", inputs, "--lake", tmp_path, "--start", day(1), "--end", day(1)) == 0
+    assert run("setup", "--lake", tmp_path) == 0
     for command in ("gold", "kpi-history", "dimensions"):
         assert run(command, "--lake", tmp_path, "--batch", "latest") == 0
-    assert run("facts", "--lake", tmp_path) == 0
+    assert [run(command, "--lake", tmp_path) for command in ("reconcile", "facts", "reconcile")] == [1, 0, 0]
     assert run("export", "--lake", tmp_path, "--to", tmp_path / "export") == 0
     assert "acme/net1" in "".join(path.read_text() for path in (tmp_path / "export" / "dim_models").glob("*.csv"))
     assert "fact_executive_kpis" in capsys.readouterr().out
@@ -120,3 +121,9 @@ def test_listings_need_no_session(capsys, monkeypatch):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
     assert run("schema") == 0
     assert capsys.readouterr().out.count("CREATE TABLE") == 12
+
+
+def test_a_range_of_days_is_run_and_then_rebuilt(inputs, tmp_path, caplog):
+    assert run("catch-up", "--input", inputs, "--lake", tmp_path, "--start", day(1), "--end", day(2)) == 1
+    assert "raw/repos on 2025-03-01 failed" in caplog.text and "on 2025-03-02 failed" not in caplog.text
+    assert run("rebuild", "--lake", tmp_path) == 0

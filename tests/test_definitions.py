@@ -10,16 +10,18 @@ from tests.comparing import assert_same_result, run_sql
 QUERIES = named_queries()
 DEFINITIONS = sql_definitions()
 
-# These are held against brute force or judged by their accuracy, in the tests of their own modules.
+# These are held against brute force or rows worked out by hand, or judged by their accuracy, in other tests.
 WITHOUT_SQL = {
     "approx_distinct_kpis",
     "approx_download_percentiles",
     "approx_frequent_tags",
     "author_influence",
     "coauthor_groups",
+    "incremental_daily_run",
     "model_task_classifier",
     "paper_category_classifier",
     "repo_topic_clusters",
+    "setup_serving",
     "star_gain_forecast",
 }
 
@@ -40,5 +42,5 @@ def test_query_returns_what_its_sql_states(results, data_dir, name):
     assert_same_result(results[name].result(), expected)
 
 
-def test_only_estimates_graphs_and_models_lack_sql():
+def test_no_other_query_lacks_sql():
     assert QUERIES.keys() - DEFINITIONS.keys() == WITHOUT_SQL

@@ -1,16 +1,20 @@
 """Runs through several layers: gating, resuming, repeating and reprocessing."""
 
-from catalake.gold.jobs import read_gold
+import pytest
+
+from catalake.gold.jobs import kpi_history, read_gold
 from catalake.outcomes import FAILED, SUCCESS, Outcome
+from catalake.plans import incremental, queries, stages
 from catalake.plans.daily import refine_new_landings, run_daily
-from catalake.plans.reprocess import run_reprocess
+from catalake.plans.reprocess import run_rebuild, run_reprocess
 from catalake.plans.stages import Stage, run_stages
 from catalake.raw.jobs import ingest_source
+from catalake.serving.dimensions import REPOSITORY_DIMENSION
 from catalake.serving.jobs import fact_table
 from catalake.silver.jobs import load_days
-from catalake.silver.listings import PAPERS, REPOS
+from catalake.silver.listings import LISTINGS, PAPERS, REPOS
 from catalake.sources.lake import Lake
-from tests.comparing import rows_of
+from tests.comparing import defined_rows, rows_of
 from tests.samples import (
     day,
     envelope,
@@ -82,7 +86,7 @@ def test_paper_returns_when_the_day_that_outdated_it_lands_again_without_it(spar
 
     def land(hit_id, on, **payload):
         ingest_source(input_frame(spark, "search_hits", [hit(hit_id, "papers", payload, on)]), lake.root, "papers")
-        row_count = refine_new_landings(spark, lake, PAPERS)
+        row_count = refine_new_landings(spark, lake, PAPERS).rows
         return row_count, rows_of(PAPERS.read(spark, lake.silver), "paper_id", "title")
 
     land(1, day(1), entry_id="a", title="draft")
@@ -118,3 +122,94 @@ def test_reprocessing_forgets_what_the_layers_held_and_leaves_the_files(spark, t
         figures = rows_of(kpis, "batch_date", "top_repo_name", "total_models", "total_papers")
         assert figures == [(day(1), "first/seen", 2, 0)]
     assert file_states(lake.landed) == landed
+
+
+def test_a_rerun_after_a_refused_fact_takes_the_corrected_hits(spark, tmp_path):
+    nameless = hit(1, "models", {"id": "", "downloads": 9000})
+    refused = daily(spark, tmp_path, [nameless, *good_hits(day(1))], day(1)).failures
+    assert [failure.name for failure in refused] == ["serving/fact_model_metrics", "serving/fact_author_leaderboard"]
+    daily(spark, tmp_path, good_hits(day(1), 70), day(1)).raise_on_failure()
+    served = fact_table(spark, Lake(str(tmp_path)).serving, "fact_author_leaderboard").read()
+    assert rows_of(served, "author", "model_count") == [("acme", 70)]
+
+
+def test_a_stopped_run_resumes_only_with_the_same_hits(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    def raw_files_after_a_stop(per_source):
+        with pytest.raises(KeyboardInterrupt):
+            daily(spark, tmp_path, good_hits(day(1), per_source), day(1))
+        return file_states(tmp_path / "raw")
+
+    monkeypatch.setattr(stages, "run_gold", stop)
+    assert raw_files_after_a_stop(50) == raw_files_after_a_stop(50) != raw_files_after_a_stop(51)
+    assert REPOS.read(spark, Lake(str(tmp_path)).silver).count() == 51
+
+
+def test_rebuilding_applies_new_rules_to_days_that_were_already_processed(spark, tmp_path):
+    lake = Lake(str(tmp_path))
+    daily(spark, tmp_path, good_hits(day(1)) + good_hits(day(2)), day(2))
+    landed = file_states(lake.raw)
+    result = run_rebuild(spark, lake.root, LISTINGS | {"repos": REPOS.with_quality_limit(40)})
+    lines = {row[:2]: row[2:] for row in rows_of(result.report)}
+    assert len(lines) == 24 and not result.failures
+    assert lines["silver", "repos"] == (SUCCESS, 100, 100, 100, 20)
+    assert lines["gold", "top_repos"] == lines["serving", "fact_repo_trends"] == (SUCCESS, 100, 20, None, None)
+    assert file_states(lake.raw) == landed
+    assert refine_new_landings(spark, lake, REPOS).days_read == []
+    with pytest.raises(FileNotFoundError):
+        run_rebuild(spark, str(tmp_path / "elsewhere"))
+
+
+def test_consecutive_days_catch_up_resume_and_take_corrections(spark, tmp_path, monkeypatch):
+    lake, update_history = Lake(str(tmp_path)), incremental.update_history
+    revised = hit(1, "papers", {"entry_id": "abs/1.0", "title": "Short", "updated": "2025-03-03"}, day(3))
+    hits = [*good_hits(day(1), 51), *good_hits(day(2))[:-1], *good_hits(day(3), 52), revised]
+
+    def run(hits, *days):
+        result = incremental.run_days(input_frame(spark, "search_hits", hits), map(day, days), lake.root)
+        return result, {(row[0].day, *row[1:3]): row[3:] for row in rows_of(result.report)}
+
+    def stop_on_the_third_day(spark, lake):
+        if day(3) in REPOS.table(spark, lake.silver).days():
+            raise KeyboardInterrupt
+        return update_history(spark, lake)
+
+    def dates(*numbers):
+        return [str(day(number)) for number in numbers]
+
+    def papers_by_day():
+        return [count for _, count in rows_of(kpi_history(spark, lake.gold).read(), "batch_date", "total_papers")]
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(incremental, "update_history", stop_on_the_third_day)
+        run(hits, 1, 2, 3)
+    untouched = file_states(lake.raw) | file_states(lake.silver)
+    result, lines = run(hits, 1, 2, 3)
+    assert file_states(lake.raw) | file_states(lake.silver) == untouched
+    assert len(lines) == 90 and [failure.name for failure in result.failures] == [f"raw/papers on {day(2)}"]
+    assert lines[2, "silver", "repos"] == ("skipped", 51, [], [])
+    assert lines[2, "history", "daily_kpis"] == ("skipped", 1, None, None)
+    assert lines[3, "silver", "repos"] == (SUCCESS, 153, dates(2, 3), dates(2, 3))
+    assert lines[3, "silver", "papers"] == (SUCCESS, 152, dates(2, 3), dates(1, 2, 3))
+    assert lines[3, "history", "dim_repositories"] == (SUCCESS, 52, None, None)
+    assert papers_by_day() == [50, 49, 52]
+
+    # The corrected day has lost the revision, one repository that was listed before and one that was not.
+    _, lines = run(good_hits(day(3)), 3)
+    assert lines[3, "silver", "repos"] == (SUCCESS, 151, dates(3), dates(3))
+    assert papers_by_day() == [51, 49, 50]
+    dimension = REPOSITORY_DIMENSION.table(spark, lake.serving).read()
+    assert rows_of(dimension.groupBy("batch_date").count()) == [(day(1), 1), (day(3), 50)]
+    assert dimension.select("inserted_at").distinct().count() == 1
+
+
+def test_running_the_sample_day_by_day_ends_where_one_run_over_all_days_does(spark, data_dirs):
+    report = queries.incremental_daily_run(spark, data_dirs["sample"]).collect()
+    last_date = max(row.run_date for row in report)
+    last = {(row.stage, row.table_name): row for row in report if row.run_date == last_date}
+    for expected in defined_rows("daily_run", data_dirs["sample"]):
+        found = last[expected["stage"], expected["table_name"]]
+        assert found.status == expected["status"]
+        assert found.status == FAILED or found.row_count == expected["row_count"]

@@ -8,12 +8,12 @@ import pytest
 
 from catalake.gold.jobs import write_gold
 from catalake.outcomes import JobFailed, Rejected
-from catalake.serving import dashboard, database, jobs, rules
+from catalake.serving import audit, dashboard, database, jobs, queries, rules
 from catalake.serving.dimensions import MODEL_DIMENSION, REPOSITORY_DIMENSION
 from catalake.serving.health import check_health
 from catalake.serving.schema import FACTS, KPI_FACT, SERVING_TABLES
 from catalake.sources.bulk import export_csv, read_csv_export
-from tests.comparing import rows_of
+from tests.comparing import defined_rows, rows_of
 from tests.samples import day, file_states, frame, model, repo, silver_frame
 
 TOPICS, AUTHORS = FACTS["fact_topic_trends"], FACTS["fact_author_metrics"]
@@ -169,3 +169,66 @@ def test_publishing_spares_refused_tables_and_ends_with_the_figures(spark, tmp_p
     database.publish_tables(spark, str(tmp_path), "jdbc:none")
     assert set(copied) == SERVING_TABLES.keys() - {"dim_models"}
     assert copied[-1] == KPI_FACT.name
+
+
+def test_a_byte_order_mark_survives_at_the_start_of_an_export(spark, tmp_path):
+    rows = frame(spark, {"name": "string", "other": "string"}, [("\ufeffAda", None)])
+    assert rows_of(read_csv_export(spark, str(tmp_path), export_csv(rows, str(tmp_path)))) == [("\ufeffAda", None)]
+    assert "".join(path.read_text("utf-8") for path in tmp_path.glob("*.csv")) == '"\ufeffAda",\n'
+
+
+def test_setting_up_empties_the_tables_and_shows_any_reader_their_columns(spark, tmp_path):
+    jobs.load_fact(topics(spark, "old"), TOPICS, str(tmp_path))
+    MODEL_DIMENSION.merge(silver_frame(spark, "models", [model(1)]), str(tmp_path))
+    jobs.set_up(spark, str(tmp_path)).raise_on_failure()
+    for table in SERVING_TABLES.values():
+        stored = duckdb.read_parquet(f"{tmp_path}/{table.name}/*/*.parquet")
+        assert set(stored.columns) >= table.stored_columns.keys() and not stored.fetchall()
+
+
+def test_a_bare_folder_or_other_columns_are_no_table(spark, tmp_path):
+    (tmp_path / AUTHORS.name).mkdir()
+    spark.range(1).write.parquet(str(tmp_path / "dim_models"))
+    jobs.load_fact(topics(spark, "real"), TOPICS, str(tmp_path))
+    assert rows_of(check_health(spark, str(tmp_path), day(1)).report)[-1] == ("tables_present", 1, 12, False)
+
+
+def test_defaults_fill_lacking_columns_but_not_given_nulls(spark, tmp_path):
+    jobs.set_up(spark, str(tmp_path))
+    rows = frame(spark, {"batch_date": "date", "full_name": "string", "stars": "bigint"}, [(day(1), "a/b", None)])
+    jobs.load_fact(rows, FACTS["fact_repo_trends"], str(tmp_path))
+    REPOSITORY_DIMENSION.merge(silver_frame(spark, "repos", [repo(1)]).drop("is_fork"), str(tmp_path))
+    described = {row[:2]: row[2:] for row in rows_of(audit.describe_columns(spark, str(tmp_path)))}
+    assert described.keys() == {(name, column) for name in SERVING_TABLES for column in SERVING_TABLES[name].stored_columns}
+    assert [described["fact_repo_trends", name] for name in ("id", "stars", "forks", "is_high_quality")] == [
+        (True, None, 1, 0),
+        (False, "0", 1, 1),
+        (False, "0", 1, 0),
+        (False, None, 1, 1),
+    ]
+    assert described["dim_repositories", "is_fork"] == (False, "false", 1, 0)
+    assert described["dim_models", "inserted_at"] == (False, "now", 0, 0)
+
+
+def test_reconciling_pairs_rows_one_to_one(spark, tmp_path):
+    def listings(*rows):
+        columns = {"batch_date": "date", "full_name": "string", "owner": "string"}
+        return frame(spark, columns, [(day(1), *row) for row in rows])
+
+    gold_dir, serving_dir, fact = str(tmp_path / "gold"), str(tmp_path / "serving"), FACTS["fact_repo_trends"]
+    jobs.load_fact(listings(("same", None), ("twice", "x"), ("twice", "old"), ("gone", "x")), fact, serving_dir)
+    write_gold(listings(("same", ""), *[("twice", "x")] * 3, ("new", None)), gold_dir, fact.origin)
+    before = audit.reconcile_facts(spark, gold_dir, serving_dir)
+    assert rows_of(before.report) == [(fact.name, 2, 1, 2, 1, False)] and before.failures
+    jobs.load_facts(spark, gold_dir, serving_dir)
+    after = audit.reconcile_facts(spark, gold_dir, serving_dir)
+    assert rows_of(after.report) == [(fact.name, 5, 0, 0, 0, True)] and not after.failures
+
+
+def test_first_load_of_the_sample_fills_every_table_that_is_not_refused(spark, data_dirs):
+    sample = data_dirs["sample"]
+    expected = {row["fact_table"]: row["rows_loaded"] for row in defined_rows("load_serving", sample)}
+    expected |= {name: len(defined_rows(name, sample)) for name in ("dim_repositories", "dim_models")}
+    columns = queries.setup_serving(spark, sample).collect()
+    assert {(row.table_name, row.row_count) for row in columns} == expected.items()
+    assert not any(row.is_required and row.null_count for row in columns)
