@@ -136,5 +136,5 @@ def pack_sequences(placed: DataFrame, layout: Harmonic = Harmonic(), pad_id: int
 
 def plan_sequences(docs: DataFrame, layout: Harmonic = Harmonic(), tokenizer_path: str | None = None) -> DataFrame:
     """The placed pieces of ``docs``, with the checksum ``ids_crc32`` standing for their ids, which are not shuffled."""
-    pieces = token_pieces(docs, layout, tokenizer_path)
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), layout)
+    pieces = token_pieces(docs, layout, tokenizer_path).withColumn("ids_crc32", F.crc32("ids"))
+    return place_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"), layout)

@@ -1,4 +1,4 @@
-"""Rejecting documents whose statistics are far from those usual in their language and source. No Python runs in tasks."""
+"""Rejecting documents whose statistics are far from those usual in their language and source, in Spark SQL alone."""
 
 from collections.abc import Callable, Sequence
 

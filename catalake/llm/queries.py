@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalake.llm import decontamination, html_text, language, licenses, near_duplicates, packing, quality, repeats
-from catalake.llm import sharding, warc
+from catalake.llm import (
+    decontamination,
+    html_text,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    warc,
+)
 from catalake.llm.frames import bytes_of
 from catalake.operators.combine import lookup
 from catalake.operators.partitioning import spread
@@ -35,7 +45,10 @@ WITH texts AS (
     WHERE doc_id IS NOT NULL
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id))) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(first_word, first_word + width)) AS word FROM runs JOIN patterns USING (run))
+    FROM (
+        SELECT doc_id, item_id, unnest(range(first_word, first_word + width)) AS word
+        FROM runs JOIN patterns USING (run)
+    )
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

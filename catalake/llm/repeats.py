@@ -10,7 +10,7 @@ another pass with longer anchors, until no bucket had to be split. The result is
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -89,7 +89,7 @@ def _document_key() -> list[Column]:
     return [F.xxhash64("doc_id", bytes_of()), F.hash("doc_id", bytes_of())]
 
 
-def _annotate_with_runs(docs: DataFrame, min_bytes: int, share_bytes: int, fields: str, compute) -> DataFrame:
+def _annotate_with_runs(docs: DataFrame, min_bytes: int, share_bytes: int, fields: str, compute: Callable) -> DataFrame:
     if not 1 <= min_bytes <= 2**20:
         raise ValueError("min_bytes must lie between 1 and 2**20.")
     key, check, runs = (spare_name(docs, name) for name in (*_DOCUMENT, "runs"))
@@ -119,7 +119,8 @@ def _repeated_runs(docs: DataFrame, min_bytes: int, share_bytes: int) -> DataFra
         pieces = outcome.where(F.col("data").isNotNull()).select(*_PIECE, "data")
 
     run = F.struct(F.col("origin").alias("start"), (F.col("origin") + F.col("length")).alias("end"))
-    runs = materialize(stack(passes).where(F.col("data").isNull()).groupBy(*_DOCUMENT).agg(F.collect_set(run).alias("runs")))
+    repeated = stack(passes).where(F.col("data").isNull())
+    runs = materialize(repeated.groupBy(*_DOCUMENT).agg(F.collect_set(run).alias("runs")))
     release(*passes)
     return runs
 

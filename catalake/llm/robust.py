@@ -136,7 +136,8 @@ def _inverted(matrix: Column) -> Column:
             return F.when(i == k, in_pivot_row).otherwise(elsewhere)
 
         exchanged = F.transform(rows, lambda row, i: F.transform(row, lambda value, j: entry(value, i, j)))
-        return F.struct(exchanged.alias("precision"), (state["log_determinant"] + F.log(pivot)).alias("log_determinant"))
+        log_determinant = state["log_determinant"] + F.log(pivot)
+        return F.struct(exchanged.alias("precision"), log_determinant.alias("log_determinant"))
 
     start = F.struct(matrix.alias("precision"), F.lit(0.0).alias("log_determinant"))
     return F.inline(F.array(F.aggregate(F.sequence(F.lit(0), F.size(matrix) - 1), start, exchange)))

@@ -47,8 +47,8 @@ def assign_shards(rows: DataFrame, shards: int, overfill: float = 0.1, lane_grou
 
     The rows of a group stay in one shard, unless its bytes alone exceed an even shard by more than the share
     ``overfill``: such a group is split by id, since even sizes come first. Slots follow ``doc_id`` without gaps, nulls
-    first, and a repeated row takes a slot each time. A null size or token count weighs nothing, and null is a group like
-    any other. Ties go by the hash of the group, so the result does not depend on the order or partitioning of the rows.
+    first, and a repeated row takes a slot each time. A null size or token count weighs nothing, and null is a group
+    like any other. Ties go by the hash of the group, so the result does not depend on the order of the rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -50,6 +50,7 @@ REQUIRED_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type")
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 MAX_RECORD_BYTES = 2**30
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _BATCH_BYTES = 2**22
 _SAMPLE_RECORDS, _SAMPLE_BYTES, _DICTIONARY_BYTES = 256, 2**14, 2**15
 
@@ -265,7 +266,7 @@ def _record(page: dict, date: str) -> bytes:
 
     payload, own_id = page["payload"], record_id(page["page_id"])
     is_revisit = page["original"] not in (None, page["page_id"])
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     block = http_head if is_revisit else http_head + payload
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",

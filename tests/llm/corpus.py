@@ -18,7 +18,8 @@ SYLLABLES = {
 # Names that the operators use for results or on the way.
 CLASHING_NAMES = """anchor band base_failed before center check class component component_id contaminated content copy
     data digest distance document draw group item_ids kept kept_bytes key length loser n_chars n_words node nodes number
-    offset origin original part passage payload rejected rest row rows runs score shard size slot tokens vector""".split()
+    offset origin original part passage payload rejected rest row rows runs score shard size slot tokens
+    vector""".split()
 
 
 def prose(seed: int, words: int, lang: str = "aa") -> str:

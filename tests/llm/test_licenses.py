@@ -26,7 +26,8 @@ def test_case_punctuation_copyright_lines_and_spellings_do_not_matter(spark):
         f"{MIT} The Software shall not be sold.",
     ]
     found = rows_of(scan_licenses(documents(spark, texts)), "doc_id", "license_id", "licenses")
-    assert [row[1:] for row in found] == [("MIT", ["MIT"])] * 3 + [("BSD-3-Clause", ["BSD-3-Clause"])] + [(None, [])] * 2
+    assert [row[1] for row in found] == ["MIT", "MIT", "MIT", "BSD-3-Clause", None, None]
+    assert [row[2] for row in found] == [["MIT"], ["MIT"], ["MIT"], ["BSD-3-Clause"], [], []]
 
 
 def test_whole_lines_and_paragraphs_are_looked_up_too(spark):

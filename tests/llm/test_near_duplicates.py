@@ -52,7 +52,12 @@ def test_crowded_nodes_are_probed_sliced_and_branched(spark):
 
 def test_a_large_family_costs_a_few_cells_for_each_document(spark, monkeypatch):
     compare, sent = near_duplicates._compare, []
-    monkeypatch.setattr(near_duplicates, "_compare", lambda cells, *rest: sent.append(cells.count()) or compare(cells, *rest))
+
+    def count_and_compare(cells, *rest):
+        sent.append(cells.count())
+        return compare(cells, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_compare", count_and_compare)
     docs = documents(spark, [edited(prose(1, 200), seed, 1) for seed in range(2000)])
     assert near_duplicate_groups(docs, ChosenPaths(leaf_size=50)).where("kept").count() == 1
     assert sum(sent) < 10 * 2000
