@@ -70,7 +70,7 @@ def _winners(
     keep_earliest: str | None,
     replacing: Collection[date],
 ) -> DataFrame:
-    """The arrivals that change the table, with the file of the row that each beats. A key has at most two contenders."""
+    """The arrivals that change the table, with the file of the row that each beats. A key has two rows at most."""
     is_stored = F.col(FILE).isNotNull()
     is_dropped = is_stored & F.col(table.day_column).isin(replacing)
     content = F.struct(is_dropped, *(name for name in table.columns if name not in (stamp, keep_earliest)))

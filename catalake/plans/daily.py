@@ -116,4 +116,5 @@ def _landings(spark: SparkSession, lake: Lake, source: str) -> dict[str, dict]:
 def _winner_was_withdrawn(listing: Listing, records: DataFrame, silver: DailyTable, days: set[date]) -> bool:
     """Whether ``days`` landed again without a record as it won its place in silver. Its rivals may lie on any day."""
     claim = [*listing.key, "record_id", listing.preferred]
-    return bool(days) and not silver.read(days).select(claim).subtract(listing.contenders(records).select(claim)).isEmpty()
+    landed = listing.contenders(records).select(claim)
+    return bool(days) and not silver.read(days).select(claim).subtract(landed).isEmpty()

@@ -50,8 +50,9 @@ def run_days(hits: DataFrame, run_dates: Iterable[date], lake_dir: str) -> JobRe
         finished[str(run_date)] = run
         for outcome in (Outcome(**noted) for noted in run["outcomes"]):
             stage, table = outcome.name.split("/")
-            days = outcome.details or dict.fromkeys(("days_read", "days_written"), [] if stage == "silver" else None)
-            lines.append((run_date, stage, table, outcome.status, outcome.rows, days["days_read"], days["days_written"]))
+            no_days, details = [] if stage == "silver" else None, outcome.details or {}
+            days = (details.get(name, no_days) for name in ("days_read", "days_written"))
+            lines.append((run_date, stage, table, outcome.status, outcome.rows, *days))
             outcomes.append(replace(outcome, name=f"{outcome.name} on {run_date}"))
     files.write_note(spark, progress_path, {})
     return JobResult(report_frame(spark, lines, _REPORT), outcomes)

@@ -40,7 +40,7 @@ def run_reprocess(spark: SparkSession, lake_dir: str) -> JobResult:
 
 
 def run_rebuild(spark: SparkSession, lake_dir: str, listings: Mapping[str, Listing] = LISTINGS) -> JobResult:
-    """Rewrite silver, gold and the facts from all that the lake's own ingestion has landed, by the rules of ``listings``.
+    """Rewrite silver, gold and the facts from the lake's own raw layer, by the rules of ``listings``.
 
     The raw layer is only read, and not gated. The report gives the stored rows of each table before and after, and
     for silver the high-quality ones. A stopped run starts over.

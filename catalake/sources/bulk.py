@@ -46,8 +46,10 @@ def export_csv(rows: DataFrame, path: str) -> Columns:
         value = F.col(name)
         if data_type == "string":
             text = F.concat(F.lit('"'), F.replace(empty_to_null(value), F.lit('"'), F.lit('""')), F.lit('"'))
+        elif data_type in _TIME_FORMATS:
+            text = F.date_format(value, _TIME_FORMATS[data_type])
         else:
-            text = F.date_format(value, _TIME_FORMATS[data_type]) if data_type in _TIME_FORMATS else value.cast("string")
+            text = value.cast("string")
         return F.coalesce(text, F.lit(""))
 
     lists = [column.name for column in rows.schema if isinstance(column.dataType, ArrayType)]

@@ -12,7 +12,7 @@ from catalake.sources import files
 
 @dataclass(frozen=True)
 class FileSwap:
-    """New rows are written once, to a hidden folder of the table at ``path``, and then renamed over the files that they replace.
+    """New rows are written once, to a hidden folder in ``path``, and then renamed over the files that they replace.
 
     So a write that fails changes nothing. The renames are noted first, and :meth:`finish` completes them after a stop.
     """

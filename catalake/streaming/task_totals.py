@@ -54,7 +54,8 @@ class TaskTotals:
     @property
     def subtotals(self) -> SnapshotTable:
         """The totals of each version of a file of listings; those too weak to count have no task."""
-        return SnapshotTable(self.spark, f"{self.output_dir}/subtotals", {FILE: "string", "mark": "string", **_TOTAL_COLUMNS})
+        columns = {FILE: "string", "mark": "string", **_TOTAL_COLUMNS}
+        return SnapshotTable(self.spark, f"{self.output_dir}/subtotals", columns)
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of model records."""

@@ -175,7 +175,8 @@ def test_an_author_that_is_no_object_costs_no_other_name(spark):
 
 def test_paper_files_give_flat_rows_with_parsed_times(spark, tmp_path):
     first = {"paper_id": "p", "title": " T ", "authors": ["A", None], "published": "1970-01-01T02:01:00+02:00", "x": 1}
-    text = envelope("papers", [first | {"updated": "n/a"}, {}, {"paper_id": "q", "authors": 5, "updated": "1970-01-02"}])
+    last = {"paper_id": "q", "authors": 5, "updated": "1970-01-02"}
+    text = envelope("papers", [first | {"updated": "n/a"}, {}, last])
     folder = write_files(tmp_path, {"c1/papers_2025-03-09.4.json": text, "c1/papers_2025-03-09.5.json": text[:-1]})
     records = envelopes.read_envelope_records(spark, folder, "papers")
     columns = ("record_pos", "paper_id", "title", "authors", "unix_seconds(published_ts)", "unix_seconds(updated_ts)")

@@ -82,7 +82,8 @@ def test_dropped_records(report):
 def test_raw_batch_quality(report):
     blank = {"model_id": "", "author": None, "pipeline_tag": None, "downloads": 0, "tags": [], "batch_date": day(3)}
     models = [model(1, **blank), model(2, **blank | {"author": " "})]
-    assert report("raw_batch_quality", repo_records=[repo(1)] * 50, model_records=models, paper_records=[paper(1)] * 49) == [
+    tables = {"repo_records": [repo(1)] * 50, "model_records": models, "paper_records": [paper(1)] * 49}
+    assert report("raw_batch_quality", **tables) == [
         ("models", day(1), 0, 0, 0, "missing"),
         ("models", day(2), 0, 0, 0, "missing"),
         ("models", day(3), 2, 1, 1, "too_few_records"),

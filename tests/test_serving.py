@@ -199,7 +199,7 @@ def test_defaults_fill_lacking_columns_but_not_given_nulls(spark, tmp_path):
     jobs.load_fact(rows, FACTS["fact_repo_trends"], str(tmp_path))
     REPOSITORY_DIMENSION.merge(silver_frame(spark, "repos", [repo(1)]).drop("is_fork"), str(tmp_path))
     described = {row[:2]: row[2:] for row in rows_of(audit.describe_columns(spark, str(tmp_path)))}
-    assert described.keys() == {(name, column) for name in SERVING_TABLES for column in SERVING_TABLES[name].stored_columns}
+    assert described.keys() == {(each.name, name) for each in SERVING_TABLES.values() for name in each.stored_columns}
     assert [described["fact_repo_trends", name] for name in ("id", "stars", "forks", "is_high_quality")] == [
         (True, None, 1, 0),
         (False, "0", 1, 1),

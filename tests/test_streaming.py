@@ -148,6 +148,7 @@ def test_task_totals_sum_only_the_files_that_changed(spark, tmp_path, monkeypatc
     totals, read, read_files = TaskTotals(spark, str(tmp_path)), [], DailyTable.read_files
     totals.apply_batch(records_frame(spark, "models", [model(number, batch_date=day(number)) for number in (1, 2, 3)]))
     monkeypatch.setattr(DailyTable, "read_files", lambda table, names: read.append(names) or read_files(table, names))
-    totals.apply_batch(records_frame(spark, "models", [model(4, model_id="acme/net2", batch_date=day(2), downloads=600)]))
+    correction = model(4, model_id="acme/net2", batch_date=day(2), downloads=600)
+    totals.apply_batch(records_frame(spark, "models", [correction]))
     assert [name.split("/")[0] for name in read[-1]] == [f"batch_date={day(2)}"]
     assert rows_of(totals.table.read()) == [("translation", 3, 1600, 0)]

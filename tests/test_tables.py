@@ -139,7 +139,8 @@ def test_one_winner_rewrites_one_file_of_a_large_day_once(spark, tmp_path, monke
         put_in_place(spark, source, target)
 
     monkeypatch.setattr(files, "put_in_place", note_and_rename)
-    upsert(table, frame(spark, COLUMNS, [("7", day(1), 2), ("8", day(1), 0), ("9", day(1), 1)]), keys, [F.desc("version")])
+    arrivals = frame(spark, COLUMNS, [("7", day(1), 2), ("8", day(1), 0), ("9", day(1), 1)])
+    upsert(table, arrivals, keys, [F.desc("version")])
     [(rewritten, _)] = table.data_files([day(1)]).items() - before.items()
     assert staged == [Path(table.path, rewritten).stat().st_ino]
     assert rows_of(table.read().groupBy("version").count()) == [(1, 999), (2, 1)]
