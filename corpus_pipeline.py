@@ -4,15 +4,19 @@ Each stage takes a session, the documents that the stage before has kept, and th
 the columns that they were given, whatever their names, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalake.llm.decontamination import drop_contaminated
+from catalake.llm.frames import spare_name
 from catalake.llm.language import drop_unidentified, train_language_model
 from catalake.llm.near_duplicates import drop_near_duplicates
 from catalake.llm.packing import plan_sequences
 from catalake.llm.repeats import remove_repeats
 from catalake.operators.partitioning import spread
+from catalake.session import get_session
 from catalake.sources.scratch import materialize, release
 
 
@@ -33,12 +37,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, and count ``n_chars`` anew.
+    """Cut out every passage of 200 bytes that occurs twice, and count ``n_chars`` anew where text was cut.
 
     A document of which nothing is left goes; shorter texts, also null and empty ones, stay as they are.
     """
-    cut = remove_repeats(spread(docs))
-    return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cut
+    before, length = spare_name(docs, "length"), F.length("text")
+    cut = remove_repeats(spread(docs).withColumn(before, length))
+    if "n_chars" in docs.columns:
+        shortened = F.when(length < F.col(before), length.cast(docs.schema["n_chars"].dataType))
+        cut = cut.withColumn("n_chars", shortened.otherwise(F.col("n_chars")))
+    return cut.drop(before)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the layout of the sequences")
+    folders = parser.parse_args()
+    run(get_session("corpus-pipeline"), folders.input).write.parquet(folders.output)
