@@ -47,8 +47,8 @@ class LineBlocks:
     """Text surges where ``window`` lines hold ``surge`` characters outside links, and dives where they hold none.
 
     On a page that never reaches ``surge``, its highest block takes that place. Of several stretches that surge,
-    those with at least the share ``rival`` of the longest one's text are kept. If the page marks its article with
-    ``main`` or ``article``, the stretches in there are kept instead.
+    those with at least the share ``rival`` of the longest one's text are kept. If the page marks text as ``main`` or
+    ``article``, only those stretches compete, and their links count as text.
     """
 
     window: int = 3
@@ -72,22 +72,19 @@ def main_text(page: str, method: LineBlocks = LineBlocks()) -> str:
     lines = _Stripper(method.window).lines_of(page)
     running = [0, *itertools.accumulate(line.weight for line in lines)]
     blocks = [running[min(at + method.window, len(lines))] - running[at] for at in range(len(lines))]
-    surge = min(method.surge, max(blocks, default=0))
 
-    marked, surging = [], []
+    stretches = []
     for has_text, places in itertools.groupby(range(len(lines)), lambda at: blocks[at] > 0):
         if has_text:
-            rise = next(places)
-            dive = max(places, default=rise) + 1
-            stretch = list(itertools.dropwhile(lambda line: not line.weight, lines[rise:dive]))
-            if stretch[0].in_article:
-                marked.append(stretch)
-            elif max(blocks[rise:dive]) >= surge:
-                surging.append((running[dive] - running[rise], stretch))
+            filled = [at for at in places if lines[at].weight]
+            stretches.append(slice(filled[0], filled[-1] + 1))
+    stretches = [each for each in stretches if lines[each.start].in_article] or stretches
 
+    surge = min(method.surge, max((max(blocks[each]) for each in stretches), default=0))
+    surging = [(running[each.stop] - running[each.start], each) for each in stretches if max(blocks[each]) >= surge]
     longest = max((length for length, _ in surging), default=0)
-    kept = marked or [stretch for length, stretch in surging if length >= method.rival * longest]
-    return "\n".join(line.text for stretch in kept for line in stretch if line.text)
+    kept = (line for length, each in surging if length >= method.rival * longest for line in lines[each])
+    return "\n".join(line.text for line in kept if line.text)
 
 
 @dataclass(frozen=True)
@@ -137,7 +134,7 @@ class _Stripper:
             # A decimal reference beyond all code points stands for U+FFFD, however many digits it has.
             text = html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", raw)) if "&" in raw else raw
             self._text.append(text)
-            if not self._open[-1].in_link or self._open_names["h1"]:
+            if not self._open[-1].in_link or self._open[-1].in_article or self._open_names["h1"]:
                 self._unlinked += len(text.strip())
 
     def _end_line(self, blank_lines: int = 0) -> None:

@@ -25,6 +25,12 @@ def test_a_second_surge_of_similar_length_is_kept_too():
     assert main_text(f"<div>{FIRST}</div><div>Short.</div><div>{SECOND}</div>") == f"{FIRST}\nShort.\n{SECOND}"
 
 
+def test_an_article_keeps_its_links_and_outweighs_teasers():
+    links = "\n".join(prose(seed, 6) for seed in range(9))
+    page = f"<article><p>{FIRST}<ul>{LINKS}</ul><p>End.</article><article><p>{OTHER}</article>"
+    assert main_text(page) == f"{FIRST}\n{links}\nEnd."
+
+
 def test_furniture_is_stripped_however_long_it_is():
     long = prose(4, 500)
     page = f"""<head><title>Site</title><style>p {{}}</style><script>let a = "</p><p>{long}";</script></head>
