@@ -63,7 +63,7 @@ def write_gold(rows: DataFrame, gold_dir: str, name: str) -> int:
 
 def has_gold(spark: SparkSession, gold_dir: str, name: str) -> bool:
     """Whether a gold table has ever been written."""
-    return bool(files.data_files(spark, f"{gold_dir}/{name}"))
+    return files.has_data_files(spark, f"{gold_dir}/{name}")
 
 
 def read_gold(spark: SparkSession, gold_dir: str, name: str, schema: StructType | str | None = None) -> DataFrame:

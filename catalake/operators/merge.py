@@ -42,9 +42,7 @@ def upsert(
         return table.replace_days(best, replacing).days | stored_days
 
     best, arrived = materialize_measured(best, days=F.collect_set(table.day_column))
-    candidates = table.read_files(table.data_files(arrived["days"] if table.day_column in keys else stored_days))
-    # Only the key columns are read to find the files whose rows have to be looked at.
-    contested = candidates.join(best.select(*keys), list(keys), "left_semi").agg(F.collect_set(FILE)).first()[0]
+    contested = table.files_holding(best.select(*keys), arrived["days"] if table.day_column in keys else stored_days)
     rivals = table.read_files(contested).join(best.select(*keys), list(keys), "left_semi")
 
     winners, won = materialize_measured(

@@ -40,13 +40,13 @@ def set_up(spark: SparkSession, serving_dir: str) -> JobResult:
 def set_up_missing(spark: SparkSession, serving_dir: str) -> None:
     """Create, without rows, whichever of the twelve tables has no file yet."""
     tables = (stored_table(spark, serving_dir, name) for name in SERVING_TABLES)
-    side_by_side(spark, *(table.clear for table in tables if not files.data_files(spark, table.path)))
+    side_by_side(spark, *(table.clear for table in tables if not files.has_data_files(spark, table.path)))
 
 
 def require_columns(spark: SparkSession, serving_dir: str, name: str) -> None:
     """Raise :class:`Rejected` unless a reader who knows only the table's folder finds all its columns and types."""
     path = stored_table(spark, serving_dir, name).path
-    if not files.data_files(spark, path):
+    if not files.has_data_files(spark, path):
         raise Rejected("the table has no files")
     if lacking := SERVING_TABLES[name].stored_columns.items() - set(spark.read.parquet(path).dtypes):
         raise Rejected(f"the table lacks {', '.join(sorted(map(' '.join, lacking)))}")

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -46,17 +47,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def data_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """The files at any depth below a folder that Spark would read, each with a mark that changes when it does."""
+    return {name: f"{status.getLen()}@{status.getModificationTime()}" for name, status in _walk(spark, folder)}
+
+
+def has_data_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has any :func:`data_files`; the search ends at the first."""
+    return any(_walk(spark, folder))
+
+
+def _walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, Any]]:
     file_system, location = _locate(spark, folder)
-    found = {}
     for status in file_system.listStatus(location) if file_system.exists(location) else ():
         name = status.getPath().getName()
         if name.startswith(("_", ".")):
             continue
         if status.isDirectory():
-            found |= {f"{name}/{below}": mark for below, mark in data_files(spark, f"{folder}/{name}").items()}
+            yield from ((f"{name}/{below}", found) for below, found in _walk(spark, f"{folder}/{name}"))
         else:
-            found[name] = f"{status.getLen()}@{status.getModificationTime()}"
-    return found
+            yield name, status
 
 
 def copy(spark: SparkSession, source: str, target: str) -> None:

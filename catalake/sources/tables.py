@@ -85,13 +85,12 @@ class DailyTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The whole table, or only ``days``, in which case no other day's files are even listed."""
-        reader = self.spark.read.format(self.file_format).schema(ddl(self.columns))
-        if days is None:
-            return reader.load(self.path).select(*self.columns)
-        folders = [self.day_path(day) for day in sorted(self.days().intersection(days))]
-        if folders:
-            reader = reader.option("basePath", self.path)
-        return reader.load(folders).select(*self.columns)
+        return self._scan(None if days is None else self._day_paths(days)).select(*self.columns)
+
+    def files_holding(self, wanted: DataFrame, days: Iterable[date]) -> list[str]:
+        """The :meth:`data_files` of ``days`` with a row that matches one of ``wanted``. Only its columns are read."""
+        found = self._with_file(self._scan(self._day_paths(days))).join(wanted, wanted.columns, "left_semi")
+        return found.agg(F.collect_set(FILE)).first()[0]
 
     def data_files(self, days: Iterable[date]) -> dict[str, str]:
         """The files of ``days``, named from the table's folder, each with a mark that changes when it does."""
@@ -108,11 +107,7 @@ class DailyTable:
 
     def read_files(self, names: Collection[str]) -> DataFrame:
         """The rows of some of the :meth:`data_files`, with the name of their file in the column ``FILE``."""
-        reader = self.spark.read.format(self.file_format).schema(ddl(self.columns))
-        if names:
-            reader = reader.option("basePath", self.path)
-        file = F.concat(F.lit(f"{self.day_column}="), self.day_column, F.lit("/"), "_metadata.file_name")
-        return reader.load([f"{self.path}/{name}" for name in sorted(names)]).select(*self.columns, file.alias(FILE))
+        return self._with_file(self._scan([f"{self.path}/{name}" for name in sorted(names)]))
 
     def overwrite(self, rows: DataFrame) -> Written:
         """Replace the whole table, including days that ``rows`` lacks."""
@@ -142,6 +137,19 @@ class DailyTable:
         """Finish a replacement of files that a stop has cut short. Call it before reading in order to rewrite."""
         FileSwap(self.spark, self.path).finish()
 
+    def _day_paths(self, days: Iterable[date]) -> list[str]:
+        return [self.day_path(day) for day in sorted(self.days().intersection(days))]
+
+    def _scan(self, parts: list[str] | None) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).schema(ddl(self.columns))
+        if parts:
+            reader = reader.option("basePath", self.path)
+        return reader.load(self.path if parts is None else parts)
+
+    def _with_file(self, scan: DataFrame) -> DataFrame:
+        file = F.concat(F.lit(f"{self.day_column}="), self.day_column, F.lit("/"), "_metadata.file_name")
+        return scan.select(*self.columns, file.alias(FILE))
+
     def _write(self, rows: DataFrame, overwrite_mode: str, days: Collection[date] = ()) -> Written:
         observation = Observation()
         (
