@@ -27,8 +27,9 @@ STATISTICS = (
 
 # Logarithms of sizes and roots of shares are roughly normal. Each comes with the spread that is allowed even in
 # a group that shows none: about what a single stray symbol, name or repeated line does to a short document.
+# Length gets so much that it hardly ever decides alone.
 FEATURES = {
-    "ln(n_words)": 0.8,
+    "ln(n_words)": 1.5,
     "ln(word_chars / n_words)": 0.1,
     "sqrt(n_symbols / word_chars)": 0.04,
     "sqrt(n_non_letters / word_chars)": 0.07,

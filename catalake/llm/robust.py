@@ -3,7 +3,7 @@
 A concentration step (Rousseeuw and Van Driessen, 1999) fits a mean and a covariance to the rows that are nearest
 under the previous fit, which lowers the determinant. Here a step is one pass over all rows: their moments are summed
 by group and by narrow bands of distance before the shuffle, and the nearest bands are taken, the last one in part.
-A group of any size thus becomes a few hundred rows, and nothing but one number per step reaches the driver.
+A group of any size thus becomes a few hundred rows, and only a few numbers reach the driver.
 """
 
 import itertools
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalake.operators.combine import lookup
-from catalake.operators.ordering import sum_before, whole
+from catalake.operators.ordering import sum_before
 from catalake.sources.scratch import materialize, materialize_measured, release
 
 # Bands of squared distance are about 3% wide.
@@ -26,32 +26,37 @@ NORMAL_IQR = 1.349
 def fit_mcd(vectors: DataFrame, floors: Sequence[float], support: float = 0.75, tolerance: float = 0.01) -> DataFrame:
     """``center`` and ``precision`` (the inverse covariance) of the ``vector`` column for each ``group``.
 
-    The fit rests on the most concentrated share ``support`` of a group's rows, and on at least as many as the
-    classical estimator takes. It starts from the medians and quartiles, and ends when no group's log determinant
-    falls by ``tolerance``. ``floors`` are standard deviations that are added to each coordinate, so that tiny
-    groups and coordinates that are constant in most rows have a fit too.
+    The fit rests on the most concentrated share ``support`` of a group's rows. It starts from their medians and
+    quartiles, and ends when no group's log determinant falls by ``tolerance``.
+
+    It is regularised in two ways. ``floors`` are standard deviations that are added to each coordinate, so that one
+    that is constant in most rows has a spread too. And the medians and quartiles of all groups together weigh in like
+    a few more rows, as many as a covariance needs at least, so that an outlier cannot set the norm of a tiny group.
     """
     size = len(floors)
     floor = _diagonal([F.lit(deviation**2) for deviation in floors])
-
-    def fit(center: Column, covariance: Column, scale: float = 1.0) -> list[Column]:
-        regular = F.zip_with(covariance, floor, lambda row, ridge: F.zip_with(row, ridge, lambda a, b: a * scale + b))
-        return [F.col("group"), center.alias("center"), covariance.alias("covariance"), _inverted(regular)]
-
-    quartiles = [F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75], 1000) for i in range(size)]
-    spreads = F.transform("quartiles", lambda each: F.pow((each[2] - each[0]) / NORMAL_IQR, 2))
-    model = materialize(
-        vectors.groupBy("group")
-        .agg(F.array(*quartiles).alias("quartiles"))
-        .select(*fit(F.transform("quartiles", lambda each: each[1]), _diagonal([spreads[i] for i in range(size)])))
-        .withColumn("record", F.lit(math.inf))
-    )
+    quartiles = F.array(*(F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75], 1000) for i in range(size)))
+    overall = [each or [0.0] * 3 for each in vectors.agg(quartiles).first()[0]]
+    overall_center, overall_covariance = _from_quartiles(F.lit(overall), size)
+    own_share = F.col("members") / (F.col("members") + size + 1)
+
+    def blend(own: Column, others: Column, scale: float = 1.0) -> Column:
+        return F.zip_with(own, others, lambda a, b: own_share * scale * a + (1 - own_share) * b)
+
+    def fit(estimates: DataFrame, scale: float = 1.0) -> DataFrame:
+        blended = F.zip_with("covariance", overall_covariance, lambda own, others: blend(own, others, scale))
+        regular = F.zip_with(blended, floor, lambda row, ridge: F.zip_with(row, ridge, lambda a, b: a + b))
+        center = blend(F.col("mean"), overall_center).alias("center")
+        return estimates.select("group", "members", "record", "mean", "covariance", center, _inverted(regular))
+
+    medians, spreads = _from_quartiles(F.col("quartiles"), size)
+    starts = vectors.groupBy("group").agg(F.count("*").alias("members"), quartiles.alias("quartiles"))
+    model = materialize(fit(starts.withColumns({"mean": medians, "covariance": spreads, "record": F.lit(math.inf)})))
     gain = math.inf
     while gain is not None and gain > tolerance:
         previous = model
         model, figures = materialize_measured(
-            _concentrate(vectors, previous, size, support)
-            .select(*fit(F.col("center"), F.col("covariance")), "record")
+            fit(_concentrate(vectors, previous, size, support))
             .withColumn("gain", F.col("record") - F.col("log_determinant"))
             .withColumn("record", F.least("record", "log_determinant")),
             gain=F.max("gain"),
@@ -61,7 +66,7 @@ def fit_mcd(vectors: DataFrame, floors: Sequence[float], support: float = 0.75,
 
     # The nearest rows of a normal distribution scatter less than all of them, by a known factor.
     consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
-    final = materialize(model.select(*fit(F.col("center"), F.col("covariance"), consistency)))
+    final = materialize(fit(model, consistency))
     release(model)
     return final.select("group", "center", "precision")
 
@@ -89,27 +94,32 @@ def chi_square_quantile(chance: float, degrees: int) -> float:
     return high
 
 
+def _from_quartiles(quartiles: Column, size: int) -> tuple[Column, Column]:
+    """A center and a diagonal covariance from the three quartiles of each coordinate."""
+    variances = [F.pow((quartiles[i][2] - quartiles[i][0]) / NORMAL_IQR, 2) for i in range(size)]
+    return F.transform(quartiles, lambda each: each[1]), _diagonal(variances)
+
+
 def _concentrate(vectors: DataFrame, model: DataFrame, size: int, support: float) -> DataFrame:
-    """``center`` and ``covariance`` of each group's rows that are nearest under ``model``."""
+    """``mean`` and ``covariance`` of each group's rows that are nearest under ``model``."""
     moments = {f"m{i}": f"vector[{i}]" for i in range(size)}
     moments |= {f"m{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in _pairs(size)}
+    about_group = ("group", "members", "record")
     bands = (
         lookup(vectors, model, ["group"])
-        .groupBy("group", "record", F.floor(F.log1p(squared_distance(size)) * BANDS_PER_LOG).alias("band"))
+        .groupBy(*about_group, F.floor(F.log1p(squared_distance(size)) * BANDS_PER_LOG).alias("band"))
         .agg(F.count("*").alias("rows"), *(F.expr(f"sum({value}) AS {name}") for name, value in moments.items()))
     )
-    outwards = Window.partitionBy("group").orderBy("band")
-    total = F.sum("rows").over(whole(outwards))
-    wanted = F.greatest(total * support, (total + size + 1) / 2) - sum_before("rows", outwards)
+    wanted = F.col("members") * support - sum_before("rows", Window.partitionBy("group").orderBy("band"))
     covariance = (
         "array(" + ", ".join(f"m{min(i, j)}_{max(i, j)} - m{i} * m{j}" for j in range(size)) + ")" for i in range(size)
     )
     return (
         bands.withColumn("taken", F.least(wanted / F.col("rows"), F.lit(1.0)))
         .where(F.col("taken") > 0)
-        .groupBy("group", "record")
+        .groupBy(*about_group)
         .agg(*(F.expr(f"sum(taken * {name}) / sum(taken * rows) AS {name}") for name in moments))
-        .withColumn("center", F.array(*(f"m{i}" for i in range(size))))
+        .withColumn("mean", F.array(*(f"m{i}" for i in range(size))))
         .withColumn("covariance", F.expr(f"array({', '.join(covariance)})"))
     )
 

@@ -23,6 +23,10 @@ def brute_force(text: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def menu(seed: int) -> str:
+    return prose(seed, 80).replace(" ", " | ")
+
+
 def test_statistics_worked_by_hand(spark):
     counted = text_statistics(documents(spark, ["a b c d é #1\n \nA b c d é\n \na b c d é #1"]))
     assert rows_of(counted, *STATISTICS) == [(17, 19, 2, 1, 12, 3, 1, 4)]
@@ -56,9 +60,6 @@ def test_fit_recovers_each_group_and_ignores_a_fifth_of_outliers(spark):
 
 
 def test_a_style_is_an_outlier_only_where_it_is_unusual(spark):
-    def menu(seed: int) -> str:
-        return prose(seed, 80).replace(" ", " | ")
-
     rows = [(seed, prose(seed, 30 + 3 * seed), "aa", "news") for seed in range(100)]
     rows += [(seed, menu(seed), "aa", "news") for seed in range(100, 120)]
     rows += [(120, prose(120, 80).upper(), "aa", "news"), (121, prose(121, 9), "aa", "news")]
@@ -67,9 +68,14 @@ def test_a_style_is_an_outlier_only_where_it_is_unusual(spark):
     assert rows_of(rejected, "doc_id", "base_failed") == [(seed, seed == 121) for seed in range(100, 122)]
 
 
+def test_a_document_that_is_alone_in_its_group_is_held_against_the_corpus(spark):
+    rows = [(seed, menu(seed) if seed < 3 else prose(seed, 80), "aa", f"site{seed}") for seed in range(30)]
+    assert rows_of(quality_outliers(documents(spark, rows)).where("NOT kept"), "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_odd_rows_and_the_base_limits(spark):
     def with_repeats(other_words: int) -> str:
-        return " ".join(["a b c d e", *(f"w{number}" for number in range(other_words)), "a b c d e"])
+        return f"{prose(20, 5)} {prose(21, other_words)} {prose(20, 5)}"
 
     limits = [(10, with_repeats(40), "x"), (11, with_repeats(39), "x"), (12, prose(12, 10), "y")]
     found = quality_outliers(with_clashes(documents(spark, odd_rows() + limits)))
