@@ -26,7 +26,8 @@ def raw_table(spark: SparkSession, raw_dir: str, source: str) -> DailyTable:
 def count_records(table: DailyTable, days: Iterable[date]) -> dict[date, int]:
     """The number of stored records of each of ``days`` that has any. A record is a line, so nothing is parsed."""
     lines = replace(table, columns={"value": "string", "batch_date": "date"}, file_format="text")
-    return dict(lines.read(days).groupBy("batch_date").count().collect())
+    filled = [day for day in days if files.has_data_files(table.spark, table.day_path(day))]
+    return dict(lines.read(filled).groupBy("batch_date").count().collect()) if filled else {}
 
 
 def land_records(records: DataFrame, raw_dir: str, source: str) -> dict[date, int]:
