@@ -109,7 +109,7 @@ def _pack(groups: DataFrame, lanes: int, capacity: np.ndarray, filled: np.ndarra
         demands = np.column_stack([lane[name].to_numpy() for name in _LOADS]) / capacity
         # Short texts tie, as their largest share is their row. Left in a mixed order they can still correct both bytes
         # and rows; only the few shortest wait for the end, to even out the last bytes.
-        urgency = np.minimum(demands[:, 0], np.sort(demands[:, 0])[: 2 * len(residual)].max())
+        urgency = np.minimum(demands[:, 0], np.sort(demands[:, 0])[: 3 * len(residual)].max())
         order = np.lexsort((lane["part"].to_numpy(), lane["group"].to_numpy(), -urgency, -demands.max(axis=1)))
         # Each lane starts at another shard, so that their ties do not all favour the same one.
         shards = np.roll(np.arange(len(residual), dtype=np.int32), -key[0].as_py())
