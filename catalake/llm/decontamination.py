@@ -21,7 +21,7 @@ _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 
 _SPANS = "array<struct<start bigint, end bigint>>"
-_FIELDS = {"n_words": "bigint", "item_ids": "array<string>", "word_spans": _SPANS, "char_spans": _SPANS}
+_FIELDS = f"n_words bigint, item_ids array<string>, word_spans {_SPANS}, char_spans {_SPANS}"
 
 
 @dataclass(frozen=True)
@@ -47,17 +47,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     Null or empty text has no words, on either side. Items with the same words are all listed, a repeated item once;
     an item without an id contaminates but is not listed. Each row of ``docs`` is judged on its text alone.
     """
-    before = spare_name(docs, "before")
-    scanned = None
-    for automaton in _automata(benchmark, matching):
-        found = F.lit(None).cast("boolean")
-        if scanned is not None:
-            # Storing each scan keeps one automaton in memory at a time.
-            stored = materialize(scanned.withColumn(before, F.struct("item_ids", "word_spans")))
-            if before in docs.columns:
-                release(docs)
-            docs, found = stored, F.col(before)
-        scanned = _scan(docs, automaton, found)
+    before, automata, stored = spare_name(docs, "before"), _automata(benchmark, matching), []
+    scanned = _scan(docs, next(automata), F.lit(None).cast("boolean"))
+    for automaton in automata:
+        # Storing each scan keeps one automaton in memory at a time.
+        stored.append(materialize(scanned.withColumn(before, F.struct("item_ids", "word_spans"))))
+        release(*stored[:-1])
+        scanned = _scan(stored[-1], automaton, F.col(before))
 
     n_hit = F.aggregate("word_spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return scanned.drop(before).withColumns({"n_hit": n_hit, "contaminated": F.size("word_spans") > 0})
@@ -117,7 +113,7 @@ def _scan(docs: DataFrame, automaton: ahocorasick.Automaton, found_before: Colum
         return len(words), sorted(items - {None}), spans, _in_characters(row["text"], spans)
 
     source = F.struct(text_of().cast("binary").alias("text"), found_before.alias("before"))
-    return annotate(docs, source, ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items()), scan)
+    return annotate(docs, source, _FIELDS, scan)
 
 
 def _in_characters(text: bytes, word_spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

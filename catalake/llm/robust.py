@@ -3,7 +3,7 @@
 A concentration step (Rousseeuw and Van Driessen, 1999) fits a mean and a covariance to the rows that are nearest
 under the previous fit, which lowers the determinant. Here a step is one pass over all rows: their moments are summed
 by group and by narrow bands of distance before the shuffle, and the nearest bands are taken, the last one in part.
-A group of any size thus becomes a few hundred rows, and only a few numbers reach the driver.
+A group of any size thus becomes a few hundred rows, and only a few numbers are collected.
 """
 
 import itertools

@@ -4,7 +4,7 @@ A group of documents is a vector of its shares of the three totals. From the lar
 shard whose residual capacity has the highest dot product with it, among the shards with room for its bytes.
 
 To run on many tasks, groups are taken in a few tiers of falling size. The groups of a tier are dealt into lanes, and
-each lane packs its own against an equal part of what the tiers before have left. The driver sees only the loads.
+each lane packs its own against an equal part of what the tiers before have left. Only the loads are collected.
 """
 
 import math
