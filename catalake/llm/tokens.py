@@ -1,11 +1,13 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library."""
 
+import itertools
 import json
 import os
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from catalake.llm.arrays import cut_bytes, flat_bytes
@@ -14,7 +16,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The first bytes of all white-space characters in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 
 
@@ -26,8 +28,9 @@ def tokenizer_definition(path: str | None = None) -> str:
 class Encoder:
     """Gives the tokenizer's ids without special tokens, truncation or padding.
 
-    A byte-level BPE never merges across the space before a word. With such a tokenizer each distinct word is
-    encoded once and remembered, which is several times faster. Any other tokenizer gets the texts whole.
+    A byte-level BPE never merges across the space before a word, nor a letter with the punctuation behind it. With
+    such a tokenizer each distinct word is encoded once and remembered, which is several times faster. Any other
+    tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str):
@@ -36,54 +39,65 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._by_word = _splits_before_words(settings)
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._word_ids = pa.array([], pa.binary())
 
         self._opens_word = np.ones(256, bool)
         self._opens_word[_SPACE_LEADS] = False
+        self._closes_word = np.array([byte < 0x80 and not chr(byte).isalpha() for byte in range(256)])
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for token in settings["added_tokens"]:
             self._opens_word[token["content"].encode()[0]] = False
+            self._closes_word[list(token["content"].encode())] = False
             self._token_bytes[token["id"]] = len(token["content"].encode())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a binary column of UTF-8 texts, laid end to end, and the offsets between the texts."""
         if not self._by_word:
-            each = [self._ids(text) for text in texts.to_pylist()]
-            return np.concatenate(each), np.cumsum([0, *map(len, each)])
+            return self._encode_each(texts)
 
         data, offsets = flat_bytes(texts)
+        is_letter = (data | 0x20) - ord("a") < 26
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
+        is_edge[1:-1] = is_letter[:-1] & self._closes_word[data[1:]]
+        is_edge[self._word_starts(data)] = True
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         words = cut_bytes(data, edges).dictionary_encode()
-        ids, ends = flat_bytes(self._ids_of_words(words.dictionary.to_pylist()).take(words.indices))
+        ids, ends = flat_bytes(self._ids_of_words(words.dictionary).take(words.indices))
         return ids.view("<u4"), ends[np.searchsorted(edges, offsets)] // 4
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
-
-    def _ids_of_words(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        known, opens_word, joinable = self._known, self._opens_word.tolist(), []
-        for word in words:
-            if word in known:
-                continue
-            if len(word) > 1 and word.startswith(b" ") and opens_word[word[1]]:
-                joinable.append(word)
-            else:
-                known[word] = self._ids(word).tobytes()
-
-        # Words that bring their space along are encoded as one text, and parted again by counting bytes.
-        for at in range(0, len(joinable), _WORDS_PER_CALL):
-            some = joinable[at : at + _WORDS_PER_CALL]
-            ids = self._ids(b"".join(some))
-            ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([0, *map(len, some)]), "right")
-            known.update(zip(some, cut_bytes(ids, ends * 4).to_pylist(), strict=True))
-        return pa.array([known[word] for word in words], pa.binary())
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        return spaces[self._opens_word[data[spaces + 1]]]
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """The ids, as bytes, of each of some distinct words."""
+        if len(self._words) > _REMEMBERED_WORDS:
+            # The words that were met first are the common ones.
+            self._words, self._word_ids = (known[: _REMEMBERED_WORDS // 2] for known in (self._words, self._word_ids))
+        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        data, offsets = flat_bytes(words)
+        spaced = np.isin(offsets[:-1], self._word_starts(data), kind="table") & (np.diff(offsets) > 1)
+        for kind, encode in ((spaced, self._encode_joined), (~spaced, self._encode_each)):
+            new = np.flatnonzero(kind & (places < 0))
+            places[new] = len(self._words) + np.arange(len(new))
+            ids, ends = encode(words.take(new))
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._word_ids = pa.concat_arrays([self._word_ids, cut_bytes(ids, ends * 4)])
+        return self._word_ids.take(places)
+
+    def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words that bring their space along are encoded many at a time, and parted again by counting bytes."""
+        data, offsets = flat_bytes(words)
+        ids, _ = self._encode_each(cut_bytes(data, np.append(offsets[::_WORDS_PER_CALL], len(data))))
+        return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right")
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = self._tokenizer.encode_batch_fast
+        each = [encode([text.decode()], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+        return np.fromiter(itertools.chain.from_iterable(each), "<u4"), np.cumsum([0, *map(len, each)])
 
 
 def _splits_before_words(settings: dict) -> bool:
