@@ -156,15 +156,14 @@ def _descend(
     if len(examples) < 2:
         return embeddings, weights
 
-    texts, sizes = list(itertools.chain(*examples)), np.array([len(own) for own in examples])
-    buckets, counts = np.concatenate(texts, axis=1)
-    ngrams_up_to, text_edges = np.cumsum(counts), np.cumsum([0, *(text[1].sum() for text in texts)])
+    def some_ngrams(language: int, count: int) -> np.ndarray:
+        buckets, counts = examples[language][random.integers(len(examples[language]))]
+        ends = np.cumsum(counts)
+        return buckets[np.searchsorted(ends, random.integers(ends[-1], size=count), "right")]
+
     for rate in np.linspace(learning_rate, 0, steps, endpoint=False).tolist():
-        labels = random.integers(len(examples), size=_BATCH_EXAMPLES)
-        picked = ((np.cumsum(sizes) - sizes)[labels] + random.integers(sizes[labels]))[:, None]
-        seen = 2 ** int(random.integers(3, 9))
-        draws = random.integers(text_edges[picked], text_edges[picked + 1], (_BATCH_EXAMPLES, seen))
-        rows = buckets[np.searchsorted(ngrams_up_to, draws, "right")]
+        labels, seen = random.integers(len(examples), size=_BATCH_EXAMPLES), 2 ** int(random.integers(3, 9))
+        rows = np.array([some_ngrams(label, seen) for label in labels])
 
         means = embeddings[rows].mean(axis=1)
         errors = _softmax(means @ weights)
