@@ -19,13 +19,21 @@ from catalake.operators.partitioning import spread
 from catalake.session import get_session
 from catalake.sources.scratch import materialize, release
 
+# Spark would send text to Python 64 MB at a time, and both sides keep the buffers that this takes.
+ARROW_BATCH_BYTES = 2**22
+
+
+def _prepared(docs: DataFrame) -> DataFrame:
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    return spread(docs)
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are clearly in none of them.
 
     Null and empty texts, and others without a letter, go. A missing label or id is no reason to go.
     """
-    return drop_unidentified(spread(docs), train_language_model(docs))
+    return drop_unidentified(_prepared(docs), train_language_model(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +41,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     A repeated row stays once. Texts without words and rows without an id are linked with nothing and stay.
     """
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(_prepared(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document of which nothing is left goes; shorter texts, also null and empty ones, stay as they are.
     """
     before, length = spare_name(docs, "length"), F.length("text")
-    cut = remove_repeats(spread(docs).withColumn(before, length))
+    cut = remove_repeats(_prepared(docs).withColumn(before, length))
     if "n_chars" in docs.columns:
         shortened = F.when(length < F.col(before), length.cast(docs.schema["n_chars"].dataType))
         cut = cut.withColumn("n_chars", shortened.otherwise(F.col("n_chars")))
@@ -51,12 +59,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a benchmark item; null and empty texts share none."""
-    return drop_contaminated(spread(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return drop_contaminated(_prepared(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay out the tokens of every row in sequences of 2,048; a null or empty text is just its end token."""
-    return plan_sequences(spread(docs))
+    return plan_sequences(_prepared(docs))
 
 
 STAGES = [
