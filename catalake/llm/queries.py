@@ -16,7 +16,6 @@ from catalake.llm import (
     warc,
 )
 from catalake.llm.frames import bytes_of
-from catalake.operators.combine import lookup
 from catalake.operators.partitioning import spread
 from catalake.sources.scratch import materialize, scratch_dir
 
@@ -82,17 +81,16 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
             F.length("payload").cast("bigint").alias("payload_bytes"),
             F.sha1("payload").alias("payload_digest"),
             F.when(F.col("error").isNull(), F.col("record_type")).otherwise(F.raise_error(damage)).alias("record_type"),
-            F.coalesce(F.col("headers")["warc-refers-to"], "record_id").alias("stored_in"),
+            "record_id",
+            "refers_to",
         )
-    )
-    is_revisit = F.col("record_type") == "revisit"
-    payloads = records.where(~is_revisit).drop("record_type").withColumnRenamed("page_id", "original").distinct()
-    return lookup(records.select("page_id", "record_type", "stored_in"), payloads, ["stored_in"], "left").select(
+    ).withColumn("original", F.col("page_id"))
+    return warc.resolve_revisits(records, ["payload_bytes", "payload_digest", "original"]).select(
         "page_id",
         "payload_bytes",
         "payload_digest",
         "record_type",
-        F.when(is_revisit, F.col("original")).alias("refers_to"),
+        F.when(F.col("record_type") == "revisit", F.col("original")).alias("refers_to"),
     )
 
 

@@ -10,7 +10,7 @@ import hashlib
 import itertools
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import BinaryIO
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from catalake.llm.frames import bytes_of, text_of
-from catalake.operators.combine import lookup
+from catalake.operators.combine import lookup, stack
 from catalake.sources import files
 from catalake.sources.scratch import materialize
 
@@ -35,6 +35,7 @@ RECORD_SCHEMA = pa.schema(
         "offset": pa.int64(),
         "record_type": pa.string(),
         "record_id": pa.string(),
+        "refers_to": pa.string(),
         "url": pa.string(),
         "headers": pa.map_(pa.string(), pa.string()),
         "http_head": pa.binary(),
@@ -99,6 +100,24 @@ def read_records(stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) ->
         yield {"offset": offset, "error": str(damage)}
 
 
+def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
+    """Give each revisit among ``records`` the ``columns`` of the record that it ``refers_to``, in whichever file.
+
+    They are null if that record is missing, damaged or a revisit itself. Of several records with one id, that with
+    the lowest values counts. All other rows stay as they are. ``records`` is read several times, so store it first.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits, others = records.where(is_revisit), records.where(~is_revisit)
+    originals = (
+        others.select(F.col("record_id").alias("refers_to"), F.struct(*columns).alias("stored"))
+        .join(revisits.select("refers_to").distinct(), "refers_to", "left_semi")
+        .groupBy("refers_to")
+        .agg(F.min("stored").alias("stored"))
+        .select("refers_to", "stored.*")
+    )
+    return stack([others, lookup(revisits.drop(*columns), originals, ["refers_to"], "left")])
+
+
 def write_archives(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, captured_at: datetime | None = None
 ) -> DataFrame:
@@ -204,6 +223,7 @@ def _parse(record: bytes) -> dict:
     return {
         "record_type": headers["warc-type"],
         "record_id": headers["warc-record-id"],
+        "refers_to": headers.get("warc-refers-to"),
         "url": headers.get("warc-target-uri"),
         "headers": headers,
         "http_head": http_head,

@@ -5,7 +5,7 @@ import io
 import pytest
 import zstandard
 
-from catalake.llm.warc import read_archives, read_records, write_archives
+from catalake.llm.warc import read_archives, read_records, resolve_revisits, write_archives
 from tests.comparing import rows_of
 from tests.llm.corpus import prose, with_clashes
 
@@ -91,6 +91,26 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
         write_archives(spark.createDataFrame(pages, PAGES), str(folder))
 
 
+def test_a_revisit_gets_its_payload_from_any_file_or_none_at_all(spark, tmp_path):
+    def revisit(number: int, target: str | None) -> bytes:
+        return record(b"", WARC_Type="revisit", WARC_Record_ID=f"<urn:test:{number}>", WARC_Refers_To=target)
+
+    archives = {
+        "first": [record(), record(), b"<html>"],
+        "second": [revisit(2, "<urn:test:1>"), revisit(3, "<urn:test:2>"), revisit(4, "<urn:lost>"), revisit(5, None)],
+    }
+    for name, records in archives.items():
+        (tmp_path / f"{name}.warc.zst").write_bytes(b"".join(map(zstandard.compress, records)))
+    records = read_archives(spark, str(tmp_path))
+    resolved = resolve_revisits(records)
+    assert resolved.columns == records.columns
+    assert rows_of(resolved, "record_id", "payload") == [
+        (None, None),
+        *((f"<urn:test:{number}>", b"hello") for number in (1, 1, 2)),
+        *((f"<urn:test:{number}>", None) for number in (3, 4, 5)),
+    ]
+
+
 def test_odd_pages(spark, tmp_path):
     long = prose(1, 300_000)
     pages = [(1, None, None), (2, "a\r\nWARC-Type: b", ""), (3, "u", long), (3, "u", long), (None, "v", long)]
