@@ -21,7 +21,45 @@ from catalake.sources.scratch import materialize, scratch_dir
 
 SHARDS = 24
 
-# What benchmark_contamination returns, in plain SQL for DuckDB.
+# What the queries of the same names return, in plain SQL for DuckDB.
+ARCHIVE_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY coalesce(html, '')) AS highest
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    CASE WHEN payload_bytes >= 1000 AND page_id < highest THEN 'revisit' ELSE 'response' END AS record_type,
+    CASE WHEN record_type = 'revisit' THEN highest END AS refers_to
+FROM payloads
+"""
+
+NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingled AS MATERIALIZED (
+    SELECT doc_id, list_distinct(
+        [array_to_string(words[i : i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2)) IF len(words) > 0]
+    ) AS shingles
+    FROM worded
+), members AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM members a JOIN members b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), paths(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, other FROM paths JOIN links ON one = reached
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM shingled JOIN (SELECT doc_id, min(reached) AS component_id FROM paths GROUP BY doc_id) USING (doc_id)
+"""
+
 BENCHMARK_CONTAMINATION_SQL = r"""
 WITH texts AS (
     SELECT doc_id, NULL AS item_id, text FROM documents

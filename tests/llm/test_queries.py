@@ -1,6 +1,7 @@
 """The queries and the pipeline on sample tables, against brute force."""
 
 import hashlib
+import itertools
 import zlib
 from pathlib import Path
 
@@ -30,6 +31,13 @@ def texts(sample) -> list[str]:
     return pq.read_table(Path(sample, "documents.parquet")).sort_by("doc_id")["text"].to_pylist()
 
 
+def by_sql(sql: str, folder: str | Path) -> pa.Table:
+    with duckdb.connect() as connection:
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+        return pa.table(connection.sql(sql))
+
+
 def test_robust_quality(spark, sample, texts):
     found = rows_of(queries.robust_quality(spark, sample))
     assert [row[1:6] for row in found] == list(map(test_quality.brute_force, texts))
@@ -52,6 +60,16 @@ def test_archive_round_trip_revisits_equal_payloads_from_1000_bytes(spark, tmp_p
     ]
 
 
+def test_archive_round_trip_equals_its_sql_when_a_third_of_the_pages_are_copies(spark, sample, tmp_path):
+    pages = pq.read_table(Path(sample, "pages.parquet")).to_pylist()
+    longest = max((page["html"] for page in pages), key=len)
+    changed = [page | {"html": (page["html"], longest, None)[at % 3]} for at, page in enumerate(pages)]
+    pq.write_table(pa.Table.from_pylist(changed), tmp_path / "pages.parquet")
+    expected = by_sql(queries.ARCHIVE_ROUND_TRIP_SQL, tmp_path)
+    assert "revisit" in expected["record_type"].to_pylist()
+    assert_same_result(queries.archive_round_trip(spark, str(tmp_path)).toArrow(), expected)
+
+
 def test_repeated_passages(spark, sample, texts):
     expected = [
         (number, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
@@ -71,10 +89,7 @@ def test_sequence_layout(spark, sample, texts):
 
 
 def test_benchmark_contamination(spark, sample):
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{sample}/{table}.parquet'")
-        expected = pa.table(connection.sql(queries.BENCHMARK_CONTAMINATION_SQL))
+    expected = by_sql(queries.BENCHMARK_CONTAMINATION_SQL, sample)
     assert any(expected["contaminated"].to_pylist())
     assert_same_result(queries.benchmark_contamination(spark, sample).toArrow(), expected)
 
@@ -99,6 +114,15 @@ def test_near_duplicate_documents(spark, sample, texts):
     assert rows_of(queries.near_duplicate_documents(spark, sample)) == test_near_duplicates.brute_force(texts, 4)
 
 
+def test_near_duplicate_documents_equal_their_sql_on_a_chain_and_on_short_texts(spark, tmp_path):
+    chain = list(itertools.accumulate(range(8), lambda text, seed: edited(text, seed, 4), initial=prose(1, 200)))
+    texts = [*chain, None, "", " ", "One two", "one\tTWO", "one two three", "a b c d", "a b c d a b c d", "É", "é"]
+    pq.write_table(pa.table({"doc_id": range(len(texts), 0, -1), "text": texts}), tmp_path / "documents.parquet")
+    expected = by_sql(queries.NEAR_DUPLICATE_DOCUMENTS_SQL, tmp_path)
+    assert expected["kept"].to_pylist().count(False) == len(chain)
+    assert_same_result(queries.near_duplicate_documents(spark, str(tmp_path)).toArrow(), expected)
+
+
 def test_balanced_shards(spark, data_root):
     rows = queries.balanced_shards(spark, str(data_root / "sf0.01")).collect()
     assert len({(row.text_crc32, row.shard) for row in rows}) == len({row.text_crc32 for row in rows})
