@@ -103,12 +103,14 @@ def _scan(docs: DataFrame, automaton: ahocorasick.Automaton, found_before: Colum
         earlier = row["before"] or {"item_ids": (), "word_spans": ()}
         items, spans = set(earlier["item_ids"]), [(span["start"], span["end"]) for span in earlier["word_spans"]]
         if shared.value is not None:
-            spaced, position, words_passed = _spaced(words), 0, 0
+            spaced, position, words_passed, matched = _spaced(words), 0, 0, {}
             for last, (width, item_ids) in shared.value.iter(spaced):
                 words_passed += spaced.count(" ", position, last)
                 position = last
                 spans.append((words_passed - width, words_passed))
-                items |= item_ids
+                # A prompt that thousands of items share may occur thousands of times; its items are taken once.
+                matched[id(item_ids)] = item_ids
+            items.update(*matched.values())
         spans = merge_spans(spans)
         return len(words), sorted(items - {None}), spans, _in_characters(row["text"], spans)
 

@@ -49,6 +49,12 @@ def test_several_automata_find_the_same_as_one(spark):
     assert {row.n_hit for row in parted.collect()} == {34}
 
 
+def test_a_prompt_that_all_items_share_may_fill_a_long_document(spark):
+    items = spark.range(20_000, numPartitions=1).selectExpr("id AS item_id", f"'{TWELVE}' AS text")
+    found = find_contamination(documents(spark, [f"{TWELVE} stop " * 50_000]), items)
+    assert rows_of(found.selectExpr("n_hit", "size(item_ids)", "size(char_spans)")) == [(600_000, 20_000, 50_000)]
+
+
 def test_odd_rows(spark):
     items = benchmark(spark, [(1, None), (2, "?!"), (None, prose(7, 12)), (4, prose(4, 30_000)[-200:])])
     docs = with_clashes(documents(spark, odd_rows()))
