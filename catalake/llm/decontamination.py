@@ -45,7 +45,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     hit words, half-open, by word number and by code point of the original text.
 
     Null or empty text has no words, on either side. Items with the same words are all listed, a repeated item once;
-    an item without an id contaminates but is not listed. Each row of ``docs`` is judged on its text alone.
+    an item without an id contaminates but is not listed. Each row of ``docs`` is judged on its text alone, and on
+    all of it. Other columns pass through, unless they have the name of a result. An empty ``docs`` gives no rows, and
+    an empty benchmark contaminates nothing.
     """
     before, automata, stored = spare_name(docs, "before"), _automata(benchmark, matching), []
     scanned = _scan(docs, next(automata), F.lit(None).cast("boolean"))

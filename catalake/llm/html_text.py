@@ -61,7 +61,8 @@ def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> Da
 
     Character references are decoded, and white space within a block becomes one space. A page that is null, empty
     or all furniture has empty text. Broken markup is read as far as it goes. Each row is judged on its html alone,
-    and stretches of equal length are all kept.
+    and stretches of equal length are all kept. A page of any length is read whole, in linear time. Other columns pass
+    through, nulls included, unless they have the name of a result, and an empty table gives no rows.
     """
     extracted = annotate(pages, text_of("html"), "text string", lambda page: (main_text(page, method),))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -89,7 +89,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_score: float =
 
     Only ``text`` is read. If it is null or has no letter, it is ``und`` with a score of 0, and rejected. Among equally
     likely languages the first in the alphabet wins. A model without languages calls every text ``und`` but has no
-    grounds to reject one with letters.
+    grounds to reject one with letters. Every n-gram of a long text counts, and a repeated row gets the same result
+    each time. Other columns pass through, unless they have the name of a result, and an empty table gives no rows.
     """
     subwords = Subwords()
 

@@ -64,6 +64,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     and the sorted ``licenses`` that it is or that a whole paragraph or line of it is. Nothing else matches: one changed
     word makes another text. A wording that is known under several ids lists them all, and the first is ``license_id``.
     Null or empty text matches nothing. Rows with the same id, null included, and the same digest give one row.
+    A text of any length is digested whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def digest(lines: Column) -> Column:

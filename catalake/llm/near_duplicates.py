@@ -53,7 +53,8 @@ def near_duplicate_groups(docs: DataFrame, method: ChosenPaths = ChosenPaths())
 
     A text that is null or has no words is linked with nothing. So is a row without an id, which is kept and has
     no component. A repeated row gets the same result each time. Links are between ids, so different texts that
-    share an id may join their groups.
+    share an id may join their groups. A pair exactly at the threshold is linked, and a text of any length is compared
+    whole. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     with short_lived_shuffles(docs.sparkSession):
         texts = docs.select(F.col("doc_id").cast("bigint"), bytes_of().alias("text"))

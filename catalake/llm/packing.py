@@ -62,7 +62,8 @@ def token_pieces(
 
     A piece has its ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` ids of the document, and its
     ``ids`` as little-endian unsigned 32-bit numbers. Null or empty text gives the end id alone. Repeated rows
-    and rows without an id are tokenized like any other.
+    and rows without an id are tokenized like any other. A very long text first fills whole sequences, and loses
+    nothing. Other columns are ignored whatever their names, and an empty table gives no pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
     capacity, cuts = layout.capacity, layout.cuts()

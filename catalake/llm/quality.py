@@ -78,7 +78,8 @@ def quality_outliers(
     ``base_failed``. It has no distance, is not kept and is left out of the fit. The others of each group of ``by``
     give a minimum-covariance-determinant fit on their share ``support``, and a document is kept unless a normal
     one would lie as far out with a chance below ``false_alarms``. Null is a group like any other. A repeated row
-    counts each time, and equal texts of a group get the same verdict.
+    counts each time, and equal texts of a group get the same verdict. A text of any length is counted whole, other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     words = F.col("n_words")
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)

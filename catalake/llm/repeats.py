@@ -42,7 +42,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, share_bytes: int =
     A byte is repeated if it lies in ``min_bytes`` consecutive bytes of its UTF-8 text that also start anywhere
     else, in any document or the same one. No occurrence is spared, so there are no ties to break. Null counts as
     empty text. Every row is a document whatever its ``doc_id``: one without an id takes part, and a repeated row
-    is a copy like any other.
+    is a copy like any other. A very long text is searched whole, in overlapping pieces. Other columns pass through,
+    unless they have the name of a result, and an empty table gives no rows.
     """
 
     def cut(row: dict) -> tuple:

@@ -49,6 +49,8 @@ def assign_shards(rows: DataFrame, shards: int, overfill: float = 0.1, lane_grou
     ``overfill``: such a group is split by id, since even sizes come first. Slots follow ``doc_id`` without gaps, nulls
     first, and a repeated row takes a slot each time. A null size or token count weighs nothing, and null is a group
     like any other. Ties go by the hash of the group, so the result does not depend on the order of the rows.
+    A single row is never split, even if it overfills its shard. Other columns pass through, unless they have the name
+    of a result, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

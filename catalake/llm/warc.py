@@ -127,6 +127,7 @@ def write_archives(
     Of equal payloads of at least ``min_revisit_bytes``, the page with the highest id is a response and the others
     revisit it. A repeated row is archived each time, under the same record id. Without a ``url`` the record's own id
     is its target. A file gets its name only when it is whole, and a task that runs again replaces its own file.
+    A page of any length is stored whole, other columns are ignored, and an empty table gives a folder without files.
     """
     spark = pages.sparkSession
     if files.child_names(spark, folder):
