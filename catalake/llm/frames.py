@@ -1,7 +1,7 @@
 """What the text operators share on the Spark side."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -49,11 +49,16 @@ def annotate(rows: DataFrame, source: Column, fields: str, compute: Callable[[An
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write as it ends, so that a chain of stored steps needs little disk."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each write as it ends, so that a chain of stored steps needs little disk."""
+    return session_setting(spark, _SHUFFLE_CLEANUP, "true")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalake.llm.decontamination import drop_contaminated
-from catalake.llm.frames import spare_name
+from catalake.llm.frames import session_setting, spare_name
 from catalake.llm.language import drop_unidentified, train_language_model
 from catalake.llm.near_duplicates import drop_near_duplicates
 from catalake.llm.packing import plan_sequences
@@ -20,11 +20,11 @@ from catalake.session import get_session
 from catalake.sources.scratch import materialize, release
 
 # Spark would send text to Python 64 MB at a time, and both sides keep the buffers that this takes.
-ARROW_BATCH_BYTES = 2**22
+SMALL_ARROW_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", 2**22)
 
 
 def _prepared(docs: DataFrame) -> DataFrame:
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    docs.sparkSession.conf.set(*SMALL_ARROW_BATCHES)
     return spread(docs)
 
 
@@ -77,12 +77,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet in the shared folder and read again."""
+    """Apply all stages to ``documents``. Each result is stored as Parquet in the shared folder and read again.
+
+    A stage that is called alone leaves the session's Arrow batches small, for the sake of its result. A run does not.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        result = materialize(stage(spark, docs, sf_dir))
-        release(docs)
-        docs = result
+    with session_setting(spark, *SMALL_ARROW_BATCHES):
+        for _, stage in STAGES:
+            result = materialize(stage(spark, docs, sf_dir))
+            release(docs)
+            docs = result
     return docs
 
 

@@ -170,7 +170,10 @@ def test_an_empty_table_passes_all_stages(spark, tmp_path):
     assert [result.count() for result in stage_results(spark, documents(spark, []), tmp_path, "word")] == [0] * 5
 
 
-def test_pipeline_packs_most_of_the_sample(spark, sample, texts):
+def test_pipeline_packs_most_of_the_sample_and_leaves_the_session_as_it_was(spark, sample, texts, settings):
+    batch_bytes = corpus_pipeline.SMALL_ARROW_BATCHES[0]
+    settings({batch_bytes: "32m"})
     pieces = corpus_pipeline.run(spark, sample).collect()
+    assert spark.conf.get(batch_bytes) == "32m"
     test_packing.assert_sound_layout(pieces, 2048)
     assert 0.8 * len(texts) < len({piece.doc_id for piece in pieces}) < len(texts)
