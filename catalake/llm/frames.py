@@ -33,6 +33,16 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def spread_natively(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan whose rows lie in too few tasks, using DataFrame functions alone.
+
+    Counting those tasks reads no column. A scan that keeps over half of the cores busy is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if 2 * busy <= cores else scan
+
+
 def annotate(rows: DataFrame, source: Column, fields: str, compute: Callable[[Any], tuple]) -> DataFrame:
     """Add the columns that ``fields`` declares, which ``compute`` gives for each value of ``source``.
 

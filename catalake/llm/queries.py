@@ -15,7 +15,7 @@ from catalake.llm import (
     sharding,
     warc,
 )
-from catalake.llm.frames import bytes_of
+from catalake.llm.frames import bytes_of, spread_natively
 from catalake.operators.partitioning import spread
 from catalake.sources.scratch import materialize, scratch_dir
 
@@ -105,7 +105,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of each document, and whether they are usual for its language and source."""
-    return quality.quality_outliers(_table(spark, data_dir, "documents"))
+    return quality.quality_outliers(spread_natively(_table(spark, data_dir, "documents")))
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

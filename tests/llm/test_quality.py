@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from catalake.llm.frames import spread_natively
 from catalake.llm.quality import STATISTICS, quality_outliers, text_statistics
 from catalake.llm.robust import chi_square_quantile, fit_mcd
 from tests.comparing import rows_of
@@ -42,6 +43,13 @@ def test_statistics_equal_brute_force_and_use_no_python(spark):
     assert not re.search("Python|Pandas", counted._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_scan_is_spread_only_if_few_of_its_tasks_have_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    busy = spark.range(100 * cores, numPartitions=cores)
+    assert spread_natively(busy) is busy
+    assert spread_natively(busy.where("id < 100")).selectExpr("spark_partition_id()").distinct().count() == cores
+
+
 def test_chi_square_quantiles_match_the_tables():
     assert chi_square_quantile(0.95, 1) == pytest.approx(3.841, abs=1e-3)
     assert chi_square_quantile(0.999, 7) == pytest.approx(24.322, abs=1e-3)
