@@ -118,6 +118,9 @@ def _merge(order: np.ndarray, start: np.ndarray, middle: np.ndarray, end: np.nda
         before = precedes(moving[searching], order[probe])
         high[searching[before]] = probe[before]
         low[searching[~before]] = probe[~before] + 1
+    # After a collision, comparisons may contradict each other. Ranks that never fall still give every entry a place of
+    # its own, so that the sort gets as far as its verification.
+    low = np.maximum.accumulate(low)
     gaps = np.zeros(len(order), bool)
     gaps[ranges(start, end - start)] = True
     gaps[low + place] = False

@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from catalake.llm.repeats import PIECE_WINDOWS, find_repeats, remove_repeats
@@ -37,6 +37,7 @@ def assert_exact(docs, width: int, **settings) -> None:
 # To the base 1 all anagrams collide, so that only the verification can save the result.
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(0, 1), min_size=20, max_size=300), st.integers(1, 20), st.sampled_from([BASE, 1]))
+@example([0] * 12 + [1, 1] + [0] * 9 + [1, 0, 0], 8, 1)
 def test_suffixes_are_sorted_whatever_the_hashes_do(values, depth, base):
     data = np.array(values, np.uint8)
     starts = np.arange(len(data) - depth + 1)
